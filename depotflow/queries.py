@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
-from depotflow.plans import facts
+from depotflow.plans import facts, masters
 from depotflow.sources.tables import Sources
 
 
@@ -32,3 +32,33 @@ def van_loads(spark: SparkSession, root: str) -> DataFrame:
 def van_loads_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Van-load fact for every load day at once."""
     return facts.van_loads_all_days(Sources(spark, root))
+
+
+def supervisors(spark: SparkSession, root: str) -> DataFrame:
+    """Supervisor master (warn-only rules)."""
+    return masters.supervisors(Sources(spark, root))
+
+
+def supervisors_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Supervisor master with its rules enforced (the kept rows)."""
+    return masters.supervisors_strict(Sources(spark, root))[0]
+
+
+def plants(spark: SparkSession, root: str) -> DataFrame:
+    """Plant master."""
+    return masters.plants(Sources(spark, root))
+
+
+def product_key_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Product key-code catalogue."""
+    return masters.product_key_codes(Sources(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Warn-only rule report of the code-list and people masters."""
+    return masters.quality_report(Sources(spark, root))
+
+
+def product_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs with their five ancestors."""
+    return masters.product_hierarchy(Sources(spark, root))
