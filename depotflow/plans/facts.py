@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
-from depotflow.operators.aggregates import bucket_sum
-from depotflow.operators.filters import on_day
+from depotflow.operators.aggregates import bucket_pick, bucket_sum, dedupe, latest_per_key
+from depotflow.operators.filters import active, on_day
 from depotflow.operators.joins import checked_broadcast
 from depotflow.sources.tables import Sources
 
@@ -112,3 +112,221 @@ def van_loads(src: Sources, day: dt.date, codes: Codes = CODES) -> DataFrame:
 def van_loads_all_days(src: Sources, codes: Codes = CODES) -> DataFrame:
     """The van-load fact for every day at once (a backfill)."""
     return van_load_totals(van_load_lines(src, accepted_headers(src, None, codes), codes), codes)
+
+
+# -- credit invoices -----------------------------------------------------------
+
+
+def newest_invoice_versions(src: Sources) -> DataFrame:
+    """Newest version of every credit invoice per tenant and number.
+
+    Versions with a NULL stamp lose to any stamped one.  The pick happens
+    before the active test, so an inactive newest version hides the invoice.
+    """
+    return latest_per_key(src.table("retailer_due_payment"), ["Instance", "Invoice_Header_No"], "Update_date")
+
+
+def credit_balances(src: Sources, storeday: dt.date) -> DataFrame:
+    """Snapshot of open credit: the newest version of each active invoice on
+    an active route of an active depot that has an active seller mapped,
+    with paid amounts, commissions and balance, stamped ``storeday``."""
+    inv = newest_invoice_versions(src).where(active())
+    centres = checked_broadcast(
+        src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
+    )
+    routes = checked_broadcast(
+        src.table("route").where(active()).select(
+            "Route_Id", "Sales_Center_Id", "Instance", "Route_Code", F.col("Active").alias("route_active")
+        )
+    )
+    sellers = src.table("app_user").where(active()).select(F.col("User_Id").alias("Seller_Id"), "Instance")
+    staffed = checked_broadcast(
+        src.table("user_route_mapping")
+        .join(sellers, ["Seller_Id", "Instance"], "left_semi")
+        .select("Route_Id", "Sales_Center_Id", "Instance")
+        .distinct()
+    )
+    shops = checked_broadcast(
+        src.table("retailer").select("Retailer_Id", "Instance", "Retailer_Code", "Retailer_Name").distinct()
+    )
+    rows = (
+        inv.join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .join(routes, ["Route_Id", "Sales_Center_Id", "Instance"], "inner")
+        .join(staffed, ["Route_Id", "Sales_Center_Id", "Instance"], "left_semi")
+        .join(shops, ["Retailer_Id", "Instance"], "left")
+    )
+    return rows.select(
+        F.col("Instance").alias("instance"),
+        F.col("Sales_Center_Code").alias("sales_center_code"),
+        F.col("Route_Code").alias("route_code"),
+        "route_active",
+        F.col("Retailer_Code").alias("retailer_code"),
+        F.col("Retailer_Name").alias("retailer_name"),
+        F.concat(F.lit("#"), F.col("Invoice_Header_No")).alias("invoice_no"),
+        F.to_date("Invoice_Date").alias("invoice_date"),
+        F.col("Invoice_Amount").alias("invoice_amount"),
+        F.col("Paid_Amount").alias("receipt_amount"),
+        F.col("Pesito_Credit_Amount").alias("pending_commissions"),
+        F.col("Visit_Count").alias("visit_number"),
+        F.col("Pesito_Commission_Amount").alias("paid_commission_only"),
+        (F.col("Paid_Amount") + F.col("Pesito_Commission_Amount")).alias("paid_with_commission"),
+        (F.col("Balance_Amount") - F.col("Pesito_Credit_Amount")).alias("credit_balance"),
+        F.col("Paid_Amount").alias("accumulated_paid_amount"),
+        F.lit(storeday).alias("storeday"),
+    )
+
+
+# -- pre-sale orders -------------------------------------------------------------
+
+PRESALE_ORDER_KEY = ("instance", "order_number", "product_code", "date")
+
+
+def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CODES) -> DataFrame:
+    """Order lines of pre-sale sellers placed on or after ``day`` or due on
+    or after ``today`` (with a delivery date), one row per
+    (tenant, order number, product, order date)."""
+    from depotflow.plans.masters import product_hierarchy
+
+    hdr = src.table("sales_order_header").where(
+        F.col("Delivery_Date").isNotNull()
+        & ((F.col("Date") >= _midnight(day)) | (F.col("Delivery_Date") >= _midnight(today)))
+    )
+    presellers = checked_broadcast(
+        src.table("app_user")
+        .where(active() & (F.col("User_Type_Id") == codes.seller_presale))
+        .select("User_Id", "Instance")
+    )
+    centres = checked_broadcast(
+        src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
+    )
+    routes = checked_broadcast(src.table("route").where(active()).select("Route_Id", "Instance", "Route_Code"))
+    shops = checked_broadcast(
+        src.table("retailer").where(active()).select("Retailer_Id", "Instance", "Retailer_Code")
+    )
+    lines = src.table("sales_order_detail").select(
+        "Sales_Order_Header_Id", "Instance", "Product_Id", "Uom_Id", "Qty", "Replacement_Quantity",
+        "Unit_Price", "Line_Value",
+    )
+    skus = checked_broadcast(
+        src.table("product")
+        .where(active() & (F.col("Product_Level_Id") == codes.level_sku))
+        .select("Product_Id", "Instance", "Product_Code")
+    )
+    companies = checked_broadcast(
+        product_hierarchy(src, codes)
+        .where(F.col("active"))
+        .select(F.col("product_id").alias("Product_Id"), F.col("instance").alias("Instance"), "company_code")
+    )
+    units = checked_broadcast(
+        src.table("list_value")
+        .where((F.col("Lov_Type") == "PRODUCT_UOM") & active())
+        .select(F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Lov_Code").alias("uom"))
+    )
+    rows = (
+        hdr.join(presellers, ["User_Id", "Instance"], "inner")
+        .join(centres, ["Sales_Center_Id", "Instance"], "left")
+        .join(routes, ["Route_Id", "Instance"], "left")
+        .join(shops, ["Retailer_Id", "Instance"], "left")
+        .join(lines, ["Sales_Order_Header_Id", "Instance"], "left")
+        .join(skus, ["Product_Id", "Instance"], "left")
+        .join(companies, ["Product_Id", "Instance"], "left")
+        .join(units, ["Uom_Id", "Instance"], "left")
+    )
+    out = rows.select(
+        F.col("Instance").alias("instance"),
+        F.col("Sales_Center_Code").alias("sales_center_code"),
+        F.col("Route_Code").alias("route_code"),
+        F.col("Retailer_Code").alias("retailer_code"),
+        F.col("Order_Number").alias("order_number"),
+        F.col("Product_Code").alias("product_code"),
+        "uom",
+        F.col("Qty").cast("int").alias("qty"),
+        F.col("Replacement_Quantity").cast("int").alias("rqty"),
+        F.to_date("Date").alias("date"),
+        F.to_date("Delivery_Date").alias("delivery_date"),
+        "company_code",
+        F.col("Unit_Price").cast("float").alias("unit_price"),
+        F.col("Line_Value").cast("float").alias("line_value"),
+    )
+    return dedupe(out, list(PRESALE_ORDER_KEY))
+
+
+# -- cost-centre orders ----------------------------------------------------------
+
+
+def cost_centre_orders(src: Sources, day: dt.date, codes: Codes = CODES) -> DataFrame:
+    """Active orders of ``day`` on active routes of the cost centre, one row
+    per order line and matching product and unit row, with the quantity in
+    a tray, bag or piece column."""
+    tray, bag, piece = codes.order_units
+    hdr = src.table("sales_order_header").where(active() & on_day("Date", day))
+    centres = checked_broadcast(
+        src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
+    )
+    routes = checked_broadcast(
+        src.table("route")
+        .where(active() & (F.col("Cost_Center") == codes.cost_centre))
+        .select("Route_Id", "Sales_Center_Id", "Instance", "Route_Code")
+    )
+    lines = src.table("sales_order_detail").select(
+        "Sales_Order_Header_Id", "Instance", "Product_Id", "Uom_Id", "Qty", "Line_Value",
+        F.col("Active").alias("line_active"),
+    )
+    products = checked_broadcast(
+        src.table("product").select(
+            "Product_Id", "Instance", F.col("Active").alias("line_active"), "Product_Code",
+            "Short_Description", "Bar_Code",
+        )
+    )
+    units = checked_broadcast(
+        src.table("list_value").select(
+            F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Active").alias("line_active"), "Lov_name"
+        )
+    )
+    orders = (
+        hdr.join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .join(routes, ["Route_Id", "Sales_Center_Id", "Instance"], "inner")
+    )
+    rows = (
+        orders.join(lines, ["Sales_Order_Header_Id", "Instance"], "left")
+        .join(products, ["Product_Id", "Instance", "line_active"], "left")
+        .join(units, ["Uom_Id", "Instance", "line_active"], "left")
+        .join(shop_labels(src, orders), ["Retailer_Id", "Instance"], "left")
+    )
+    return rows.select(
+        F.col("Sales_Center_Code").alias("sc_code"),
+        F.col("Route_Code").alias("route_code"),
+        F.to_date("Date").alias("order_date"),
+        F.to_date("Delivery_Date").alias("delivery_date"),
+        F.col("Order_Number").alias("order_number"),
+        "retailer_code",
+        "retailer_name",
+        F.col("Product_Code").alias("product_code"),
+        F.concat(F.col("Short_Description"), F.lit(" "), F.col("Bar_Code")).alias("product_label"),
+        F.col("Line_Value").alias("amount"),
+        bucket_pick("Lov_name", tray, "Qty").alias("tray"),
+        bucket_pick("Lov_name", bag, "Qty").alias("bag"),
+        bucket_pick("Lov_name", piece, "Qty").alias("piece"),
+    )
+
+
+def shop_labels(src: Sources, orders: DataFrame) -> DataFrame:
+    """Greatest code and greatest name (each on its own) of the active shop
+    rows of each (shop id, tenant) that have an active channel code row,
+    for the shops of ``orders`` only."""
+    wanted = orders.select("Retailer_Id", "Instance").distinct()
+    channels = checked_broadcast(
+        src.table("list_value").where(active()).select(F.col("Lov_Id").alias("Format_Channel_Id"), "Instance").distinct()
+    )
+    return (
+        src.table("retailer")
+        .where(active())
+        .join(wanted, ["Retailer_Id", "Instance"], "left_semi")
+        .join(channels, ["Format_Channel_Id", "Instance"], "left_semi")
+        .groupBy("Retailer_Id", "Instance")
+        .agg(F.max("Retailer_Code").alias("retailer_code"), F.max("Retailer_Name").alias("retailer_name"))
+    )
+
+
+def _midnight(d: dt.date):
+    return F.lit(dt.datetime(d.year, d.month, d.day))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
-from depotflow.plans import facts, masters
+from depotflow.plans import audit, facts, masters
 from depotflow.sources.tables import Sources
 
 
@@ -62,3 +62,44 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def product_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """SKUs with their five ancestors."""
     return masters.product_hierarchy(Sources(spark, root))
+
+
+def audit_retailers(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of shops edited in the run window."""
+    src = Sources(spark, root)
+    return audit.retailer_changes(src, snapshot_context(src).window)
+
+
+def audit_plants(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of plant codes edited in the run window."""
+    src = Sources(spark, root)
+    return audit.plant_changes(src, snapshot_context(src).window)
+
+
+def catalogue_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One window's change batch from every feed, ready to merge into the log."""
+    import datetime as dt
+
+    src = Sources(spark, root)
+    ctx = snapshot_context(src)
+    run_ts = dt.datetime.combine(ctx.today, dt.time(7, 0))
+    return audit.change_batch(src, ctx.window, run_ts)
+
+
+def credit_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-invoice snapshot of the business day."""
+    src = Sources(spark, root)
+    return facts.credit_balances(src, snapshot_context(src).day)
+
+
+def presale_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-sale order lines placed since the business day or due since today."""
+    src = Sources(spark, root)
+    ctx = snapshot_context(src)
+    return facts.presale_orders(src, ctx.day, ctx.today)
+
+
+def cost_centre_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of the business day on cost-centre routes."""
+    src = Sources(spark, root)
+    return facts.cost_centre_orders(src, snapshot_context(src).day)
