@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
-from depotflow.plans import audit, facts, masters
+from depotflow.plans import audit, facts, maintenance, masters, reach
 from depotflow.sources.tables import Sources
 
 
@@ -103,3 +103,13 @@ def cost_centre_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order lines of the business day on cost-centre routes."""
     src = Sources(spark, root)
     return facts.cost_centre_orders(src, snapshot_context(src).day)
+
+
+def route_retailer_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and estimated distinct shops per route and month."""
+    return reach.route_retailer_reach(Sources(spark, root))
+
+
+def compact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The van-load lines rewritten into files near 128 MiB."""
+    return maintenance.compacted_copy(spark, Sources(spark, root).path("van_load_detail"))

@@ -57,8 +57,8 @@ class TableStore:
     # -- whole-table loads -------------------------------------------------
 
     def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        """Truncate and reload.  A source that reads the table itself is
-        checkpointed first so the write does not delete its own input."""
+        """Truncate and reload.  A source computed from this same table must
+        be cut from it first (``cut_lineage``), as ``upsert`` does."""
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
@@ -145,17 +145,40 @@ class TableStore:
         returned and the caller switches readers to it.
         """
         src_path = self.path(name)
-        df = self.spark.read.parquet(src_path)
         new_path = f"{src_path}__compact_{uuid.uuid4().hex}"
-        compact_frame(df, folder_bytes(self.spark, src_path), target_bytes).write.parquet(new_path)
+        compact_folder(self.spark, src_path, new_path, target_bytes)
         return new_path
 
 
+def compact_folder(spark: SparkSession, src_path: str, dst_path: str, target_bytes: int = 128 * 1024 * 1024) -> None:
+    """Copy the Parquet table at ``src_path`` to the new folder ``dst_path``
+    in files of about ``target_bytes``."""
+    df = spark.read.parquet(src_path)
+    compact_frame(df, folder_bytes(spark, src_path), target_bytes).write.parquet(dst_path)
+
+
+def point_table_at(spark: SparkSession, table: str, path: str) -> None:
+    """Move catalog table ``table`` to the folder ``path`` in one catalog
+    update, so readers by name switch from the old files to the new ones
+    without seeing a partial copy."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes under ``path`` as the Hadoop file system reports them."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
+    """Bytes of the Parquet files under ``path``.
+
+    The binary-file source lists files with their lengths and reads no
+    content when only the length is selected.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    total = files.agg(F.sum("length")).first()[0]
+    return int(total or 0)
 
 
 def compact_frame(df: DataFrame, input_bytes: int, target_bytes: int) -> DataFrame:
