@@ -3,11 +3,15 @@
 Master rows are identified by ``(id, Instance)``: the same integer id means
 different things in different tenants, so every join here carries the tenant.
 
-Dimension tables (code lists, depots, routes, users, products) are small and
-of fixed size; ``checked_broadcast`` proves that with a bounded row count
-before it marks them for broadcast and otherwise leaves the join to the
-shuffle planner.  Growing tables (shops, documents) are never broadcast on
-faith.
+Broadcast policy.  A join side read straight from a table is left to the
+planner: Spark broadcasts it only while its on-disk size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join
+(adaptive execution re-checks the real size at run time).  The fixed code
+lists and masters fall under the threshold at every scale; growing tables
+(shops, documents, lines) cross it and shuffle.  A side *derived* by joins
+or aggregates has no reliable size estimate, so ``checked_broadcast``
+counts it against an explicit row bound first and hints the broadcast only
+when the bound holds.
 """
 
 from __future__ import annotations
@@ -65,7 +69,6 @@ def decode(
         F.col("Instance").alias("__code_tenant"),
         *[F.col(c).alias(n) for c, n in out.items()],
     ).distinct()
-    right = checked_broadcast(right)
     cond = (df[id_col] == right["__code_id"]) & (df[tenant_col] == right["__code_tenant"])
     return df.join(right, cond, "left").drop("__code_id", "__code_tenant")
 
@@ -89,7 +92,6 @@ def with_actor(
         F.col("User_Code").alias(code_as),
         full_name("First_Name", "Last_Name").alias(name_as),
     ).distinct()
-    u = checked_broadcast(u)
     cond = (df[id_col] == u["__actor_id"]) & (df[tenant_col] == u["__actor_tenant"])
     return df.join(u, cond, "left").drop("__actor_id", "__actor_tenant")
 
@@ -116,8 +118,8 @@ def flatten_up(
     its parent id is then NULL every step above it is NULL too.  Columns of
     ``carry`` (node column -> suffix) are added as ``<prefix>_<suffix>``.
     Nodes are one row per ``(id, tenant)``, so the walk never multiplies
-    leaves; the node table is a fixed-size dimension and is broadcast once
-    per step.
+    leaves; each step is a filtered scan of the node table, which the
+    planner broadcasts while it is small.
     """
     out = leaves
     parent = start_parent
@@ -131,7 +133,6 @@ def flatten_up(
             F.col(parent_col).alias(f"__{prefix}_parent"),
             *[F.col(c).alias(f"{prefix}_{s}") for c, s in carry.items()],
         )
-        step = checked_broadcast(step)
         cond = (out[parent] == step[f"__{prefix}_id"]) & (out[tenant_col] == step[f"__{prefix}_tenant"])
         out = out.join(step, cond, "left").drop(f"__{prefix}_id", f"__{prefix}_tenant")
         parent = f"__{prefix}_parent"

@@ -27,22 +27,25 @@ def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> Da
     centre, route (route and centre), the app users with that id at that
     centre, its lines, the line's SKU and the unit's code row.  Every join is
     a left join: a missing match gives NULLs, several matches repeat the
-    line.  The dimensions are fixed-size and broadcast; the header slice and
-    the lines meet in one shuffle on (header id, tenant).
+    line.  The code lists and masters are broadcast by the planner (they are
+    small at every scale); the header slice and the lines meet on
+    (header id, tenant) - a shuffle join at scale, where Spark's runtime
+    bloom filter from the day's headers prunes the lines before the
+    shuffle.
     """
-    centres = checked_broadcast(
+    centres = (
         src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     )
-    routes = checked_broadcast(
+    routes = (
         src.table("route").select("Route_Id", "Sales_Center_Id", "Instance", "Route_Code")
     )
-    users = checked_broadcast(src.table("app_user").select("User_Id", "Sales_Center_Id", "Instance"))
-    skus = checked_broadcast(
+    users = src.table("app_user").select("User_Id", "Sales_Center_Id", "Instance")
+    skus = (
         src.table("product")
         .where(F.col("Product_Level_Id") == codes.level_sku)
         .select("Product_Id", "Instance", "Product_Code", "Short_Description")
     )
-    units = checked_broadcast(
+    units = (
         src.table("list_value")
         .where(F.col("Lov_Type") == "PRODUCT_UOM")
         .select(F.col("Lov_Id").alias("Load_Uom_Id"), "Lov_Code", "Lov_name", "Instance")
@@ -131,10 +134,10 @@ def credit_balances(src: Sources, storeday: dt.date) -> DataFrame:
     an active route of an active depot that has an active seller mapped,
     with paid amounts, commissions and balance, stamped ``storeday``."""
     inv = newest_invoice_versions(src).where(active())
-    centres = checked_broadcast(
+    centres = (
         src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     )
-    routes = checked_broadcast(
+    routes = (
         src.table("route").where(active()).select(
             "Route_Id", "Sales_Center_Id", "Instance", "Route_Code", F.col("Active").alias("route_active")
         )
@@ -146,7 +149,7 @@ def credit_balances(src: Sources, storeday: dt.date) -> DataFrame:
         .select("Route_Id", "Sales_Center_Id", "Instance")
         .distinct()
     )
-    shops = checked_broadcast(
+    shops = (
         src.table("retailer").select("Retailer_Id", "Instance", "Retailer_Code", "Retailer_Name").distinct()
     )
     rows = (
@@ -191,23 +194,23 @@ def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CO
         F.col("Delivery_Date").isNotNull()
         & ((F.col("Date") >= _midnight(day)) | (F.col("Delivery_Date") >= _midnight(today)))
     )
-    presellers = checked_broadcast(
+    presellers = (
         src.table("app_user")
         .where(active() & (F.col("User_Type_Id") == codes.seller_presale))
         .select("User_Id", "Instance")
     )
-    centres = checked_broadcast(
+    centres = (
         src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     )
-    routes = checked_broadcast(src.table("route").where(active()).select("Route_Id", "Instance", "Route_Code"))
-    shops = checked_broadcast(
+    routes = src.table("route").where(active()).select("Route_Id", "Instance", "Route_Code")
+    shops = (
         src.table("retailer").where(active()).select("Retailer_Id", "Instance", "Retailer_Code")
     )
     lines = src.table("sales_order_detail").select(
         "Sales_Order_Header_Id", "Instance", "Product_Id", "Uom_Id", "Qty", "Replacement_Quantity",
         "Unit_Price", "Line_Value",
     )
-    skus = checked_broadcast(
+    skus = (
         src.table("product")
         .where(active() & (F.col("Product_Level_Id") == codes.level_sku))
         .select("Product_Id", "Instance", "Product_Code")
@@ -217,7 +220,7 @@ def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CO
         .where(F.col("active"))
         .select(F.col("product_id").alias("Product_Id"), F.col("instance").alias("Instance"), "company_code")
     )
-    units = checked_broadcast(
+    units = (
         src.table("list_value")
         .where((F.col("Lov_Type") == "PRODUCT_UOM") & active())
         .select(F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Lov_Code").alias("uom"))
@@ -260,10 +263,10 @@ def cost_centre_orders(src: Sources, day: dt.date, codes: Codes = CODES) -> Data
     a tray, bag or piece column."""
     tray, bag, piece = codes.order_units
     hdr = src.table("sales_order_header").where(active() & on_day("Date", day))
-    centres = checked_broadcast(
+    centres = (
         src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     )
-    routes = checked_broadcast(
+    routes = (
         src.table("route")
         .where(active() & (F.col("Cost_Center") == codes.cost_centre))
         .select("Route_Id", "Sales_Center_Id", "Instance", "Route_Code")
@@ -272,13 +275,13 @@ def cost_centre_orders(src: Sources, day: dt.date, codes: Codes = CODES) -> Data
         "Sales_Order_Header_Id", "Instance", "Product_Id", "Uom_Id", "Qty", "Line_Value",
         F.col("Active").alias("line_active"),
     )
-    products = checked_broadcast(
+    products = (
         src.table("product").select(
             "Product_Id", "Instance", F.col("Active").alias("line_active"), "Product_Code",
             "Short_Description", "Bar_Code",
         )
     )
-    units = checked_broadcast(
+    units = (
         src.table("list_value").select(
             F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Active").alias("line_active"), "Lov_name"
         )
@@ -315,7 +318,7 @@ def shop_labels(src: Sources, orders: DataFrame) -> DataFrame:
     rows of each (shop id, tenant) that have an active channel code row,
     for the shops of ``orders`` only."""
     wanted = orders.select("Retailer_Id", "Instance").distinct()
-    channels = checked_broadcast(
+    channels = (
         src.table("list_value").where(active()).select(F.col("Lov_Id").alias("Format_Channel_Id"), "Instance").distinct()
     )
     return (

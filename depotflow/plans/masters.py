@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.functions.scalars import full_name, twelve_hour_text
 from depotflow.operators.filters import active
-from depotflow.operators.joins import checked_broadcast, flatten_up
+from depotflow.operators.joins import flatten_up
 from depotflow.operators.quality import Rule
 from depotflow.sources.tables import Sources
 
@@ -35,7 +35,7 @@ def supervisors(src: Sources, codes: Codes = CODES) -> DataFrame:
     users = src.table("app_user").where(
         (F.col("User_Position_Level_Id") == codes.position_supervisor) & active()
     )
-    centres = checked_broadcast(src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code"))
+    centres = src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     return users.join(centres, ["Sales_Center_Id", "Instance"], "left").select(
         F.col("Sales_Center_Code").alias("sc_code"),
         F.col("User_Code").alias("user_code"),

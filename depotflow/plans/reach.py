@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.operators.filters import active
-from depotflow.operators.joins import checked_broadcast
 from depotflow.sources.tables import Sources
 
 # Relative standard deviation of the distinct-shop estimate.
@@ -24,7 +23,7 @@ def route_retailer_reach(src: Sources, rsd: float = REACH_RSD) -> DataFrame:
     """Per tenant, route code and calendar month: exact orders and the
     estimated number of distinct ordering shops."""
     orders = src.table("sales_order_header").where(active() & F.col("Retailer_Id").isNotNull())
-    routes = checked_broadcast(src.table("route").select("Route_Id", "Instance", "Route_Code"))
+    routes = src.table("route").select("Route_Id", "Instance", "Route_Code")
     return (
         orders.select("Route_Id", "Instance", "Retailer_Id", "Date")
         .join(routes, ["Route_Id", "Instance"], "left")
