@@ -9,6 +9,8 @@ executor-local caches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +34,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     that reads it back, independent of ``df``'s inputs."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, prefix: str) -> str:
+    """A new folder name under the shared checkpoint folder, for the tables
+    and stream checkpoints of one run."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

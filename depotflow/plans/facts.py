@@ -19,7 +19,7 @@ VAN_LOAD_COLUMNS = (
 )
 
 
-def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> DataFrame:
+def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES, lines: DataFrame | None = None) -> DataFrame:
     """Accepted van-load headers joined to everything the load facts show.
 
     ``headers`` is the already-filtered van_load_header slice.  Each header
@@ -51,7 +51,7 @@ def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> Da
         .select(F.col("Lov_Id").alias("Load_Uom_Id"), "Lov_Code", "Lov_name", "Instance")
         .distinct()
     )
-    lines = src.table("van_load_detail").select(
+    lines = (lines if lines is not None else src.table("van_load_detail")).select(
         "Van_Load_Header_Id", "Instance", "Product_Id", "Load_Uom_Id", "Load_Qty", "Load_Value"
     )
     h = headers.select(
@@ -68,40 +68,68 @@ def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> Da
     )
 
 
+# Grain of the van-load fact: one load document (as its raw header stamps) and SKU.
+VAN_LOAD_GRAIN = (
+    "Sales_Center_Code", "Route_Code", "Reference_No", "Date",
+    "Submitted_Date", "Product_Code", "Short_Description",
+)
+
+
+def van_load_sums(joined: DataFrame, codes: Codes = CODES, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Tray, bag and piece quantities and value per fact grain (plus
+    ``extra_keys``), in source column names."""
+    tray, bag, piece = codes.van_load_units
+    return joined.groupBy(*extra_keys, *VAN_LOAD_GRAIN).agg(
+        bucket_sum("Lov_name", tray, "Load_Qty").alias("tray"),
+        bucket_sum("Lov_name", bag, "Load_Qty").alias("bag"),
+        bucket_sum("Lov_name", piece, "Load_Qty").alias("piece"),
+        F.sum("Load_Value").alias("load_value"),
+    )
+
+
+def roll_up_sums(partial: DataFrame) -> DataFrame:
+    """Add up partial sums (for example per header) to the fact grain.  A
+    partial sum is NULL only when all its terms were, so the total is NULL
+    exactly when every term is."""
+    return partial.groupBy(*VAN_LOAD_GRAIN).agg(
+        *[F.sum(c).alias(c) for c in ("tray", "bag", "piece", "load_value")]
+    )
+
+
+def van_load_shape(summed: DataFrame) -> DataFrame:
+    """Output names and types of the van-load fact."""
+    return summed.select(
+        F.col("Sales_Center_Code").alias("sc_code"),
+        F.col("Route_Code").alias("route_code"),
+        F.col("Reference_No").alias("reference_no"),
+        F.to_date("Date").alias("date"),
+        F.col("Submitted_Date").alias("transaction"),
+        F.col("Product_Code").alias("product_code"),
+        F.col("Short_Description").alias("short_description"),
+        F.col("tray").cast("bigint").alias("tray"),
+        F.col("bag").cast("bigint").alias("bag"),
+        F.col("piece").cast("bigint").alias("piece"),
+        F.col("load_value").cast("decimal(28,4)").alias("load_value"),
+    )
+
+
 def van_load_totals(joined: DataFrame, codes: Codes = CODES) -> DataFrame:
     """Tray, bag and piece quantities and value per load document and SKU.
 
     Grouping keeps the raw header timestamp and submit time, so two
     documents that share a reference number on one day stay apart.
     """
-    tray, bag, piece = codes.van_load_units
-    return (
-        joined.groupBy(
-            "Sales_Center_Code", "Route_Code", "Reference_No", "Date",
-            "Submitted_Date", "Product_Code", "Short_Description",
-        )
-        .agg(
-            bucket_sum("Lov_name", tray, "Load_Qty").alias("tray"),
-            bucket_sum("Lov_name", bag, "Load_Qty").alias("bag"),
-            bucket_sum("Lov_name", piece, "Load_Qty").alias("piece"),
-            F.sum("Load_Value").alias("load_value"),
-        )
-        .select(
-            F.col("Sales_Center_Code").alias("sc_code"),
-            F.col("Route_Code").alias("route_code"),
-            F.col("Reference_No").alias("reference_no"),
-            F.to_date("Date").alias("date"),
-            F.col("Submitted_Date").alias("transaction"),
-            F.col("Product_Code").alias("product_code"),
-            F.col("Short_Description").alias("short_description"),
-            "tray", "bag", "piece", "load_value",
-        )
-    )
+    return van_load_shape(van_load_sums(joined, codes))
+
+
+def accepted_status(codes: Codes = CODES):
+    """Status exactly ``A`` (no trimming, no case folding)."""
+    return F.col("Status") == codes.load_accepted
 
 
 def accepted_headers(src: Sources, day: dt.date | None, codes: Codes = CODES) -> DataFrame:
     """Van-load headers with status exactly ``A`` (on ``day`` if given)."""
-    h = src.table("van_load_header").where(F.col("Status") == codes.load_accepted)
+    h = src.table("van_load_header").where(accepted_status(codes))
     if day is not None:
         h = h.where(on_day("Date", day))
     return h

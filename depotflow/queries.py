@@ -113,3 +113,35 @@ def route_retailer_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 def compact_table(spark: SparkSession, root: str) -> DataFrame:
     """The van-load lines rewritten into files near 128 MiB."""
     return maintenance.compacted_copy(spark, Sources(spark, root).path("van_load_detail"))
+
+
+def invoice_changes_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Current credit invoices after applying every invoice version as a
+    change stream (one run over what has arrived)."""
+    from depotflow.operators.lineage import work_folder
+    from depotflow.sources.sinks import TableStore
+    from depotflow.streaming.invoices import current_invoices, start_invoice_apply
+
+    work = work_folder(spark, "invoice-apply")
+    store = TableStore(spark, f"{work}/tables")
+    start_invoice_apply(
+        spark, root, store, f"{work}/checkpoint", file_glob="retailer_due_payment.parquet"
+    ).awaitTermination()
+    return current_invoices(store.read("invoice_state"))
+
+
+def van_loads_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The van-load fact maintained from the header and line tables read as
+    file streams (one run over what has arrived)."""
+    from depotflow.operators.lineage import work_folder
+    from depotflow.sources.sinks import TableStore
+    from depotflow.streaming.van_loads import maintained_fact, start_van_load_stream
+
+    src = Sources(spark, root)
+    work = work_folder(spark, "van-load-stream")
+    store = TableStore(spark, f"{work}/tables")
+    start_van_load_stream(
+        spark, src, root, root, store, f"{work}/checkpoint",
+        header_glob="van_load_header.parquet", line_glob="van_load_detail.parquet",
+    ).awaitTermination()
+    return maintained_fact(store)
