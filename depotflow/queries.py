@@ -145,3 +145,27 @@ def van_loads_stream(spark: SparkSession, root: str) -> DataFrame:
         header_glob="van_load_header.parquet", line_glob="van_load_detail.parquet",
     ).awaitTermination()
     return maintained_fact(store)
+
+
+def daily_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily fact load into a new folder and report rows per table."""
+    from depotflow import loads
+    from depotflow.operators.lineage import work_folder
+    from depotflow.sources.sinks import TableStore
+
+    src = Sources(spark, root)
+    store = TableStore(spark, work_folder(spark, "daily-facts"))
+    return loads.report(spark, loads.daily_fact_load(src, store, snapshot_context(src)))
+
+
+def master_data_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the masters into a new folder; returns the warn-only rule
+    counts collected while writing them."""
+    from depotflow import loads
+    from depotflow.operators.lineage import work_folder
+    from depotflow.sources.sinks import TableStore
+
+    src = Sources(spark, root)
+    store = TableStore(spark, work_folder(spark, "masters"))
+    _, rules = loads.master_data_refresh(src, store)
+    return spark.createDataFrame(rules, loads.RULE_REPORT_SCHEMA)

@@ -24,11 +24,13 @@ table name see the old files or the new ones.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from depotflow.operators.lineage import cut_lineage
@@ -45,15 +47,37 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table's rows.  A partitioned table whose every slice is empty
+        has no data file to take a schema from; its schema then comes from
+        the ``_schema`` note written when the table was created (names
+        starting with ``_`` are invisible to Parquet readers)."""
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            note = self._schema_note(name)
+            if note is None:
+                raise
+            return self.spark.createDataFrame([], note)
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.read(name).schema
             return True
         except AnalysisException:
             return False
 
+    def _schema_note(self, name: str) -> T.StructType | None:
+        try:
+            text = self.spark.read.text(f"{self.path(name)}/_schema").first()
+        except AnalysisException:
+            return None
+        return T.StructType.fromJson(json.loads(text[0])) if text else None
+
+    def _note_schema(self, name: str, schema: T.StructType) -> None:
+        self.spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(f"{self.path(name)}/_schema")
+
     # -- whole-table loads -------------------------------------------------
 
     def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
@@ -87,12 +111,13 @@ class TableStore:
         part_type = df.schema[column].dataType.simpleString()
         df.where(F.col(column) == F.lit(value)).createOrReplaceTempView(view)
         lit_sql = _sql_literal(value, part_type)
+        existed = self.exists(name)
         try:
             self.spark.sql(
                 f"CREATE TABLE {table} ({ddl}, `{column}` {part_type}) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.path(name)}'"
             )
-            if self.exists(name):
+            if existed:
                 self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             cols = ", ".join(f"`{c}`" for c in data_cols)
             self.spark.sql(
@@ -101,16 +126,21 @@ class TableStore:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.dropTempView(view)
+        if not existed:
+            self._note_schema(name, df.select(*data_cols, column).schema)
 
     def replace_slices(self, df: DataFrame, name: str, column: str) -> None:
         """Replace every ``column`` value present in ``df`` (dynamic partition
         overwrite); values absent from ``df`` keep their rows."""
+        existed = self.exists(name)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(self.path(name))
         )
+        if not existed:
+            self._note_schema(name, df.select(*[c for c in df.columns if c != column], column).schema)
 
     # -- keyed loads -------------------------------------------------------
 

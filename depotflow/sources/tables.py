@@ -30,6 +30,89 @@ RAW_TABLES = (
 )
 
 
+# Declared schemas of the raw tables (Spark DDL).  Reading with a declared
+# schema skips footer inference and fixes the types every plan relies on.
+RAW_SCHEMAS = {
+    "list_value": (
+        "`Lov_Id` bigint, `Lov_Parent_Id` bigint, `Lov_Code` string, `Lov_Type` string, "
+        "`Lov_name` string, `Instance` string, `Active` boolean, "
+        "`Created_Date` timestamp_ntz, `Modified_Date` timestamp_ntz, `Created_By` bigint, "
+        "`Modified_By` bigint"
+    ),
+    "sales_center": (
+        "`Sales_Center_Id` bigint, `Sales_Center_Code` string, `Sales_Center_Name` string, "
+        "`Legal_Enitity_Id` bigint, `Sales_Center_District_Id` bigint, "
+        "`Region_Code` string, `Transaction_Type` string, `Lead_Time` int, "
+        "`Instance` string, `Active` boolean, `Created_Date` timestamp_ntz, "
+        "`Modified_Date` timestamp_ntz, `Created_By` bigint, `Modified_By` bigint"
+    ),
+    "route": (
+        "`Route_Id` bigint, `Sales_Center_Id` bigint, `Group_Id` bigint, "
+        "`Route_Code` string, `Route_Name` string, `Cost_Center` string, "
+        "`Has_Legal_Entity` boolean, `Distance` double, `Time_Hrs` int, `Instance` string, "
+        "`Active` boolean, `Created_Date` timestamp_ntz, `Modified_Date` timestamp_ntz, "
+        "`Created_By` bigint, `Modified_By` bigint"
+    ),
+    "app_user": (
+        "`User_Id` bigint, `User_Code` string, `First_Name` string, `Middle_Name` string, "
+        "`Last_Name` string, `User_Type_Id` bigint, `User_Position_Level_Id` bigint, "
+        "`Sales_Center_Id` bigint, `Role_Id` bigint, `Flex_2` string, `Instance` string, "
+        "`Active` boolean, `Created_Date` timestamp_ntz, `Modified_Date` timestamp_ntz"
+    ),
+    "user_route_mapping": (
+        "`Seller_Id` bigint, `Sales_Center_Id` bigint, `Route_Id` bigint, "
+        "`Instance` string, `Active` boolean"
+    ),
+    "product": (
+        "`Product_Id` bigint, `Product_Parent_Id` bigint, `Product_Level_Id` bigint, "
+        "`Product_Code` string, `Full_Description` string, `Short_Description` string, "
+        "`Unit_Measure_Id` bigint, `Mapped_Tray_Id` bigint, `Uom_Group_Id` bigint, "
+        "`Product_Weight` double, `Bar_Code` string, `Sequence` int, `Is_Salable` boolean, "
+        "`Is_Returnable` boolean, `Instance` string, `Active` boolean, "
+        "`Created_Date` timestamp_ntz, `Modified_Date` timestamp_ntz, `Created_By` bigint, "
+        "`Modified_By` bigint"
+    ),
+    "retailer": (
+        "`Retailer_Id` bigint, `Retailer_Code` string, `Retailer_Name` string, "
+        "`Format_Channel_Id` bigint, `Contact_Person_Id` bigint, `Address_Id` bigint, "
+        "`Zip_Code` bigint, `Regimen_Fiscal` bigint, `Tax_Number` string, "
+        "`Instance` string, `Active` boolean, `Created_Date` timestamp_ntz, "
+        "`Modified_Date` timestamp_ntz, `Created_By` bigint, `Modified_By` bigint"
+    ),
+    "van_load_header": (
+        "`Van_Load_Header_Id` bigint, `Sales_Center_Id` bigint, `Route_Id` bigint, "
+        "`User_Id` bigint, `Reference_No` string, `Date` timestamp_ntz, "
+        "`Submitted_Date` timestamp_ntz, `Status` string, "
+        "`Rejection_Server_Date` timestamp_ntz, `Allocated_Status` string, "
+        "`Instance` string"
+    ),
+    "van_load_detail": (
+        "`Van_Load_Header_Id` bigint, `Product_Id` bigint, `Load_Uom_Id` bigint, "
+        "`Load_Qty` int, `Load_Value` decimal(18,4), `Unit_Price` decimal(18,4), "
+        "`Instance` string"
+    ),
+    "sales_order_header": (
+        "`Sales_Order_Header_Id` bigint, `Sales_Center_Id` bigint, `User_Id` bigint, "
+        "`Route_Id` bigint, `Retailer_Id` bigint, `Order_Number` string, "
+        "`Date` timestamp_ntz, `Delivery_Date` timestamp_ntz, `Instance` string, "
+        "`Active` boolean"
+    ),
+    "sales_order_detail": (
+        "`Sales_Order_Header_Id` bigint, `Product_Id` bigint, `Uom_Id` bigint, `Qty` int, "
+        "`Replacement_Quantity` int, `Unit_Price` decimal(18,4), "
+        "`Line_Value` decimal(18,4), `Instance` string, `Active` boolean"
+    ),
+    "retailer_due_payment": (
+        "`Invoice_Header_No` string, `Sales_Center_Id` bigint, `Route_Id` bigint, "
+        "`Retailer_Id` bigint, `Invoice_Date` timestamp_ntz, "
+        "`Invoice_Amount` decimal(18,4), `Paid_Amount` decimal(18,4), "
+        "`Pesito_Credit_Amount` decimal(18,4), `Visit_Count` int, "
+        "`Pesito_Commission_Amount` decimal(18,4), `Balance_Amount` decimal(18,4), "
+        "`Update_date` timestamp_ntz, `Instance` string, `Active` boolean"
+    ),
+}
+
+
 class Sources:
     """Named raw tables from a Parquet folder or a catalog schema."""
 
@@ -39,16 +122,22 @@ class Sources:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.schema = schema
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if self.root is not None:
-            df = self.spark.read.parquet(self.path(name))
-        else:
-            df = self.spark.table(f"{self.schema}.{name}")
-        return normalise_flags(df)
+        """The raw table ``name``; repeated calls share one DataFrame."""
+        if name not in self._frames:
+            if self.root is None:
+                df = normalise_flags(self.spark.table(f"{self.schema}.{name}"))
+            elif name in RAW_SCHEMAS:
+                df = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+            else:
+                df = normalise_flags(self.spark.read.parquet(self.path(name)))
+            self._frames[name] = df
+        return self._frames[name]
 
 
 def normalise_flags(df: DataFrame) -> DataFrame:
