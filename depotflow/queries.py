@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
 from depotflow.plans import audit, facts, maintenance, masters, reach
+from depotflow.plans import routes as route_plans
 from depotflow.sources.tables import Sources
 
 
@@ -169,3 +170,30 @@ def master_data_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, work_folder(spark, "masters"))
     _, rules = loads.master_data_refresh(src, store)
     return spark.createDataFrame(rules, loads.RULE_REPORT_SCHEMA)
+
+
+def routes(spark: SparkSession, root: str) -> DataFrame:
+    """Route master."""
+    return route_plans.routes(Sources(spark, root))
+
+
+def route_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Lead time per depot and route type."""
+    return route_plans.route_lead_times(Sources(spark, root))
+
+
+def product_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Display sequence of the active SKUs."""
+    return route_plans.product_sequence(Sources(spark, root))
+
+
+def van_load_status(spark: SparkSession, root: str) -> DataFrame:
+    """Van-load lines submitted on the business day at depots 02%."""
+    src = Sources(spark, root)
+    return route_plans.van_load_status(src, snapshot_context(src).day)
+
+
+def van_loads_pending(spark: SparkSession, root: str) -> DataFrame:
+    """Pending van-load lines at depots 02% and 012% up to the business day."""
+    src = Sources(spark, root)
+    return route_plans.van_loads_pending(src, snapshot_context(src).day)
