@@ -1,7 +1,7 @@
-"""Change feeds of the route, seller, lead-time and product-sequence masters.
+"""Change feeds of the route, lead-time and product-sequence masters.
 
 Each feed reuses the scope of its master: a row is reported only while it
-is part of the master dataset.
+is part of the master dataset, with the stamps of the row named below.
 """
 
 from __future__ import annotations
@@ -9,9 +9,44 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from depotflow.context import CODES, Codes
+from depotflow.operators.filters import active
+from depotflow.plans.audit import change_records
+from depotflow.plans.routes import staffed_routes
 from depotflow.sources.tables import Sources
 
 
+def route_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Routes of the route master (depot code / route code; route stamps)."""
+    scoped = staffed_routes(src).select(
+        "Sales_Center_Code", "Route_Code", "Active", "Created_By", "Created_Date",
+        "Modified_By", "Modified_Date", "Instance",
+    )
+    return change_records(scoped, src.table("app_user"), "M07_RouteMaster", window,
+                          code="Sales_Center_Code", description="Route_Code")
+
+
+def lead_time_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Routes in the lead-time scope (depot code / route type; route stamps)."""
+    centres = src.table("sales_center").where(active() & F.col("Sales_Center_Code").isNotNull()).select(
+        "Sales_Center_Id", "Instance", "Sales_Center_Code"
+    )
+    scoped = (
+        src.table("route").where(active() & F.col("Group_Id").isNotNull())
+        .join(centres, ["Sales_Center_Id", "Instance"], "inner")
+    )
+    return change_records(scoped, src.table("app_user"), "M28_RouteTypeLeadTime", window,
+                          code="Sales_Center_Code", description="Group_Id")
+
+
+def product_sequence_changes(src: Sources, window: tuple[dt.date, dt.date], codes: Codes = CODES) -> DataFrame:
+    """Active SKUs (product code / display sequence as text; product stamps)."""
+    scoped = src.table("product").where(active() & (F.col("Product_Level_Id") == codes.level_sku))
+    return change_records(scoped, src.table("app_user"), "C20_ProductSequence", window,
+                          code="Product_Code", description="Sequence")
+
+
 def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
-    return []
+    return [route_changes(src, window), lead_time_changes(src, window), product_sequence_changes(src, window)]

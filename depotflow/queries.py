@@ -197,3 +197,27 @@ def van_loads_pending(spark: SparkSession, root: str) -> DataFrame:
     """Pending van-load lines at depots 02% and 012% up to the business day."""
     src = Sources(spark, root)
     return route_plans.van_loads_pending(src, snapshot_context(src).day)
+
+
+def audit_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of route-master routes edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.route_changes(src, snapshot_context(src).window)
+
+
+def audit_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of lead-time-scope routes edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.lead_time_changes(src, snapshot_context(src).window)
+
+
+def audit_product_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of SKU display sequences edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.product_sequence_changes(src, snapshot_context(src).window)
