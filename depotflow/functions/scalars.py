@@ -38,7 +38,8 @@ def twelve_hour_text(ts: str | Column) -> Column:
 
 
 def pack_split(qty: str | Column, size: str | Column) -> tuple[Column, Column]:
-    """Whole packs and loose pieces of ``qty`` for pack ``size``.
+    """Packs (the quotient ``qty / size``, fractional as the goods-receipt
+    fact reports it) and loose pieces (``qty % size``) for pack ``size``.
 
     Both are 0 when the size is not positive or the quantity is NULL.
     """
@@ -59,3 +60,8 @@ def token_flags(col: str | Column, tokens: Sequence[tuple[str, str]]) -> list[Co
 def business_date(ts: Column, zone: str, days_back: int = 0) -> Column:
     """Local calendar date of a UTC instant in ``zone``, minus ``days_back``."""
     return F.date_sub(F.to_date(F.from_utc_timestamp(ts, zone)), days_back)
+
+
+def route_from_user_code(code: str | Column) -> Column:
+    """Route code inside a seller's user code (characters 8 to 11)."""
+    return F.substring(_c(code), 8, 4)

@@ -145,3 +145,126 @@ def tenant_keys(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, st
     for lc, rc in pairs:
         cond = cond & (left[lc] == right[rc])
     return cond
+
+
+def flatten_down(
+    nodes: DataFrame,
+    levels: Sequence[str],
+    *,
+    id_col: str,
+    parent_col: str,
+    carry: dict[str, str],
+    roots: Column | None = None,
+    tenant_col: str = "Instance",
+    require_active: bool = True,
+) -> DataFrame:
+    """Root-to-leaf paths of a parent-pointer tree of fixed depth.
+
+    ``levels`` names the levels from the root down; level 0 is the nodes
+    matching ``roots`` (all nodes without a parent when not given).  Each
+    further level is a left join of the children of the level above, in the
+    same tenant, so a branch that stops early is padded with NULLs.
+    Columns of ``carry`` (node column -> suffix) appear as
+    ``<level>_<suffix>``.  A node with several children repeats its path
+    once per child, as a path listing must.
+    """
+    pool = nodes.where(F.coalesce(F.col("Active"), F.lit(False))) if require_active else nodes
+    top = pool.where(roots if roots is not None else F.col(parent_col).isNull())
+    first = levels[0]
+    out = top.select(
+        F.col(tenant_col),
+        F.col(id_col).alias(f"__{first}_id"),
+        *[F.col(c).alias(f"{first}_{s}") for c, s in carry.items()],
+    )
+    above = first
+    for lvl in levels[1:]:
+        step = pool.select(
+            F.col(tenant_col).alias(f"__{lvl}_tenant"),
+            F.col(parent_col).alias(f"__{lvl}_parent"),
+            F.col(id_col).alias(f"__{lvl}_id"),
+            *[F.col(c).alias(f"{lvl}_{s}") for c, s in carry.items()],
+        )
+        cond = (out[f"__{above}_id"] == step[f"__{lvl}_parent"]) & (out[tenant_col] == step[f"__{lvl}_tenant"])
+        out = out.join(step, cond, "left").drop(f"__{lvl}_tenant", f"__{lvl}_parent")
+        above = lvl
+    return out.drop(*[f"__{lvl}_id" for lvl in levels])
+
+
+def supervisor_of(
+    df: DataFrame,
+    user_col: str,
+    position_users: DataFrame,
+    positions: DataFrame,
+    users: DataFrame,
+    *,
+    code_as: str = "supervisor_code",
+    name_as: str = "supervisor_name",
+    tenant_col: str = "Instance",
+) -> DataFrame:
+    """Add the user(s) holding the parent position of ``user_col``'s position.
+
+    user -> position (``position_users``: User_Id, Position_Id) -> parent
+    position (``positions``: Position_Id, Parent_Id) -> the users mapped to
+    the parent.  Every step is a left join within the tenant; several users
+    on the parent position repeat the row, none gives NULLs.
+    """
+    from depotflow.functions.scalars import full_name
+
+    own = position_users.select(
+        F.col("User_Id").alias("__sv_user"), F.col(tenant_col).alias("__sv_t1"), F.col("Position_Id").alias("__sv_pos")
+    )
+    parent = positions.select(
+        F.col("Position_Id").alias("__sv_pos2"), F.col(tenant_col).alias("__sv_t2"), F.col("Parent_Id").alias("__sv_parent")
+    )
+    holders = position_users.select(
+        F.col("Position_Id").alias("__sv_parent2"), F.col(tenant_col).alias("__sv_t3"), F.col("User_Id").alias("__sv_boss")
+    )
+    bosses = users.select(
+        F.col("User_Id").alias("__sv_boss2"), F.col(tenant_col).alias("__sv_t4"),
+        F.col("User_Code").alias(code_as), full_name("First_Name", "Last_Name").alias(name_as),
+    ).distinct()
+    out = df.join(own, (df[user_col] == own["__sv_user"]) & (df[tenant_col] == own["__sv_t1"]), "left")
+    out = out.join(parent, (out["__sv_pos"] == parent["__sv_pos2"]) & (out[tenant_col] == parent["__sv_t2"]), "left")
+    out = out.join(holders, (out["__sv_parent"] == holders["__sv_parent2"]) & (out[tenant_col] == holders["__sv_t3"]), "left")
+    out = out.join(bosses, (out["__sv_boss"] == bosses["__sv_boss2"]) & (out[tenant_col] == bosses["__sv_t4"]), "left")
+    return out.drop(*[c for c in out.columns if c.startswith("__sv_")])
+
+
+def same_minute_join(
+    left: DataFrame,
+    right: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    left_ts: str,
+    right_ts: str,
+    how: str = "left",
+) -> DataFrame:
+    """Join events of the same calendar minute (and equal ``pairs``).
+
+    The minute is an equi-join key (``date_trunc('minute', ts)``), so the
+    join stays a hash or sort-merge join instead of a range join.
+    """
+    lm = left.withColumn("__minute", F.date_trunc("minute", F.col(left_ts)))
+    rm = right.withColumn("__minute_r", F.date_trunc("minute", F.col(right_ts)))
+    cond = lm["__minute"] == rm["__minute_r"]
+    for lc, rc in pairs:
+        cond = cond & (lm[lc] == rm[rc])
+    return lm.join(rm, cond, how).drop("__minute", "__minute_r")
+
+
+def pair_roles(
+    df: DataFrame,
+    key: Sequence[str],
+    role_col: str,
+    roles: tuple[str, str],
+    carry: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Split one relation by role and line the two parts up on ``key``.
+
+    Rows of ``roles[0]`` and ``roles[1]`` become ``<role>_<col>`` columns
+    side by side; each pair of rows sharing the key gives one output row.
+    """
+    a, b = roles
+    left = df.where(F.col(role_col) == a).select(*key, *[F.col(c).alias(f"{a}_{c}") for c in carry])
+    right = df.where(F.col(role_col) == b).select(*key, *[F.col(c).alias(f"{b}_{c}") for c in carry])
+    return left.join(right, list(key), how)

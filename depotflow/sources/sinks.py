@@ -95,6 +95,15 @@ class TableStore:
             df = df.select(*cols)
         df.write.mode("append").parquet(self.path(name))
 
+    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> None:
+        """Append only rows whose ``keys`` (NULL-safe) are not in the table
+        yet, so overlapping windows do not repeat rows."""
+        if self.exists(name):
+            target = self.read(name)
+            cond = [df[k].eqNullSafe(target[k]) for k in keys]
+            df = cut_lineage(df.join(target.select(*keys), cond, "left_anti"))
+        self.append(df, name)
+
     # -- slice loads -------------------------------------------------------
 
     def replace_slice(self, df: DataFrame, name: str, column: str, value) -> None:
@@ -131,10 +140,12 @@ class TableStore:
 
     def replace_slices(self, df: DataFrame, name: str, column: str) -> None:
         """Replace every ``column`` value present in ``df`` (dynamic partition
-        overwrite); values absent from ``df`` keep their rows."""
+        overwrite); values absent from ``df`` keep their rows.  Rows are
+        rebalanced on ``column`` first so each slice is written by few tasks
+        (adaptive execution still splits a slice that is too large)."""
         existed = self.exists(name)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", column).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(self.path(name))
@@ -142,6 +153,16 @@ class TableStore:
         if not existed:
             self._note_schema(name, df.select(*[c for c in df.columns if c != column], column).schema)
 
+    def snapshot(self, df: DataFrame, name: str, storeday) -> None:
+        """Store the current rows of ``df`` under ``storeday``, replacing that
+        day's snapshot and keeping the others."""
+        stamped = df.withColumn("storeday", F.lit(storeday).cast("date"))
+        self.replace_slice(stamped, name, "storeday", storeday)
+
+    def slice_count(self, name: str, column: str, value) -> int:
+        """Rows stored under one slice value."""
+        return self.read(name).where(F.col(column) == F.lit(value)).count()
+
     # -- keyed loads -------------------------------------------------------
 
     def upsert(self, df: DataFrame, name: str, keys: list[str]) -> None:
@@ -234,3 +255,13 @@ def _sql_literal(value, type_name: str) -> str:
         s = str(value).replace("'", "\\'")
         return f"'{s}'"
     return str(value)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Reshape ``df`` to a declared table schema: columns by name, in the
+    schema's order, cast to its types; a missing column is an error."""
+    have = {c.lower() for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in have]
+    if missing:
+        raise ValueError(f"columns missing for the table schema: {missing}")
+    return df.to(schema)

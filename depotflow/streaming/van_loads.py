@@ -79,41 +79,49 @@ def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: s
 
 def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id: int,
                    codes: Codes = CODES) -> None:
-    """Fold one micro-batch of arrived rows into the fact (steps 1-3)."""
+    """Fold one micro-batch of arrived rows into the fact (steps 1-3).
+
+    The micro-batch is read from its files twice (once per arrival table);
+    everything after that reads the arrival tables, so the batch itself is
+    never held in memory.
+    """
     header_cols = [f.name for f in HEADER_SCHEMA.fields]
     line_cols = [f.name for f in LINE_SCHEMA.fields]
-    batch = cut_lineage(batch)
-    heads = batch.where(F.col("__kind") == "header").select(*header_cols)
-    lines = batch.where(F.col("__kind") == "line").select(*line_cols)
-    heads.write.mode("overwrite").parquet(f"{store.path(ARRIVED_HEADERS)}/batch={batch_id}")
-    lines.write.mode("overwrite").parquet(f"{store.path(ARRIVED_LINES)}/batch={batch_id}")
-
-    touched = batch.select(*DOC_KEY).distinct()
+    heads_dir = f"{store.path(ARRIVED_HEADERS)}/batch={batch_id}"
+    lines_dir = f"{store.path(ARRIVED_LINES)}/batch={batch_id}"
+    batch.where(F.col("__kind") == "header").select(*header_cols).write.mode("overwrite").parquet(heads_dir)
+    batch.where(F.col("__kind") == "line").select(*line_cols).write.mode("overwrite").parquet(lines_dir)
+
+    spark = batch.sparkSession
+    touched = (
+        spark.read.schema(HEADER_SCHEMA).parquet(heads_dir).select(*DOC_KEY)
+        .unionByName(spark.read.schema(LINE_SCHEMA).parquet(lines_dir).select(*DOC_KEY))
+        .distinct()
+    )
     all_heads = store.read(ARRIVED_HEADERS).drop("batch")
     all_lines = store.read(ARRIVED_LINES).drop("batch")
     doc_heads = all_heads.join(touched, list(DOC_KEY), "left_semi").where(accepted_status(codes))
     doc_lines = all_lines.join(touched, list(DOC_KEY), "left_semi")
     fresh = van_load_sums(van_load_lines(src, doc_heads, codes, lines=doc_lines), codes, extra_keys=DOC_KEY)
 
+    # Calendar days are few (one per day of history), so the touched days
+    # come back to the driver as a short list.
     if store.exists(DOC_SUMS):
         old = store.read(DOC_SUMS)
-        kept = old.join(touched, list(DOC_KEY), "left_anti")
-        dates = (
-            old.join(touched, list(DOC_KEY), "left_semi").select(F.to_date("Date").alias("__day"))
-            .unionByName(fresh.select(F.to_date("Date").alias("__day")))
+        touched_days = (
+            old.join(touched, list(DOC_KEY), "left_semi").select(F.to_date("Date").alias("d"))
+            .unionByName(fresh.select(F.to_date("Date").alias("d")))
             .distinct()
         )
-        sums = cut_lineage(kept.unionByName(fresh))
+        days = [r.d for r in touched_days.collect()]
+        store.overwrite(cut_lineage(old.join(touched, list(DOC_KEY), "left_anti").unionByName(fresh)), DOC_SUMS)
     else:
-        dates = fresh.select(F.to_date("Date").alias("__day")).distinct()
-        sums = cut_lineage(fresh)
-    dates = cut_lineage(dates)
-    store.overwrite(sums, DOC_SUMS)
-
-    day_sums = store.read(DOC_SUMS).withColumn("__day", F.to_date("Date")).join(dates, ["__day"], "left_semi")
-    fact = van_load_shape(roll_up_sums(day_sums.drop("__day")))
-    if fact.limit(1).count():
-        store.replace_slices(fact, FACT, "date")
+        store.overwrite(fresh, DOC_SUMS)
+        days = [r.d for r in store.read(DOC_SUMS).select(F.to_date("Date").alias("d")).distinct().collect()]
+    if not days:
+        return
+    day_sums = store.read(DOC_SUMS).where(F.to_date("Date").isin(days))
+    store.replace_slices(van_load_shape(roll_up_sums(day_sums)), FACT, "date")
 
 
 def start_van_load_stream(
