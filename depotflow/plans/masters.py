@@ -145,3 +145,47 @@ def quality_report(src: Sources, codes: Codes = CODES) -> DataFrame:
         violation_report(supervisors(src, codes), "supervisors", SUPERVISOR_RULES),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+SELLER_RULES = (Rule("valid_sales_center_code", "sales_center_code IS NOT NULL"),)
+
+
+def sellers(src: Sources) -> DataFrame:
+    """Seller master: active users of active depots with their seller type,
+    the depot's transaction type, job position and own routes.
+
+    Code rows and route mappings are matched on the user's own flag (both
+    active here).  Not de-duplicated: a seller mapped to two routes gives
+    two rows.
+    """
+    users = src.table("app_user").where(active())
+    centres = src.table("sales_center").where(active()).select(
+        "Sales_Center_Id", "Instance", "Sales_Center_Code", "Transaction_Type"
+    )
+    types = (
+        src.table("list_value").where((F.col("Lov_Type") == "SELLER_TYPE") & active())
+        .select(F.col("Lov_Id").alias("User_Type_Id"), "Instance", F.col("Lov_Code").alias("seller_type"))
+        .distinct()
+    )
+    own = (
+        src.table("user_route_mapping").where(active())
+        .select(F.col("Seller_Id").alias("User_Id"), "Instance", "Route_Id")
+        .join(src.table("route").where(active()).select("Route_Id", "Instance", "Route_Code"), ["Route_Id", "Instance"], "inner")
+        .drop("Route_Id")
+    )
+    return (
+        users.join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .join(types, ["User_Type_Id", "Instance"], "left")
+        .join(own, ["User_Id", "Instance"], "left")
+        .select(
+            F.col("Sales_Center_Code").alias("sales_center_code"),
+            F.col("User_Code").alias("employee_code"),
+            F.col("First_Name").alias("first_name"),
+            F.col("Last_Name").alias("last_name"),
+            "seller_type",
+            F.col("Transaction_Type").alias("user_type"),
+            F.trim(F.col("Flex_2")).alias("job_position"),
+            F.col("Route_Code").alias("route_code"),
+            F.col("Instance").alias("instance"),
+        )
+    )

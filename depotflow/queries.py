@@ -221,3 +221,20 @@ def audit_product_sequence(spark: SparkSession, root: str) -> DataFrame:
 
     src = Sources(spark, root)
     return audit_scopes.product_sequence_changes(src, snapshot_context(src).window)
+
+
+def sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Seller master."""
+    return masters.sellers(Sources(spark, root))
+
+
+def channel_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Active sub-chain codes of the National tenant captured from the code
+    list read as a stream (one run over what has arrived)."""
+    from depotflow.operators.lineage import work_folder
+    from depotflow.streaming.channels import captured_changes, code_change_stream, start_code_change_capture
+
+    work = work_folder(spark, "code-changes")
+    stream = code_change_stream(spark, root, "SUB_CHAIN_TYPE", "National", file_glob="list_value.parquet")
+    start_code_change_capture(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return captured_changes(spark, f"{work}/out")
