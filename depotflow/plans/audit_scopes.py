@@ -1,4 +1,4 @@
-"""Change feeds of the route, lead-time and product-sequence masters.
+"""Change feeds of the route, lead-time, product-sequence and seller masters.
 
 Each feed reuses the scope of its master: a row is reported only while it
 is part of the master dataset, with the stamps of the row named below.
@@ -49,4 +49,24 @@ def product_sequence_changes(src: Sources, window: tuple[dt.date, dt.date], code
 
 
 def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
-    return [route_changes(src, window), lead_time_changes(src, window), product_sequence_changes(src, window)]
+    return [
+        route_changes(src, window),
+        lead_time_changes(src, window),
+        product_sequence_changes(src, window),
+        seller_changes(src, window),
+    ]
+
+
+def seller_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Users in the seller-master scope (depot code / employee code; the
+    user's own stamps).  User rows carry no creator or editor id, so those
+    fields stay NULL."""
+    centres = src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
+    scoped = (
+        src.table("app_user").where(active())
+        .join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .withColumn("Created_By", F.lit(None).cast("bigint"))
+        .withColumn("Modified_By", F.lit(None).cast("bigint"))
+    )
+    return change_records(scoped, src.table("app_user"), "M08_SellerMaster", window,
+                          code="Sales_Center_Code", description="User_Code")

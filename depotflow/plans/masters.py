@@ -189,3 +189,22 @@ def sellers(src: Sources) -> DataFrame:
             F.col("Instance").alias("instance"),
         )
     )
+
+
+def user_access(src: Sources) -> DataFrame:
+    """Application users with their role, active or not; the last
+    modification stands for the deactivation date.  Distinct."""
+    return (
+        src.table("app_user")
+        .where(F.col("Role_Id").isNotNull())
+        .select(
+            F.col("First_Name").alias("user_name"),
+            F.col("User_Code").alias("user_code"),
+            F.col("Role_Id").alias("role_id"),
+            F.col("Created_Date").alias("created_date"),
+            F.col("Modified_Date").alias("deactivated_date"),
+            F.col("Instance").alias("instance"),
+            F.col("Active").alias("active"),
+        )
+        .distinct()
+    )

@@ -238,3 +238,16 @@ def channel_change_stream(spark: SparkSession, root: str) -> DataFrame:
     stream = code_change_stream(spark, root, "SUB_CHAIN_TYPE", "National", file_glob="list_value.parquet")
     start_code_change_capture(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return captured_changes(spark, f"{work}/out")
+
+
+def user_access(spark: SparkSession, root: str) -> DataFrame:
+    """Users with their role and deactivation date."""
+    return masters.user_access(Sources(spark, root))
+
+
+def audit_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of seller-master users edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.seller_changes(src, snapshot_context(src).window)
