@@ -121,14 +121,14 @@ def invoice_changes_apply(spark: SparkSession, root: str) -> DataFrame:
     change stream (one run over what has arrived)."""
     from depotflow.operators.lineage import work_folder
     from depotflow.sources.sinks import TableStore
-    from depotflow.streaming.invoices import current_invoices, start_invoice_apply
+    from depotflow.streaming.invoices import current_invoices, invoice_state, start_invoice_apply
 
     work = work_folder(spark, "invoice-apply")
     store = TableStore(spark, f"{work}/tables")
     start_invoice_apply(
         spark, root, store, f"{work}/checkpoint", file_glob="retailer_due_payment.parquet"
     ).awaitTermination()
-    return current_invoices(store.read("invoice_state"))
+    return current_invoices(invoice_state(store))
 
 
 def van_loads_stream(spark: SparkSession, root: str) -> DataFrame:

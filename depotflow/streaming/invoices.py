@@ -2,25 +2,31 @@
 
 Every row of ``retailer_due_payment`` is a change of one invoice, keyed by
 (tenant, invoice number) and sequenced by ``Update_date`` (NULL below any
-stamp).  The current-state table holds, per key, the change with the
+stamp).  The current-state view holds, per key, the change with the
 greatest sequence when it is active; an inactive winner deletes the key.
 
 The winner is a streaming aggregation, ``max(struct(sequence, ...))``,
 kept in Spark's checkpointed state store.  Because max is commutative and
 idempotent, the result does not depend on arrival order or batch split; an
 older change arriving after a delete cannot win, so the deleted key stays
-deleted (the state row is the tombstone).  Each micro-batch upserts the keys
-it touched into the state table; a replayed batch upserts the same rows
-again, so a restart neither loses nor doubles a change.
+deleted (the state row is the tombstone).
+
+Each micro-batch writes only the winners of the keys it touched, into its
+own ``batch=<id>`` folder of the update table (a replayed batch overwrites
+its folder, so a restart neither loses nor doubles a change).  A batch's
+write costs the batch, not the table.  Readers take, per key, the row of the
+newest batch; ``compact_updates`` folds the folders into one while the
+stream is stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from depotflow.operators.lineage import cut_lineage
 from depotflow.sources.sinks import TableStore
 
 INVOICE_KEY = ("Instance", "Invoice_Header_No")
@@ -60,6 +66,17 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per key, the winner written by the newest batch (the state view)."""
+    w = Window.partitionBy(*INVOICE_KEY).orderBy(F.col("batch").desc())
+    return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch")
+
+
+def invoice_state(store: TableStore, updates_table: str = "invoice_updates") -> DataFrame:
+    """The winner of every key seen so far, tombstones included."""
+    return latest_updates(store.read(updates_table))
+
+
 def current_invoices(state: DataFrame) -> DataFrame:
     """The current-state view: winners that are active, lower-case columns."""
     return state.where(F.coalesce(F.col("Active"), F.lit(False))).select(
@@ -67,6 +84,17 @@ def current_invoices(state: DataFrame) -> DataFrame:
     )
 
 
+def compact_updates(store: TableStore, updates_table: str = "invoice_updates") -> None:
+    """Fold all batch folders into the newest one (run while the stream is
+    stopped); the view is unchanged."""
+    updates = store.read(updates_table)
+    last = updates.agg(F.max("batch")).first()[0]
+    if last is None:
+        return
+    folded = cut_lineage(latest_updates(updates).withColumn("batch", F.lit(last)))
+    store.overwrite(folded, updates_table, partition_by="batch")
+
+
 def start_invoice_apply(
     spark: SparkSession,
     source_dir: str,
@@ -74,7 +102,7 @@ def start_invoice_apply(
     checkpoint: str,
     *,
     file_glob: str | None = None,
-    state_table: str = "invoice_state",
+    updates_table: str = "invoice_updates",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -92,7 +120,7 @@ def start_invoice_apply(
     winners = winning_changes(reader.parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, state_table, list(INVOICE_KEY))
+        batch.write.mode("overwrite").parquet(f"{store.path(updates_table)}/batch={batch_id}")
 
     writer = (
         winners.writeStream.outputMode("update")

@@ -10,10 +10,11 @@ recomputes only the load documents a micro-batch touches:
    no row is counted twice and none is lost);
 2. the (header id, tenant) keys in the batch are the touched documents;
    their per-document sums are recomputed from everything that has arrived
-   for them, with the same joins and sums as the batch fact;
-3. the per-document sums replace the old ones of those documents; and the
-   fact rows of the dates those documents fall on are rebuilt from the
-   per-document sums and replaced (dynamic partition overwrite by date).
+   for them, with the same joins and sums as the batch fact, and stored
+   under (load day, batch id);
+3. the fact rows of the touched days are rebuilt from the newest sums of
+   each document of those days and replaced (dynamic partition overwrite
+   by date).
 
 Progress lives in the stream checkpoint; each step is idempotent, so a stop
 and restart at any point gives the same final table as one run.  When all
@@ -22,13 +23,12 @@ input is processed the fact equals the batch backfill over the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.context import CODES, Codes
-from depotflow.operators.lineage import cut_lineage
 from depotflow.plans.facts import (
     VAN_LOAD_COLUMNS, accepted_status, roll_up_sums, van_load_lines, van_load_shape, van_load_sums,
 )
@@ -81,9 +81,10 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
                    codes: Codes = CODES) -> None:
     """Fold one micro-batch of arrived rows into the fact (steps 1-3).
 
-    The micro-batch is read from its files twice (once per arrival table);
-    everything after that reads the arrival tables, so the batch itself is
-    never held in memory.
+    Every write goes to folders owned by this batch id (arrivals) or to the
+    day slices it touched (document sums, fact), so a replayed batch
+    rewrites exactly what it wrote before and nothing grows with history
+    except the scan of the arrival tables for the touched documents.
     """
     header_cols = [f.name for f in HEADER_SCHEMA.fields]
     line_cols = [f.name for f in LINE_SCHEMA.fields]
@@ -104,24 +105,31 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
     doc_lines = all_lines.join(touched, list(DOC_KEY), "left_semi")
     fresh = van_load_sums(van_load_lines(src, doc_heads, codes, lines=doc_lines), codes, extra_keys=DOC_KEY)
 
-    # Calendar days are few (one per day of history), so the touched days
-    # come back to the driver as a short list.
-    if store.exists(DOC_SUMS):
-        old = store.read(DOC_SUMS)
-        touched_days = (
-            old.join(touched, list(DOC_KEY), "left_semi").select(F.to_date("Date").alias("d"))
-            .unionByName(fresh.select(F.to_date("Date").alias("d")))
-            .distinct()
-        )
-        days = [r.d for r in touched_days.collect()]
-        store.overwrite(cut_lineage(old.join(touched, list(DOC_KEY), "left_anti").unionByName(fresh)), DOC_SUMS)
-    else:
-        store.overwrite(fresh, DOC_SUMS)
-        days = [r.d for r in store.read(DOC_SUMS).select(F.to_date("Date").alias("d")).distinct().collect()]
+    # A document's sums are stored under its load day and this batch id; a
+    # document's day never changes (its header rows are copies), so the
+    # newest batch of each document within a day holds its current sums.
+    (
+        fresh.withColumn("day", F.to_date("Date")).withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "day")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch").parquet(store.path(DOC_SUMS))
+    )
+    # Calendar days are few (one per day of history): the touched ones come
+    # back to the driver as a short list.
+    days = [r.day for r in spark.read.parquet(store.path(DOC_SUMS)).where(F.col("batch") == batch_id)
+            .select("day").distinct().collect()]
     if not days:
         return
-    day_sums = store.read(DOC_SUMS).where(F.to_date("Date").isin(days))
-    store.replace_slices(van_load_shape(roll_up_sums(day_sums)), FACT, "date")
+    store.replace_slices(van_load_shape(roll_up_sums(current_document_sums(store, days))), FACT, "date")
+
+
+def current_document_sums(store: TableStore, days: list) -> DataFrame:
+    """Per-document sums of the given load days, newest batch per document."""
+    sums = store.read(DOC_SUMS).where(F.col("day").isin(days))
+    newest = F.max("batch").over(Window.partitionBy(*DOC_KEY))
+    return sums.withColumn("__newest", newest).where(F.col("batch") == F.col("__newest")).drop(
+        "__newest", "batch", "day"
+    )
 
 
 def start_van_load_stream(

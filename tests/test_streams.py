@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from depotflow import queries
 from depotflow.operators.aggregates import latest_per_key
 from depotflow.sources import Sources, TableStore
-from depotflow.streaming.invoices import INVOICE_SCHEMA, current_invoices, start_invoice_apply
+from depotflow.streaming.invoices import (
+    INVOICE_SCHEMA, compact_updates, current_invoices, invoice_state, start_invoice_apply,
+)
 from depotflow.streaming.van_loads import maintained_fact, start_van_load_stream
 from tests.helpers import bag
 
@@ -26,9 +28,11 @@ def test_invoice_changes_in_any_order_with_restart(spark, sf001, tmp_path):
     start_invoice_apply(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
     _arrive(second, landing, 3, 2)
     start_invoice_apply(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
-    # a restart with nothing new changes nothing
+    # a restart with nothing new changes nothing; folding the batches neither
+    got = current_invoices(invoice_state(store)).collect()
     start_invoice_apply(spark, landing, store, ck).awaitTermination()
-    got = current_invoices(store.read("invoice_state")).collect()
+    compact_updates(store)
+    assert bag(current_invoices(invoice_state(store)).collect()) == bag(got)
     want = current_invoices(latest_per_key(changes, ["Instance", "Invoice_Header_No"], "Update_date")).collect()
     assert bag(got) == bag(want)
     assert len(got) > 0
@@ -48,7 +52,7 @@ def test_late_older_change_cannot_revive_a_deleted_invoice(spark, tmp_path):
     start_invoice_apply(spark, landing, store, ck).awaitTermination()
     spark.createDataFrame([row("F-1", t1, True, 9), row("F-2", t1, True, 7)], INVOICE_SCHEMA).write.mode("append").parquet(landing)
     start_invoice_apply(spark, landing, store, ck).awaitTermination()
-    got = {r.invoice_header_no: r.balance_amount for r in current_invoices(store.read("invoice_state")).collect()}
+    got = {r.invoice_header_no: r.balance_amount for r in current_invoices(invoice_state(store)).collect()}
     assert got == {"F-2": Decimal("7.0000")}
 
 
