@@ -19,13 +19,28 @@ VAN_LOAD_COLUMNS = (
 )
 
 
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Load lines summed per (document, tenant, product, unit) before any join.
+
+    Every line of such a group meets the same product and unit rows, so the
+    fact's sums are unchanged (a group's sum is NULL only when all its
+    quantities are).  The partial aggregate folds repeated lines map-side,
+    and a document can then hold at most products x units rows however
+    many lines it has, so no document concentrates in one join task.
+    """
+    return lines.groupBy("Van_Load_Header_Id", "Instance", "Product_Id", "Load_Uom_Id").agg(
+        F.sum("Load_Qty").alias("Load_Qty"), F.sum("Load_Value").alias("Load_Value")
+    )
+
+
 def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES, lines: DataFrame | None = None) -> DataFrame:
     """Accepted van-load headers joined to everything the load facts show.
 
     ``headers`` is the already-filtered van_load_header slice.  Each header
     row (a repeated copy counts again) is joined within its tenant to its
     centre, route (route and centre), the app users with that id at that
-    centre, its lines, the line's SKU and the unit's code row.  Every join is
+    centre, its lines (summed per SKU and unit first, see ``line_totals``),
+    the line's SKU and the unit's code row.  Every join is
     a left join: a missing match gives NULLs, several matches repeat the
     line.  The code lists and masters are broadcast by the planner (they are
     small at every scale); the header slice and the lines meet on
@@ -51,9 +66,7 @@ def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES, lines
         .select(F.col("Lov_Id").alias("Load_Uom_Id"), "Lov_Code", "Lov_name", "Instance")
         .distinct()
     )
-    lines = (lines if lines is not None else src.table("van_load_detail")).select(
-        "Van_Load_Header_Id", "Instance", "Product_Id", "Load_Uom_Id", "Load_Qty", "Load_Value"
-    )
+    lines = line_totals(lines if lines is not None else src.table("van_load_detail"))
     h = headers.select(
         "Van_Load_Header_Id", "Sales_Center_Id", "Route_Id", "User_Id",
         "Reference_No", "Date", "Submitted_Date", "Instance",
