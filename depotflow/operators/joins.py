@@ -157,6 +157,8 @@ def flatten_down(
     roots: Column | None = None,
     tenant_col: str = "Instance",
     require_active: bool = True,
+    level_col: str | None = None,
+    level_values: Sequence[str] | None = None,
 ) -> DataFrame:
     """Root-to-leaf paths of a parent-pointer tree of fixed depth.
 
@@ -166,10 +168,15 @@ def flatten_down(
     same tenant, so a branch that stops early is padded with NULLs.
     Columns of ``carry`` (node column -> suffix) appear as
     ``<level>_<suffix>``.  A node with several children repeats its path
-    once per child, as a path listing must.
+    once per child, as a path listing must.  With ``level_col`` and
+    ``level_values`` (one per level) a level only takes nodes of its own kind.
     """
     pool = nodes.where(F.coalesce(F.col("Active"), F.lit(False))) if require_active else nodes
-    top = pool.where(roots if roots is not None else F.col(parent_col).isNull())
+
+    def of_level(i: int) -> DataFrame:
+        return pool if level_col is None else pool.where(F.col(level_col) == F.lit(level_values[i]))
+
+    top = of_level(0).where(roots if roots is not None else F.col(parent_col).isNull())
     first = levels[0]
     out = top.select(
         F.col(tenant_col),
@@ -177,8 +184,8 @@ def flatten_down(
         *[F.col(c).alias(f"{first}_{s}") for c, s in carry.items()],
     )
     above = first
-    for lvl in levels[1:]:
-        step = pool.select(
+    for i, lvl in enumerate(levels[1:], start=1):
+        step = of_level(i).select(
             F.col(tenant_col).alias(f"__{lvl}_tenant"),
             F.col(parent_col).alias(f"__{lvl}_parent"),
             F.col(id_col).alias(f"__{lvl}_id"),

@@ -251,3 +251,24 @@ def audit_sellers(spark: SparkSession, root: str) -> DataFrame:
 
     src = Sources(spark, root)
     return audit_scopes.seller_changes(src, snapshot_context(src).window)
+
+
+def channel_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """National-to-format channel paths of the code list (and channel master)."""
+    from depotflow.plans.channels import channel_hierarchy as paths
+
+    return paths(Sources(spark, root))
+
+
+def stream_channel_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Channel paths built by the node stream from the code-list files that
+    have arrived in the folder (one run over what is there)."""
+    from depotflow.operators.lineage import work_folder
+    from depotflow.sources.sinks import TableStore
+    from depotflow.streaming.channel_paths import current_channel_paths, start_channel_path_stream
+
+    work = work_folder(spark, "channel-paths")
+    store = TableStore(spark, f"{work}/tables")
+    start_channel_path_stream(spark, root, store, f"{work}/checkpoint",
+                              file_glob="{list_value,channel_master}.parquet").awaitTermination()
+    return current_channel_paths(store)

@@ -30,6 +30,11 @@ RAW_TABLES = (
 )
 
 
+# Raw tables read when present: the channel master carries the national,
+# account and format channel levels in the code-list shape.
+OPTIONAL_TABLES = ("channel_master",)
+
+
 # Declared schemas of the raw tables (Spark DDL).  Reading with a declared
 # schema skips footer inference and fixes the types every plan relies on.
 RAW_SCHEMAS = {
@@ -127,6 +132,14 @@ class Sources:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the optional raw table ``name`` is present."""
+        if self.root is None:
+            return self.spark.catalog.tableExists(f"{self.schema}.{name}")
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def table(self, name: str) -> DataFrame:
         """The raw table ``name``; repeated calls share one DataFrame."""
         if name not in self._frames:
