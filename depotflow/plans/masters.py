@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.functions.scalars import full_name, twelve_hour_text
 from depotflow.operators.filters import active
-from depotflow.operators.joins import flatten_up
+from depotflow.operators.joins import decode, flatten_up
 from depotflow.operators.quality import Rule
 from depotflow.sources.tables import Sources
 
@@ -82,17 +82,13 @@ def product_key_codes(src: Sources) -> DataFrame:
     )
 
 
-def product_hierarchy(src: Sources, codes: Codes = CODES) -> DataFrame:
-    """Every SKU row (active or not) with its line, segment, category, brand
-    and company, walking parent pointers through active ancestors of the
-    expected level; a broken link blanks that level and all above it."""
+def _walk_skus(src: Sources, codes: Codes, sku_cols: tuple[str, ...]) -> DataFrame:
+    """SKU rows (``sku_cols`` kept) with the codes and names of their five
+    active ancestors, blank from the first broken link up."""
     products = src.table("product")
-    skus = products.where(F.col("Product_Level_Id") == codes.level_sku).select(
-        "Product_Id", "Instance", "Product_Code", "Full_Description", "Short_Description",
-        "Active", "Product_Parent_Id",
-    )
+    skus = products.where(F.col("Product_Level_Id") == codes.level_sku).select(*sku_cols)
     nodes = products.select("Product_Id", "Product_Parent_Id", "Product_Level_Id", "Product_Code", "Full_Description", "Instance", "Active")
-    walked = flatten_up(
+    return flatten_up(
         skus,
         nodes,
         [
@@ -108,16 +104,177 @@ def product_hierarchy(src: Sources, codes: Codes = CODES) -> DataFrame:
         carry={"Product_Code": "code", "Full_Description": "name"},
         start_parent="Product_Parent_Id",
     )
+
+
+ANCESTOR_COLUMNS = (
+    "line_code", "line_name", "segment_code", "segment_name", "category_code", "category_name",
+    "brand_code", "brand_name", "company_code", "company_name",
+)
+
+
+def product_hierarchy(src: Sources, codes: Codes = CODES) -> DataFrame:
+    """Every SKU row (active or not) with its line, segment, category, brand
+    and company, walking parent pointers through active ancestors of the
+    expected level; a broken link blanks that level and all above it."""
+    walked = _walk_skus(src, codes, (
+        "Product_Id", "Instance", "Product_Code", "Full_Description", "Short_Description",
+        "Active", "Product_Parent_Id",
+    ))
     return walked.select(
         F.col("Product_Id").alias("product_id"),
         F.col("Instance").alias("instance"),
         F.col("Product_Code").alias("product_code"),
         F.col("Full_Description").alias("product_full_desc"),
         F.col("Short_Description").alias("product_short_desc"),
-        "line_code", "line_name", "segment_code", "segment_name",
-        "category_code", "category_name", "brand_code", "brand_name",
-        "company_code", "company_name",
+        *ANCESTOR_COLUMNS,
+        F.col("Active").alias("active"),
+    )
+
+
+# Segment whose products are empty containers: they have no tray pack.
+CONTAINER_SEGMENT = "Envase"
+
+
+def _piece_prices(src: Sources, codes: Codes) -> DataFrame | None:
+    """Open-ended active piece prices of the base price group, when the
+    price table is present."""
+    if not src.has("price_master"):
+        return None
+    return src.table("price_master").where(
+        (F.col("Group_Id") == 1)
+        & (F.col("Product_Uom_Id") == codes.uom_piece)
+        & F.col("Effective_To").isNull()
+        & F.coalesce(F.col("Active").cast("boolean"), F.lit(False))
+    ).select(
+        F.col("Product_Id").alias("__price_product"),
+        F.col("Instance").alias("__price_tenant"),
+        F.col("Price").alias("piece_price"),
+    )
+
+
+def _pack_sizes(src: Sources, codes: Codes) -> tuple[DataFrame, DataFrame] | None:
+    """Per unit group, the smallest conversion and the tray conversion rows,
+    when the unit-conversion table is present."""
+    if not src.has("product_uom_group_mapping"):
+        return None
+    rows = src.table("product_uom_group_mapping").where(F.coalesce(F.col("Active").cast("boolean"), F.lit(False)))
+    smallest = (
+        rows.where(F.col("Conversion_Uom_Type_Id") != 0)
+        .groupBy(F.col("Uom_Group_Id").alias("__pack_group"), F.col("Instance").alias("__pack_tenant"))
+        .agg(F.min("Conversion_Qty").alias("__pack2"))
+    )
+    tray = rows.where(F.col("Product_Uom_Type_Id") == codes.uom_tray).select(
+        F.col("Uom_Group_Id").alias("__tray_group"),
+        F.col("Instance").alias("__tray_pack_tenant"),
+        F.col("Conversion_Qty").alias("__tray_qty"),
+    )
+    return smallest, tray
+
+
+def products(src: Sources, codes: Codes = CODES) -> DataFrame:
+    """Product master: every SKU row with its five active ancestors, unit of
+    measure, tray product code, weight, bar code, sequence, salable and
+    returnable flags, piece price and pack sizes.
+
+    The tray pack (``pack1_size``) is the group's tray conversion, 0 when
+    there is none or the product is a container; ``pack2_size`` is the
+    group's smallest conversion, 0 when it equals the tray pack.  Price and
+    pack sizes come from the price and unit-conversion tables; without them
+    the price is NULL and the pack sizes fall back as just described.
+    Dimensions are one row per (id, tenant) and small, so every join is a
+    broadcast under the planner's threshold.
+    """
+    walked = _walk_skus(src, codes, (
+        "Product_Id", "Instance", "Product_Code", "Full_Description", "Short_Description", "Active",
+        "Product_Parent_Id", "Unit_Measure_Id", "Mapped_Tray_Id", "Uom_Group_Id", "Product_Weight",
+        "Bar_Code", "Sequence", "Is_Salable", "Is_Returnable",
+    ))
+    out = decode(walked, src.table("list_value"), "Unit_Measure_Id", "PRODUCT_UOM", {"Lov_Code": "unit_measure"},
+                 active_only=False)
+    trays = src.table("product").select(
+        F.col("Product_Id").alias("__tray_id"), F.col("Instance").alias("__tray_tenant"),
+        F.col("Product_Code").alias("tray_code"),
+    )
+    out = out.join(trays, (out["Mapped_Tray_Id"] == trays["__tray_id"]) & (out["Instance"] == trays["__tray_tenant"]), "left")
+    prices = _piece_prices(src, codes)
+    if prices is None:
+        out = out.withColumn("piece_price", F.lit(None).cast("decimal(18,4)"))
+    else:
+        out = out.join(prices, (out["Product_Id"] == prices["__price_product"]) & (out["Instance"] == prices["__price_tenant"]), "left")
+    packs = _pack_sizes(src, codes)
+    if packs is None:
+        out = out.withColumn("__pack2", F.lit(None).cast("int")).withColumn("__tray_qty", F.lit(None).cast("int"))
+    else:
+        smallest, tray = packs
+        out = out.join(smallest, (out["Uom_Group_Id"] == smallest["__pack_group"]) & (out["Instance"] == smallest["__pack_tenant"]), "left")
+        out = out.join(tray, (out["Uom_Group_Id"] == tray["__tray_group"]) & (out["Instance"] == tray["__tray_pack_tenant"]), "left")
+    pack1 = (
+        F.when(F.col("segment_name") == CONTAINER_SEGMENT, F.lit(0))
+        .when(F.col("__tray_qty").isNull(), F.lit(0))
+        .otherwise(F.col("__tray_qty"))
+    )
+    pack2 = F.when((F.col("__tray_qty") == F.col("__pack2")) & (F.col("__tray_qty") != 0), F.lit(0)).otherwise(F.col("__pack2"))
+    return out.select(
+        F.col("Product_Id").alias("product_id"),
+        F.col("Product_Code").alias("product_code"),
+        F.col("Full_Description").alias("product_full_desc"),
+        F.col("Short_Description").alias("product_short_desc"),
+        *ANCESTOR_COLUMNS,
+        F.lit("PIECE").alias("base_uom"),
+        F.lit("PIECE").alias("primary_sales_uom"),
+        F.col("Product_Weight").alias("weight"),
+        pack1.alias("pack1_size"),
+        pack2.alias("pack2_size"),
+        "piece_price",
+        F.col("Bar_Code").alias("product_barcode"),
+        F.col("Sequence").alias("sequence"),
+        F.col("Is_Salable").alias("is_salable"),
+        F.col("Is_Returnable").alias("is_returnable"),
+        "tray_code",
+        "unit_measure",
+        F.col("Instance").alias("instance"),
+        F.col("Active").alias("active"),
+    )
+
+
+def product_salability(src: Sources, codes: Codes = CODES) -> DataFrame:
+    """Active SKUs labelled from their attribute row: none means salable,
+    attribute 1 not salable, any other not returnable.  The attribute row
+    must share the product's tenant and active flag.  Without the attribute
+    table every active SKU is salable."""
+    skus = src.table("product").where(
+        (F.col("Product_Level_Id") == codes.level_sku) & F.coalesce(F.col("Active"), F.lit(False))
+    ).select("Product_Id", "Instance", "Active", "Product_Code", "Full_Description")
+    if src.has("product_attributes"):
+        attrs = src.table("product_attributes").select(
+            F.col("Product_Id").alias("__attr_product"),
+            F.col("Instance").alias("__attr_tenant"),
+            F.col("Active").cast("boolean").alias("__attr_active"),
+            F.col("Attributes_Id").alias("__attr_id"),
+            F.col("Modified_Date").cast("timestamp_ntz").alias("modified_date"),
+        )
+        cond = (
+            (skus["Product_Id"] == attrs["__attr_product"])
+            & (skus["Instance"] == attrs["__attr_tenant"])
+            & (skus["Active"] == attrs["__attr_active"])
+        )
+        out = skus.join(attrs, cond, "left")
+    else:
+        out = skus.withColumn("__attr_id", F.lit(None).cast("bigint")).withColumn(
+            "modified_date", F.lit(None).cast("timestamp_ntz")
+        )
+    label = (
+        F.when(F.col("__attr_id").isNull(), F.lit("Salable"))
+        .when(F.col("__attr_id") == 1, F.lit("No Salable"))
+        .otherwise(F.lit("No Returnable"))
+    )
+    return out.select(
+        F.col("Product_Code").alias("product_code"),
+        F.col("Full_Description").alias("full_description"),
+        label.alias("set_product_salable"),
+        "modified_date",
         F.col("Active").alias("active"),
+        F.col("Instance").alias("source_ivy"),
     )
 
 

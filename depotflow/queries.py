@@ -272,3 +272,13 @@ def stream_channel_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     start_channel_path_stream(spark, root, store, f"{work}/checkpoint",
                               file_glob="{list_value,channel_master}.parquet").awaitTermination()
     return current_channel_paths(store)
+
+
+def products(spark: SparkSession, root: str) -> DataFrame:
+    """Product master with ancestors, unit, tray code, price and pack sizes."""
+    return masters.products(Sources(spark, root))
+
+
+def product_salability(spark: SparkSession, root: str) -> DataFrame:
+    """Active SKUs with their salability label."""
+    return masters.product_salability(Sources(spark, root))
