@@ -43,6 +43,10 @@ class Codes:
     load_accepted: str = "A"
     load_pending: str = "I"
     load_rejected: str = "R"
+    # Address rows: delivery and invoice address types, retailer customer type.
+    address_delivery: int = 742
+    address_invoice: int = 741
+    customer_retailer: int = 798
 
 
 CODES = Codes()

@@ -42,24 +42,39 @@ def channel_nodes(src: Sources) -> DataFrame:
     return out
 
 
-def channel_paths(nodes: DataFrame) -> DataFrame:
-    """Distinct national-to-format paths of active channel nodes, sorted.
-
-    The tree is a code list (thousands of rows at any scale), so the level
-    joins broadcast under the planner's size threshold.
-    """
-    paths = flatten_down(
+def _walk(nodes: DataFrame) -> DataFrame:
+    return flatten_down(
         nodes,
         [prefix for prefix, _ in CHANNEL_LEVELS],
         id_col="Lov_Id",
         parent_col="Lov_Parent_Id",
-        carry={"Lov_Code": "Code", "Lov_name": "Name"},
+        carry={"Lov_Code": "Code", "Lov_name": "Name", "Lov_Id": "Id"},
         roots=F.lit(True),
         level_col="Lov_Type",
         level_values=[t for _, t in CHANNEL_LEVELS],
     )
+
+
+def channel_paths(nodes: DataFrame) -> DataFrame:
+    """Distinct national-to-format paths of active channel nodes, sorted.
+
+    The tree is a code list (thousands of rows at any scale), so the level
+    joins broadcast under the planner's size threshold.
+    """
     keys = [f"{prefix}_Code" for prefix, _ in CHANNEL_LEVELS]
-    return paths.select(*PATH_COLUMNS).distinct().orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    return _walk(nodes).select(*PATH_COLUMNS).distinct().orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+def format_channel_paths(nodes: DataFrame) -> DataFrame:
+    """The full path above each active format channel, keyed by its id and
+    tenant (``Format_Channel_Id``, ``Instance``); paths are distinct."""
+    leaf = CHANNEL_LEVELS[-1][0]
+    return (
+        _walk(nodes)
+        .where(F.col(f"{leaf}_Id").isNotNull())
+        .select(F.col(f"{leaf}_Id").alias("Format_Channel_Id"), *PATH_COLUMNS)
+        .distinct()
+    )
 
 
 def channel_hierarchy(src: Sources) -> DataFrame:

@@ -282,3 +282,10 @@ def products(spark: SparkSession, root: str) -> DataFrame:
 def product_salability(spark: SparkSession, root: str) -> DataFrame:
     """Active SKUs with their salability label."""
     return masters.product_salability(Sources(spark, root))
+
+
+def retailers(spark: SparkSession, root: str) -> DataFrame:
+    """Retailer master with channel path, tax regime, addresses and contacts."""
+    from depotflow.plans.retailers import retailers as master
+
+    return master(Sources(spark, root))

@@ -94,3 +94,49 @@ def test_stream_drops_late_versions_applies_deactivation_and_survives_restart(sp
     assert store.read("channel_nodes").where("Lov_Code = 'N2'").count() == 1
     compact_nodes(store)
     assert bag(current_channel_paths(store).collect()) == want
+
+
+def test_retailer_master_with_channel_path_addresses_and_contacts(spark, sf001, tmp_path):
+    from depotflow.plans.retailers import retailers
+
+    base = {"Instance": "National", "Active": True, "Created_Date": T0}
+    ret = [
+        # made-up shops; R1 appears twice as an identical copy
+        {**base, "Retailer_Id": 1, "Retailer_Code": "R1", "Retailer_Name": "Shop 1", "Format_Channel_Id": 6,
+         "Contact_Person_Id": 50, "Zip_Code": 70, "Regimen_Fiscal": 80, "Tax_Number": "TX1"},
+        {**base, "Retailer_Id": 1, "Retailer_Code": "R1", "Retailer_Name": "Shop 1", "Format_Channel_Id": 6,
+         "Contact_Person_Id": 50, "Zip_Code": 70, "Regimen_Fiscal": 80, "Tax_Number": "TX1"},
+        {**base, "Retailer_Id": 2, "Retailer_Code": "R2", "Retailer_Name": "Shop 2", "Format_Channel_Id": 99},
+    ]
+    lv_cols = spark.read.parquet(f"{sf001}/list_value.parquet").columns
+    codes = [dict(zip(lv_cols, r)) for r in TREE if r[3] == SUB] + [
+        {"Lov_Id": 80, "Lov_Code": "601", "Lov_Type": "TAX_SYSTEM_TYPE", "Lov_name": "General", **base}]
+    root = write_tables(spark, str(tmp_path / "raw"), sf001, {"retailer": ret, "list_value": codes})
+    spark.createDataFrame([r for r in TREE if r[3] != SUB], RAW_SCHEMAS["list_value"]).write.parquet(
+        f"{root}/channel_master.parquet")
+    spark.createDataFrame([
+        (1, "National", True, 742, 798, "Main St", "Centro", 19.4, -99.1),
+        (1, "National", True, 741, 798, "Bill St", "Norte", None, None),
+        (1, "National", True, 741, 799, "Other customer type", "X", None, None),
+    ], "Customer_Id bigint, Instance string, Active boolean, Address_Type_Id bigint, Customer_Type_Id bigint, "
+       "Address_1 string, Address_2 string, Geo_Latitude double, Geo_Longitude double"
+    ).selectExpr("*", *[f"CAST(NULL AS string) AS `{c}`" for c in (
+        "Numero_Exterior", "Numero_Interior", "City", "Address_3", "State", "País", "Pin_Code", "Telephone",
+        "Email", "Entre_Calle_1", "Entre_Calle_2", "Landmark")]).write.parquet(f"{root}/address_detail.parquet")
+    spark.createDataFrame([
+        (50, 0, "National", True, 1, 7, "Ana"), (51, 1, "National", True, 0, 0, "Luis"),
+    ], "Contact_Person_Id bigint, Customer_Id bigint, Instance string, Active boolean, Is_Primary_Contact int, "
+       "Sales_Center_Id bigint, First_Name string").write.parquet(f"{root}/contact_person_detail.parquet")
+    spark.createDataFrame([(70, "National", "LOC-70")], "Location_Id bigint, Instance string, Location_Code string"
+                          ).write.parquet(f"{root}/location.parquet")
+
+    got = {r.retailer_code: r for r in retailers(Sources(spark, root)).collect()}
+    assert retailers(Sources(spark, root)).count() == 2
+    r1 = got["R1"]
+    assert (r1.national_account_code, r1.account_channel_code, r1.sub_chain_code, r1.format_channel_code) == (
+        "N1", "A1", "S1", "F1")
+    assert (r1.del_street_name, r1.del_neighborhood, r1.lat_position, r1.inv_street_name) == ("Main St", "Centro", 19.4, "Bill St")
+    assert (r1.contact_person1, r1.contact_person2, r1.retailer_location_code) == ("Ana", "Luis", "LOC-70")
+    assert (r1.regimen_fiscal_code, r1.regimen_fiscal, r1.taxpayer_id) == ("601", "General", "TX1")
+    r2 = got["R2"]  # unknown format channel: no path, no address
+    assert (r2.national_account_code, r2.del_street_name, r2.contact_person1) == (None, None, None)
