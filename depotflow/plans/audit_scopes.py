@@ -48,12 +48,52 @@ def product_sequence_changes(src: Sources, window: tuple[dt.date, dt.date], code
                           code="Product_Code", description="Sequence")
 
 
+def salability_changes(src: Sources, window: tuple[dt.date, dt.date], codes: Codes = CODES) -> DataFrame:
+    """Attribute rows of active SKUs (product code / salability label; the
+    attribute row's stamps).  A SKU without an attribute row has no stamp to
+    fall in the window, so without the attribute table the feed is empty."""
+    from depotflow.plans.masters import salability_label
+
+    skus = src.table("product").where(active() & (F.col("Product_Level_Id") == codes.level_sku)).select(
+        "Product_Id", "Instance", "Active", "Product_Code"
+    )
+    if not src.has("product_attributes"):
+        scoped = skus.where(F.lit(False)).select(
+            "Product_Code", "Active", "Instance",
+            F.lit(None).cast("string").alias("Label"),
+            *[F.lit(None).cast(t).alias(c) for c, t in (
+                ("Created_By", "bigint"), ("Created_Date", "timestamp_ntz"),
+                ("Modified_By", "bigint"), ("Modified_Date", "timestamp_ntz"))],
+        )
+    else:
+        attrs = src.table("product_attributes").select(
+            F.col("Product_Id").alias("__attr_product"), F.col("Instance").alias("__attr_tenant"),
+            F.col("Active").cast("boolean").alias("__attr_active"), "Attributes_Id",
+            F.col("Created_By").try_cast("bigint").alias("Created_By"),
+            F.col("Created_Date").cast("timestamp_ntz").alias("Created_Date"),
+            F.col("Modified_By").try_cast("bigint").alias("Modified_By"),
+            F.col("Modified_Date").cast("timestamp_ntz").alias("Modified_Date"),
+        )
+        cond = (
+            (skus["Product_Id"] == attrs["__attr_product"]) & (skus["Instance"] == attrs["__attr_tenant"])
+            & (skus["Active"] == attrs["__attr_active"])
+        )
+        scoped = skus.join(attrs, cond, "inner").select(
+            "Product_Code", F.col("__attr_active").alias("Active"), "Instance",
+            salability_label(F.col("Attributes_Id")).alias("Label"),
+            "Created_By", "Created_Date", "Modified_By", "Modified_Date",
+        )
+    return change_records(scoped, src.table("app_user"), "ProductSetSalableFlag", window,
+                          code="Product_Code", description="Label")
+
+
 def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
     return [
         route_changes(src, window),
         lead_time_changes(src, window),
         product_sequence_changes(src, window),
         seller_changes(src, window),
+        salability_changes(src, window),
     ]
 
 

@@ -7,7 +7,7 @@ asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
@@ -237,6 +237,15 @@ def products(src: Sources, codes: Codes = CODES) -> DataFrame:
     )
 
 
+def salability_label(attribute_id: Column) -> Column:
+    """No attribute row: salable; attribute 1: not salable; any other: not returnable."""
+    return (
+        F.when(attribute_id.isNull(), F.lit("Salable"))
+        .when(attribute_id == 1, F.lit("No Salable"))
+        .otherwise(F.lit("No Returnable"))
+    )
+
+
 def product_salability(src: Sources, codes: Codes = CODES) -> DataFrame:
     """Active SKUs labelled from their attribute row: none means salable,
     attribute 1 not salable, any other not returnable.  The attribute row
@@ -263,11 +272,7 @@ def product_salability(src: Sources, codes: Codes = CODES) -> DataFrame:
         out = skus.withColumn("__attr_id", F.lit(None).cast("bigint")).withColumn(
             "modified_date", F.lit(None).cast("timestamp_ntz")
         )
-    label = (
-        F.when(F.col("__attr_id").isNull(), F.lit("Salable"))
-        .when(F.col("__attr_id") == 1, F.lit("No Salable"))
-        .otherwise(F.lit("No Returnable"))
-    )
+    label = salability_label(F.col("__attr_id"))
     return out.select(
         F.col("Product_Code").alias("product_code"),
         F.col("Full_Description").alias("full_description"),

@@ -289,3 +289,12 @@ def retailers(spark: SparkSession, root: str) -> DataFrame:
     from depotflow.plans.retailers import retailers as master
 
     return master(Sources(spark, root))
+
+
+def audit_salability(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of salability attribute rows of active SKUs edited in
+    the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.salability_changes(src, snapshot_context(src).window)

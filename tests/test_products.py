@@ -85,3 +85,27 @@ def test_salability_labels(spark, sf001, tmp_path):
     src = Sources(spark, _folder(spark, sf001, tmp_path))
     got = {r.product_code: (r.set_product_salable, r.modified_date) for r in product_salability(src).collect()}
     assert got == {"SKU100": ("No Salable", T), "SKU101": ("No Returnable", T), "SKU102": ("Salable", None)}
+
+
+def test_salability_change_feed(spark, sf001, tmp_path):
+    from depotflow.plans.audit_scopes import salability_changes
+
+    root = write_tables(spark, str(tmp_path / "raw"), sf001, {
+        "product": CATALOGUE,
+        "app_user": [{"User_Id": 7, "User_Code": "U7", "First_Name": "Eva", "Last_Name": "Ruiz",
+                      "Instance": "National", "Active": True, "User_Position_Level_Id": 1}],
+    })
+    inside, outside = dt.datetime(2025, 3, 1, 9, 0), dt.datetime(2025, 2, 1, 9, 0)
+    spark.createDataFrame([
+        (100, "National", True, 1, 7, T, 7, inside),
+        (101, "National", True, 2, 7, T, 7, outside),  # edited before the window
+        (103, "National", False, 1, 7, T, 7, inside),  # the SKU is inactive
+    ], "Product_Id bigint, Instance string, Active boolean, Attributes_Id bigint, Created_By bigint, "
+       "Created_Date timestamp, Modified_By bigint, Modified_Date timestamp"
+    ).write.parquet(f"{root}/product_attributes.parquet")
+    window = (dt.date(2025, 3, 1), dt.date(2025, 3, 2))
+    got = salability_changes(Sources(spark, root), window).collect()
+    assert [(r.code, r.description, r.editor_code, r.editor_name, r.module) for r in got] == [
+        ("SKU100", "No Salable", "U7", "Eva Ruiz", "ProductSetSalableFlag")]
+    bare = write_tables(spark, str(tmp_path / "bare"), sf001, {"product": CATALOGUE})
+    assert salability_changes(Sources(spark, bare), window).count() == 0
