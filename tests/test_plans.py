@@ -14,6 +14,8 @@ BATCH_QUERIES = [
     queries.routes, queries.route_lead_times, queries.product_sequence, queries.van_load_status,
     queries.van_loads_pending, queries.audit_routes, queries.audit_lead_times, queries.audit_product_sequence,
     queries.sellers, queries.user_access, queries.audit_sellers,
+    queries.channel_hierarchy, queries.products, queries.product_salability, queries.retailers,
+    queries.audit_salability,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -38,3 +40,10 @@ def test_only_used_columns_are_read(spark, sf001):
     plan = plan_text(queries.van_loads(spark, sf001))
     detail_scan = [line for line in plan.splitlines() if "van_load_detail" in line and "ReadSchema" in line]
     assert detail_scan and "Unit_Price" not in detail_scan[0]
+
+
+def test_retailers_meet_dimensions_without_a_join_shuffle(spark, sf001):
+    """The retailer table is shuffled once, for the final distinct; its
+    dimensions (channel paths, tax regimes) are broadcast."""
+    plan = plan_text(queries.retailers(spark, sf001))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
