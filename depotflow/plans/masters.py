@@ -64,6 +64,56 @@ def plants(src: Sources) -> DataFrame:
     )
 
 
+# Company of a plant: the first of these keywords found in the plant name
+# gives (company code, company name); a name with none gives NULLs.
+PLANT_COMPANIES = (("BIMBO", "OBM", "BIMBO"), ("BARCEL", "OBL", "BARCEL"), ("RICOLINO", "RIC", "RICOLINO"))
+
+
+def plant_centres(src: Sources) -> DataFrame:
+    """Centres served by each active plant, distinct, with the company read
+    from the plant name.  The plant-to-centre links come from the
+    business-partner code mapping; a link must share tenant and active flag
+    with both the plant code and the centre.  Without the mapping table
+    there are no links."""
+    plant_rows = src.table("list_value").where((F.col("Lov_Type") == "PLANT") & active()).select(
+        F.col("Lov_Id").alias("__plant_id"), F.col("Instance").alias("__plant_tenant"),
+        F.col("Active").alias("__plant_active"),
+        F.col("Lov_Code").alias("plant_code"), F.col("Lov_name").alias("plant_name"),
+    ).distinct()
+    centres = src.table("sales_center").select(
+        "Sales_Center_Id", "Instance", "Active", "Sales_Center_Code", "Sales_Center_Name",
+    )
+    if src.has("business_partner_lov_mapping"):
+        links = src.table("business_partner_lov_mapping").select(
+            "Lov_Id", "Sales_Center_Id", "Instance", F.col("Active").cast("boolean").alias("Active"),
+        )
+    else:
+        links = centres.where(F.lit(False)).select(
+            F.lit(None).cast("bigint").alias("Lov_Id"), "Sales_Center_Id", "Instance", "Active",
+        )
+    out = links.join(
+        plant_rows,
+        (links["Lov_Id"] == plant_rows["__plant_id"]) & (links["Instance"] == plant_rows["__plant_tenant"])
+        & (links["Active"] == plant_rows["__plant_active"]),
+        "inner",
+    ).join(centres, ["Sales_Center_Id", "Instance", "Active"], "inner")
+    name = F.col("plant_name")
+    company_code = F.lit(None).cast("string")
+    company_name = F.lit(None).cast("string")
+    for keyword, code, label in reversed(PLANT_COMPANIES):
+        hit = name.contains(keyword)
+        company_code = F.when(hit, F.lit(code)).otherwise(company_code)
+        company_name = F.when(hit, F.lit(label)).otherwise(company_name)
+    return out.select(
+        F.col("Sales_Center_Code").alias("sales_center_code"),
+        F.col("Sales_Center_Name").alias("sales_center_name"),
+        "plant_code", "plant_name",
+        company_code.alias("company_code"),
+        company_name.alias("company_name"),
+        F.col("Instance").alias("source_ivy"),
+    ).distinct()
+
+
 def product_key_codes(src: Sources) -> DataFrame:
     """Active product key codes (tax catalogue keys), one row per code row."""
     return (

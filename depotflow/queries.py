@@ -298,3 +298,8 @@ def audit_salability(spark: SparkSession, root: str) -> DataFrame:
 
     src = Sources(spark, root)
     return audit_scopes.salability_changes(src, snapshot_context(src).window)
+
+
+def plant_centres(spark: SparkSession, root: str) -> DataFrame:
+    """Centres served by each active plant, with the plant's company."""
+    return masters.plant_centres(Sources(spark, root))

@@ -15,7 +15,7 @@ BATCH_QUERIES = [
     queries.van_loads_pending, queries.audit_routes, queries.audit_lead_times, queries.audit_product_sequence,
     queries.sellers, queries.user_access, queries.audit_sellers,
     queries.channel_hierarchy, queries.products, queries.product_salability, queries.retailers,
-    queries.audit_salability,
+    queries.audit_salability, queries.plant_centres,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 

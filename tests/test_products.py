@@ -109,3 +109,29 @@ def test_salability_change_feed(spark, sf001, tmp_path):
         ("SKU100", "No Salable", "U7", "Eva Ruiz", "ProductSetSalableFlag")]
     bare = write_tables(spark, str(tmp_path / "bare"), sf001, {"product": CATALOGUE})
     assert salability_changes(Sources(spark, bare), window).count() == 0
+
+
+def test_plant_centres_take_the_company_from_the_first_keyword(spark, sf001, tmp_path):
+    from depotflow.plans.masters import plant_centres
+
+    base = {"Instance": "National", "Active": True, "Created_Date": T, "Lov_Type": "PLANT"}
+    # made-up plants: names with one, two and no company keywords; one inactive plant
+    plants = [
+        {**base, "Lov_Id": 1, "Lov_Code": "P1", "Lov_name": "PLANTA BIMBO NORTE"},
+        {**base, "Lov_Id": 2, "Lov_Code": "P2", "Lov_name": "BARCEL Y RICOLINO SUR"},
+        {**base, "Lov_Id": 3, "Lov_Code": "P3", "Lov_name": "PLANTA CENTRO"},
+        {**base, "Lov_Id": 4, "Lov_Code": "P4", "Lov_name": "BIMBO VIEJA", "Active": False},
+    ]
+    centres = [{"Sales_Center_Id": i, "Sales_Center_Code": f"0{i}", "Sales_Center_Name": f"Centre {i}",
+                "Instance": "National", "Active": True} for i in (10, 11)]
+    root = write_tables(spark, str(tmp_path / "raw"), sf001, {"list_value": plants, "sales_center": centres})
+    spark.createDataFrame([
+        (1, 10, "National", True), (1, 10, "National", True), (2, 11, "National", True), (3, 11, "National", True),
+        (4, 10, "National", False), (1, 11, "National", False),
+    ], "Lov_Id bigint, Sales_Center_Id bigint, Instance string, Active boolean"
+    ).write.parquet(f"{root}/business_partner_lov_mapping.parquet")
+    got = sorted((r.sales_center_code, r.plant_code, r.company_code, r.company_name)
+                 for r in plant_centres(Sources(spark, root)).collect())
+    assert got == [("010", "P1", "OBM", "BIMBO"), ("011", "P2", "OBL", "BARCEL"), ("011", "P3", None, None)]
+    bare = write_tables(spark, str(tmp_path / "bare"), sf001, {"list_value": plants, "sales_center": centres})
+    assert plant_centres(Sources(spark, bare)).count() == 0
