@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import mixing, sharding
+from depotflow.llm import minhash, mixing, sharding
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -31,6 +31,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """All documents grouped by links of 85 % of their 3-word shingles."""
+    return minhash.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 3, 1, 2, repeating, over the sources in code-point order, NULL last."""
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
