@@ -7,10 +7,12 @@ identify it: ids, sizes and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, sharding
+from depotflow.llm import minhash, mixing, packing, sharding
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -36,6 +38,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens of the vocabulary in
+    ``TOKENIZER_DIR``."""
+    docs = read_table(spark, root, "documents")
+    return packing.pack(docs, 1024, os.environ["TOKENIZER_DIR"], keep_ids=False)
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 3, 1, 2, repeating, over the sources in code-point order, NULL last."""
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
