@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, packing, sharding
+from depotflow.llm import minhash, mixing, packing, quality, sharding
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -45,6 +45,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(docs, 1024, os.environ["TOKENIZER_DIR"], keep_ids=False)
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures and verdict of every document, with cutoffs certified by language."""
+    docs = read_table(spark, root, "documents")
+    measured = docs.select("doc_id", F.col("lang").alias("stratum"), quality.measures("text").alias("measures"))
+    judged = quality.judge(stored(measured, "measures"), read_table(spark, root, "labels"))
+    return judged.select("doc_id", "measures.*", "base_failed", "kept", "stratum")
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 3, 1, 2, repeating, over the sources in code-point order, NULL last."""
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
