@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, packing, quality, sharding
+from depotflow.llm import minhash, mixing, packing, pii, quality, sharding
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -33,6 +33,27 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in every document, and counts of the fixed kinds."""
+    docs = read_table(spark, root, "documents")
+    found = stored(docs.select("doc_id", pii.candidate_spans("text").alias("spans")), "spans")
+    kept = found.select("doc_id", pii.accepted(F.col("spans"), pii.fit(found)).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def only(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return kept.select(
+        "doc_id",
+        *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS],
+        F.sha2(listed(only(*pii.BASE_KINDS)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """All documents grouped by links of 85 % of their 3-word shingles."""
     return minhash.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
