@@ -28,43 +28,28 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.graphs import components
 from depotflow.llm.tables import stored
+from depotflow.llm.words import WordHashes, mixed
 
 # Chance that two documents just at the threshold share no band.
 MISSED = 1e-5
 # Classes that a bucket may have for all of them to be compared.
 CROWD = 12
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 4096
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while there are not too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _MULTIPLIER
-    return h ^ (h >> np.uint64(29))
-
-
 def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words; of a shorter text,
     the whole text's.  A-Z count as lower case."""
     tokens = (text or "").encode().lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    codes = hashes.of(tokens)
     width = min(words, len(codes))
     count = len(codes) - width + 1
     joined = np.full(count, width, np.uint64)
     for i in range(width):
-        joined = _mixed(joined + codes[i : i + count])
+        joined = mixed(joined + codes[i : i + count])
     return np.unique(joined)
 
 
@@ -78,7 +63,7 @@ def band_keys(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) ->
         np.maximum(high, hashed.max(axis=1), out=high)
     key = np.arange(len(factors) // 2, dtype=np.uint64)
     for values in (low[::2], high[::2], low[1::2], high[1::2]):
-        key = _mixed(key + values)
+        key = mixed(key + values)
     return key.view(np.int64)
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, packing, pii, quality, sharding
+from depotflow.llm import minhash, mixing, packing, passages, pii, quality, sharding
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -33,6 +33,19 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-word windows of earlier ones."""
+    outline, changed = passages.remove_repeats(read_table(spark, root, "documents"))
+    changed = changed.select("doc_id", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    return outline.join(changed, "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(F.col("copy"), nothing).otherwise(F.coalesce("kept_sha256", "words_sha256")).alias("kept_sha256"),
+    )
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Spans of personal data in every document, and counts of the fixed kinds."""
     docs = read_table(spark, root, "documents")
