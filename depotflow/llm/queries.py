@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, packing, passages, pii, quality, sharding
+from depotflow.llm import minhash, mixing, packing, passages, pii, quality, sharding, warc
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -33,6 +33,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, make the archives readable by record, and read them."""
+    folder = work_folder(spark, "warc")
+    archives = warc.write_archives(read_table(spark, root, "pages"), f"{folder}/streams", "2025-01-01T00:00:00Z")
+    records = warc.read_records(warc.normalise(archives, f"{folder}/members"), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 50-word windows of earlier ones."""
     outline, changed = passages.remove_repeats(read_table(spark, root, "documents"))
