@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.graphs import components
-from depotflow.llm.tables import stored
+from depotflow.llm.tables import stored, unbounded
 from depotflow.llm.words import WordHashes, mixed
 
 # Chance that two documents just at the threshold share no band.
@@ -150,7 +150,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     united = F.size("_a") + F.size("_b") - F.col("_shared")
-    both = pairs.join(one, "a").join(other, "b").withColumn("_shared", shared)
+    both = pairs.join(unbounded(one), "a").join(unbounded(other), "b").withColumn("_shared", shared)
     return both.where(100 * F.col("_shared") >= percent * united).select("a", "b")
 
 
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     firsts = full.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", "set_key"], "left_semi")
     pairs = stored(candidates(firsts.select("doc_id", "bands").dropDuplicates(["doc_id"])), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words), "sets")
+    sets = stored(shingle_sets(docs.join(unbounded(needed), "doc_id", "left_semi"), words), "sets")
     roots = components(confirmed(pairs, sets.dropDuplicates(["doc_id"]), percent))
     classes = classes.join(roots, F.col("first") == F.col("node"), "left")
     classes = classes.select("set_key", F.coalesce("root", "first").alias("component_id"))

@@ -23,3 +23,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_folder(spark, name)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unbounded(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus: it is never broadcast, also
+    not while it happens to be small, so a job moves data alike at every size."""
+    return df.hint("merge")
