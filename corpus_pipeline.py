@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import minhash, mixing, packing, pii, quality
 from depotflow.llm.queries import source_weights
-from depotflow.llm.tables import WORD, read_table, stored
+from depotflow.llm.tables import WORD, read_table, stored, unbounded
 
 # Part of the words that the mix takes.  After deduplication none is taken twice.
 MIX_SHARE = 0.8
@@ -29,7 +29,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = minhash.near_duplicates(docs)
-    return docs.join(stored(groups.where("NOT kept").select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    dropped = unbounded(groups.where("NOT kept").select("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = stored(docs.select("doc_id", "source", words.alias("size")), "sized")
     mixed = mixing.mix(sizes, source_weights(sizes), share=MIX_SHARE, most_epochs=1)
     # A document that crosses its source's target stays if most of it fits.
-    left_out = stored(mixed.where("2 * taken < size").select("doc_id"), "left-out")
+    left_out = unbounded(mixed.where("2 * taken < size").select("doc_id"))
     return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
 
 

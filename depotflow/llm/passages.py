@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import stored
+from depotflow.llm.tables import stored, unbounded
 from depotflow.llm.words import WordHashes, mixed
 
 WINDOW = 50
@@ -199,6 +199,6 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = long.groupBy("words_sha256").agg(F.min("doc_id").alias("first"))
     outline = outline.join(first, "words_sha256", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
     originals = outline.where(F.col("doc_id") == F.col("first")).dropDuplicates(["doc_id"])
-    parts = repeated(travelling(texts.join(shared_minimisers(originals), "doc_id")))
+    parts = repeated(travelling(texts.join(unbounded(shared_minimisers(originals)), "doc_id")))
     cuts = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    return outline.drop("minimisers", "first"), without(texts.join(cuts, "doc_id"))
+    return outline.drop("minimisers", "first"), without(texts.join(unbounded(cuts), "doc_id"))
