@@ -115,9 +115,16 @@ def travelling(docs: DataFrame) -> DataFrame:
             rows, seen = [], {}
             for doc_id, text, shared, common in batch.sort_values("doc_id").itertuples(index=False):
                 words = text.encode().split()
+                settled: list[list[int]] = []
                 for bucket, start, n, packed in stretches(minimisers(words, hashes), words, shared, common):
-                    repeats = seen.setdefault(packed, doc_id) != doc_id
-                    rows.append((bucket, doc_id, start, n, None if repeats else packed))
+                    if seen.setdefault(packed, doc_id) == doc_id:
+                        rows.append((bucket, doc_id, start, n, packed))
+                    elif settled and settled[-1][1] == start:
+                        settled[-1][1] += n
+                    else:
+                        settled.append([start, start + n])
+                # These need no bucket; their documents spread them evenly.
+                rows += [(hash((doc_id,)), doc_id, start, end - start, None) for start, end in settled]
             yield pd.DataFrame(rows, columns=["bucket", "doc_id", "start", "n", "packed"])
 
     columns = docs.select("doc_id", "text", "shared", "common")
