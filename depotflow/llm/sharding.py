@@ -47,8 +47,8 @@ def rebalance(sums: list[tuple[int, int, int]], where: dict[int, int], shards: i
     """Edit a map for grown data or another number of shards.
 
     Slots of dropped shards and slots the map doesn't know go to the lightest
-    shard.  Then slots move from the heaviest shard to the lightest while that
-    narrows the gap between the two; all others stay.
+    shard.  Then slots move from the heaviest shard to the lightest while the gap
+    between the two is wider than the largest slot; all others stay.
     """
     size = {slot: b for slot, b, _ in sums}
     held: dict[int, list[int]] = {shard: [] for shard in range(shards)}
@@ -63,14 +63,14 @@ def rebalance(sums: list[tuple[int, int, int]], where: dict[int, int], shards: i
 
     for slot in homeless:
         put(slot, min(load, key=lambda s: (load[s], s)))
+    widest = max(size.values(), default=0)
     while True:
         heavy = max(load, key=lambda s: (load[s], -s))
         light = min(load, key=lambda s: (load[s], s))
         gap = load[heavy] - load[light]
-        movable = [s for s in held[heavy] if 0 < size[s] < gap]
-        if not movable:
+        if gap <= widest:
             break
-        slot = min(movable, key=lambda s: (abs(gap - 2 * size[s]), s))
+        slot = min(held[heavy], key=lambda s: (abs(gap - 2 * size[s]), s))
         held[heavy].remove(slot)
         load[heavy] -= size[slot]
         put(slot, light)
