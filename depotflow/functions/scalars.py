@@ -22,16 +22,6 @@ def full_name(first: str | Column, last: str | Column) -> Column:
     return F.concat(_c(first), F.lit(" "), _c(last))
 
 
-def joined_text(*parts: str | Column, sep: str = " ") -> Column:
-    """Parts joined by ``sep``; NULL when any part is NULL."""
-    cols: list[Column] = []
-    for i, p in enumerate(parts):
-        if i:
-            cols.append(F.lit(sep))
-        cols.append(_c(p))
-    return F.concat(*cols)
-
-
 def twelve_hour_text(ts: str | Column) -> Column:
     """Timestamp as ``MM/dd/yy hh:mm:ss AM``."""
     return F.date_format(_c(ts), "MM/dd/yy hh:mm:ss a")

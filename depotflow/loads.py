@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.context import RunContext
 from depotflow.operators.quality import expect
-from depotflow.plans import audit, facts, masters
+from depotflow.plans import audit, channels, facts, masters, retailers, routes
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import Sources
 
@@ -55,7 +55,8 @@ def load_credit_balances(src: Sources, store: TableStore, ctx: RunContext) -> Lo
 
 
 def load_presale_orders(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
-    store.upsert(facts.presale_orders(src, ctx.day, ctx.today), "presale_orders", list(facts.PRESALE_ORDER_KEY))
+    orders = facts.presale_orders(src, ctx.day, ctx.today)
+    store.upsert(orders, "presale_orders", list(facts.PRESALE_ORDER_KEY), partition_by="date")
     return LoadResult("presale_orders", "upsert", store.read("presale_orders").count())
 
 
@@ -65,12 +66,29 @@ def load_cost_centre_orders(src: Sources, store: TableStore, ctx: RunContext) ->
     return LoadResult("cost_centre_orders", "slice order_date", n)
 
 
-DAILY_FACTS = (load_van_loads, load_credit_balances, load_presale_orders, load_cost_centre_orders)
+def load_van_load_status(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+    store.replace_slice(routes.van_load_status(src, ctx.day), "van_load_status", "date", ctx.day)
+    return LoadResult("van_load_status", "slice date", store.slice_count("van_load_status", "date", ctx.day))
+
+
+def load_van_loads_pending(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+    store.overwrite(routes.van_loads_pending(src, ctx.day), "van_loads_pending")
+    return LoadResult("van_loads_pending", "overwrite", store.read("van_loads_pending").count())
+
+
+DAILY_FACTS = {
+    "van_loads": load_van_loads,
+    "credit_balances": load_credit_balances,
+    "presale_orders": load_presale_orders,
+    "cost_centre_orders": load_cost_centre_orders,
+    "van_load_status": load_van_load_status,
+    "van_loads_pending": load_van_loads_pending,
+}
 
 
 def daily_fact_load(src: Sources, store: TableStore, ctx: RunContext) -> list[LoadResult]:
     """Load every daily fact for ``ctx.day``, one after another."""
-    return [load(src, store, ctx) for load in DAILY_FACTS]
+    return [load(src, store, ctx) for load in DAILY_FACTS.values()]
 
 
 # -- masters ---------------------------------------------------------------------
@@ -95,18 +113,31 @@ def write_strict_supervisors(src: Sources, store: TableStore) -> LoadResult:
     return LoadResult("supervisors_strict", "overwrite", store.read("supervisors_strict").count())
 
 
+# Each master with its warn-only rules, in the order of the nightly run.
+MASTERS = {
+    "supervisors": (masters.supervisors, masters.SUPERVISOR_RULES),
+    "plants": (masters.plants, masters.PLANT_RULES),
+    "plant_centres": (masters.plant_centres, ()),
+    "product_key_codes": (masters.product_key_codes, masters.PRODUCT_KEY_RULES),
+    "product_hierarchy": (masters.product_hierarchy, ()),
+    "products": (masters.products, ()),
+    "product_salability": (masters.product_salability, ()),
+    "product_sequence": (routes.product_sequence, routes.SEQUENCE_RULES),
+    "routes": (routes.routes, routes.ROUTE_RULES),
+    "route_lead_times": (routes.route_lead_times, routes.LEAD_TIME_RULES),
+    "sellers": (masters.sellers, masters.SELLER_RULES),
+    "user_access": (masters.user_access, ()),
+    "channel_hierarchy": (channels.channel_hierarchy, ()),
+    "retailers": (retailers.retailers, ()),
+}
+
+
 def master_data_refresh(src: Sources, store: TableStore) -> tuple[list[LoadResult], list[tuple]]:
-    """Rebuild every master the raw tables support; returns the load report
-    and the rule report."""
+    """Rebuild every master; returns the load report and the rule report."""
     results: list[LoadResult] = []
     rules: list[tuple] = []
-    for name, df, rs in (
-        ("supervisors", masters.supervisors(src), masters.SUPERVISOR_RULES),
-        ("plants", masters.plants(src), masters.PLANT_RULES),
-        ("product_key_codes", masters.product_key_codes(src), masters.PRODUCT_KEY_RULES),
-        ("product_hierarchy", masters.product_hierarchy(src), ()),
-    ):
-        res, rep = write_master(df, rs, store, name)
+    for name, (build, checks) in MASTERS.items():
+        res, rep = write_master(build(src), checks, store, name)
         results.append(res)
         rules.extend(rep)
     results.append(write_strict_supervisors(src, store))

@@ -8,10 +8,8 @@ planner: Spark broadcasts it only while its on-disk size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join
 (adaptive execution re-checks the real size at run time).  The fixed code
 lists and masters fall under the threshold at every scale; growing tables
-(shops, documents, lines) cross it and shuffle.  A side *derived* by joins
-or aggregates has no reliable size estimate, so ``checked_broadcast``
-counts it against an explicit row bound first and hints the broadcast only
-when the bound holds.
+(shops, documents, lines) cross it and shuffle.  A side derived by joins or aggregates is left to
+adaptive execution, which knows its size when it has been computed.
 """
 
 from __future__ import annotations
@@ -21,24 +19,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that plans broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+def with_lines(headers: DataFrame, lines: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Headers with their lines; a header without lines keeps one row.
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    DataFrame is returned unhinted and the join falls back to a shuffle
-    (sort-merge, or a runtime broadcast if adaptive execution sees it small).
+    As a left join this would bring all lines of a document to one task.  An
+    inner join doesn't: adaptive execution splits the lines of a huge document.
+    Headers without lines are added after it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def renamed(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Project ``df`` to the keys of ``mapping``, renamed to its values."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    matched = headers.join(lines, list(on), "inner")
+    alone = headers.join(lines.select(*on), list(on), "left_anti")
+    return matched.unionByName(alone, allowMissingColumns=True)
 
 
 def code_rows(codes: DataFrame, lov_type: str, active_only: bool = False) -> DataFrame:
@@ -139,14 +129,6 @@ def flatten_up(
     return out.drop(*[f"__{p}_parent" for p, _ in levels])
 
 
-def tenant_keys(left: DataFrame, right: DataFrame, pairs: Iterable[tuple[str, str]], tenant: str = "Instance") -> Column:
-    """Equality of each ``(left_col, right_col)`` pair plus the tenant."""
-    cond = left[tenant] == right[tenant]
-    for lc, rc in pairs:
-        cond = cond & (left[lc] == right[rc])
-    return cond
-
-
 def flatten_down(
     nodes: DataFrame,
     levels: Sequence[str],

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from depotflow.operators.aggregates import dedupe
 from depotflow.operators.filters import active, between_midnights
 from depotflow.operators.joins import with_actor
-from depotflow.operators.lineage import cut_lineage
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import Sources
 
@@ -110,19 +109,8 @@ def merge_change_log(store: TableStore, batch: DataFrame, name: str = "catalogue
     """Merge a change batch into the log on the change key (NULL-safe).
 
     Matched records are updated but keep the ingestion time they were first
-    seen with; new records are inserted; nothing is deleted.
+    seen with; new records are inserted; nothing is deleted.  The log is
+    partitioned by the day of the change, so a run rewrites its window's days.
     """
-    keys = list(CHANGE_KEY)
-    if not store.exists(name):
-        store.overwrite(batch, name)
-        return
-    log = store.read(name)
-    seen = log.select(*keys, F.col("ingestion_timestamp").alias("__first_seen"))
-    cond = [batch[k].eqNullSafe(seen[k]) for k in keys]
-    incoming = (
-        batch.join(seen, cond, "left")
-        .select(*[batch[c] for c in batch.columns if c != "ingestion_timestamp"],
-                F.coalesce(seen["__first_seen"], batch["ingestion_timestamp"]).alias("ingestion_timestamp"))
-    )
-    kept = log.join(batch.select(*keys), [log[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-    store.overwrite(cut_lineage(kept.unionByName(incoming.select(*log.columns))), name)
+    dated = batch.withColumn("modified_day", F.to_date("modified_date"))
+    store.upsert(dated, name, [*CHANGE_KEY, "modified_day"], "modified_day", keep_first=("ingestion_timestamp",))

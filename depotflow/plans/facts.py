@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.operators.aggregates import bucket_pick, bucket_sum, dedupe, latest_per_key
 from depotflow.operators.filters import active, on_day
-from depotflow.operators.joins import checked_broadcast
+from depotflow.operators.joins import with_lines
 from depotflow.sources.tables import Sources
 
 VAN_LOAD_COLUMNS = (
@@ -184,7 +184,7 @@ def credit_balances(src: Sources, storeday: dt.date) -> DataFrame:
         )
     )
     sellers = src.table("app_user").where(active()).select(F.col("User_Id").alias("Seller_Id"), "Instance")
-    staffed = checked_broadcast(
+    staffed = (
         src.table("user_route_mapping")
         .join(sellers, ["Seller_Id", "Instance"], "left_semi")
         .select("Route_Id", "Sales_Center_Id", "Instance")
@@ -256,7 +256,7 @@ def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CO
         .where(active() & (F.col("Product_Level_Id") == codes.level_sku))
         .select("Product_Id", "Instance", "Product_Code")
     )
-    companies = checked_broadcast(
+    companies = (
         product_hierarchy(src, codes)
         .where(F.col("active"))
         .select(F.col("product_id").alias("Product_Id"), F.col("instance").alias("Instance"), "company_code")
@@ -267,11 +267,14 @@ def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CO
         .select(F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Lov_Code").alias("uom"))
     )
     rows = (
-        hdr.join(presellers, ["User_Id", "Instance"], "inner")
-        .join(centres, ["Sales_Center_Id", "Instance"], "left")
-        .join(routes, ["Route_Id", "Instance"], "left")
-        .join(shops, ["Retailer_Id", "Instance"], "left")
-        .join(lines, ["Sales_Order_Header_Id", "Instance"], "left")
+        with_lines(
+            hdr.join(presellers, ["User_Id", "Instance"], "inner")
+            .join(centres, ["Sales_Center_Id", "Instance"], "left")
+            .join(routes, ["Route_Id", "Instance"], "left")
+            .join(shops, ["Retailer_Id", "Instance"], "left"),
+            lines,
+            ["Sales_Order_Header_Id", "Instance"],
+        )
         .join(skus, ["Product_Id", "Instance"], "left")
         .join(companies, ["Product_Id", "Instance"], "left")
         .join(units, ["Uom_Id", "Instance"], "left")
@@ -332,7 +335,7 @@ def cost_centre_orders(src: Sources, day: dt.date, codes: Codes = CODES) -> Data
         .join(routes, ["Route_Id", "Sales_Center_Id", "Instance"], "inner")
     )
     rows = (
-        orders.join(lines, ["Sales_Order_Header_Id", "Instance"], "left")
+        with_lines(orders, lines, ["Sales_Order_Header_Id", "Instance"])
         .join(products, ["Product_Id", "Instance", "line_active"], "left")
         .join(units, ["Uom_Id", "Instance", "line_active"], "left")
         .join(shop_labels(src, orders), ["Retailer_Id", "Instance"], "left")

@@ -64,14 +64,10 @@ def plants(src: Sources) -> DataFrame:
     )
 
 
-# Company of a plant: the first of these keywords found in the plant name
-# gives (company code, company name); a name with none gives NULLs.
-PLANT_COMPANIES = (("BIMBO", "OBM", "BIMBO"), ("BARCEL", "OBL", "BARCEL"), ("RICOLINO", "RIC", "RICOLINO"))
-
-
-def plant_centres(src: Sources) -> DataFrame:
+def plant_centres(src: Sources, companies: tuple[tuple[str, str, str], ...] = ()) -> DataFrame:
     """Centres served by each active plant, distinct, with the company read
-    from the plant name.  The plant-to-centre links come from the
+    from the plant name: the first keyword of ``companies`` (keyword, company
+    code, company name) found in it decides, and none gives NULLs.  The plant-to-centre links come from the
     business-partner code mapping; a link must share tenant and active flag
     with both the plant code and the centre.  Without the mapping table
     there are no links."""
@@ -100,7 +96,7 @@ def plant_centres(src: Sources) -> DataFrame:
     name = F.col("plant_name")
     company_code = F.lit(None).cast("string")
     company_name = F.lit(None).cast("string")
-    for keyword, code, label in reversed(PLANT_COMPANIES):
+    for keyword, code, label in reversed(companies):
         hit = name.contains(keyword)
         company_code = F.when(hit, F.lit(code)).otherwise(company_code)
         company_name = F.when(hit, F.lit(label)).otherwise(company_name)
@@ -110,7 +106,7 @@ def plant_centres(src: Sources) -> DataFrame:
         "plant_code", "plant_name",
         company_code.alias("company_code"),
         company_name.alias("company_name"),
-        F.col("Instance").alias("source_ivy"),
+        F.col("Instance").alias("instance"),
     ).distinct()
 
 
@@ -329,7 +325,7 @@ def product_salability(src: Sources, codes: Codes = CODES) -> DataFrame:
         label.alias("set_product_salable"),
         "modified_date",
         F.col("Active").alias("active"),
-        F.col("Instance").alias("source_ivy"),
+        F.col("Instance").alias("instance"),
     )
 
 
@@ -362,22 +358,41 @@ def quality_report(src: Sources, codes: Codes = CODES) -> DataFrame:
 SELLER_RULES = (Rule("valid_sales_center_code", "sales_center_code IS NOT NULL"),)
 
 
+def _staff(src: Sources) -> DataFrame:
+    """Active sellers: employees where their table is present, else users."""
+    if not src.has("employee_master"):
+        return src.table("app_user").where(active()).select(
+            "Sales_Center_Id", "Instance", "User_Id", "User_Code", "First_Name", "Last_Name",
+            F.col("User_Type_Id").alias("Type_Id"), F.trim("Flex_2").alias("job_position"),
+        )
+    jobs = (
+        src.table("list_value").where((F.col("Lov_Type") == "META4_POSITION") & active())
+        .select(F.col("Lov_Id").alias("Job_Type_Id"), "Instance", F.col("Lov_Code").alias("job_position")).distinct()
+    )
+    return src.table("employee_master").where(active()).join(jobs, ["Job_Type_Id", "Instance"], "left").select(
+        "Sales_Center_Id", "Instance", F.col("Own_Route_Id").alias("User_Id"), F.col("Employee_Code").alias("User_Code"),
+        "First_Name", "Last_Name", F.col("Employee_Type_Id").alias("Type_Id"), "job_position",
+    )
+
+
 def sellers(src: Sources) -> DataFrame:
-    """Seller master: active users of active depots with their seller type,
-    the depot's transaction type, job position and own routes.
+    """Seller master: active employees of active depots with their seller type,
+    the tenant's sales-representative transaction code, job position and own
+    routes.
 
-    Code rows and route mappings are matched on the user's own flag (both
-    active here).  Not de-duplicated: a seller mapped to two routes gives
-    two rows.
+    Not de-duplicated: a seller mapped to two routes gives two rows.  Without
+    the employee table the application users stand in, with the position code
+    they carry.
     """
-    users = src.table("app_user").where(active())
-    centres = src.table("sales_center").where(active()).select(
-        "Sales_Center_Id", "Instance", "Sales_Center_Code", "Transaction_Type"
-    )
+    centres = src.table("sales_center").where(active()).select("Sales_Center_Id", "Instance", "Sales_Center_Code")
+    codes = src.table("list_value").where(active())
     types = (
-        src.table("list_value").where((F.col("Lov_Type") == "SELLER_TYPE") & active())
-        .select(F.col("Lov_Id").alias("User_Type_Id"), "Instance", F.col("Lov_Code").alias("seller_type"))
-        .distinct()
+        codes.where(F.col("Lov_Type") == "SELLER_TYPE")
+        .select(F.col("Lov_Id").alias("Type_Id"), "Instance", F.col("Lov_Code").alias("seller_type")).distinct()
+    )
+    transaction = (
+        codes.where((F.col("Lov_Type") == "TRANSACTION_TYPE") & (F.col("Lov_Code") == "SR"))
+        .select("Instance", F.col("Lov_Code").alias("user_type")).distinct()
     )
     own = (
         src.table("user_route_mapping").where(active())
@@ -386,8 +401,9 @@ def sellers(src: Sources) -> DataFrame:
         .drop("Route_Id")
     )
     return (
-        users.join(centres, ["Sales_Center_Id", "Instance"], "inner")
-        .join(types, ["User_Type_Id", "Instance"], "left")
+        _staff(src).join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .join(types, ["Type_Id", "Instance"], "left")
+        .join(transaction, "Instance", "left")
         .join(own, ["User_Id", "Instance"], "left")
         .select(
             F.col("Sales_Center_Code").alias("sales_center_code"),
@@ -395,8 +411,8 @@ def sellers(src: Sources) -> DataFrame:
             F.col("First_Name").alias("first_name"),
             F.col("Last_Name").alias("last_name"),
             "seller_type",
-            F.col("Transaction_Type").alias("user_type"),
-            F.trim(F.col("Flex_2")).alias("job_position"),
+            "user_type",
+            "job_position",
             F.col("Route_Code").alias("route_code"),
             F.col("Instance").alias("instance"),
         )
@@ -404,19 +420,21 @@ def sellers(src: Sources) -> DataFrame:
 
 
 def user_access(src: Sources) -> DataFrame:
-    """Application users with their role, active or not; the last
-    modification stands for the deactivation date.  Distinct."""
-    return (
-        src.table("app_user")
-        .where(F.col("Role_Id").isNotNull())
-        .select(
-            F.col("First_Name").alias("user_name"),
-            F.col("User_Code").alias("user_code"),
-            F.col("Role_Id").alias("role_id"),
-            F.col("Created_Date").alias("created_date"),
-            F.col("Modified_Date").alias("deactivated_date"),
-            F.col("Instance").alias("instance"),
-            F.col("Active").alias("active"),
-        )
-        .distinct()
-    )
+    """Application users with their role code, active or not; the last
+    modification stands for the deactivation date.  Distinct.  Without the role
+    table the role is shown by its id."""
+    users = src.table("app_user").where(F.col("Role_Id").isNotNull())
+    if src.has("role_master"):
+        roles = src.table("role_master").select("Role_Id", "Instance", F.col("Role_Code").alias("role"))
+        users = users.join(roles, ["Role_Id", "Instance"], "inner")
+    else:
+        users = users.withColumn("role", F.col("Role_Id").cast("string"))
+    return users.select(
+        F.col("First_Name").alias("user_name"),
+        F.col("User_Code").alias("user_code"),
+        "role",
+        F.col("Created_Date").alias("created_date"),
+        F.col("Modified_Date").alias("deactivated_date"),
+        F.col("Instance").alias("instance"),
+        F.col("Active").alias("active"),
+    ).distinct()

@@ -4,8 +4,7 @@ One row per distinct retailer record: the shop with its channel path (via
 its format channel), tax regime, zip location, delivery and invoice
 addresses and contact persons.  The retailer table grows with the business
 and is the only large input; the channel tree, code list and locations are
-small and broadcast (the channel paths behind a row-count check), while addresses and
-contacts (one or a few rows per shop) meet the retailers in a shuffle on
+small and left to the planner to broadcast, while addresses and contacts (one or a few rows per shop) meet the retailers in a shuffle on
 (retailer, tenant).  Addresses, contacts and locations come from optional
 raw tables; without them those columns are NULL.
 """
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
-from depotflow.operators.joins import checked_broadcast, decode
+from depotflow.operators.joins import decode
 from depotflow.plans.channels import PATH_COLUMNS, channel_nodes, format_channel_paths
 from depotflow.sources.tables import Sources
 
@@ -88,10 +87,7 @@ def retailers(src: Sources, codes: Codes = CODES) -> DataFrame:
         "Retailer_Id", "Retailer_Code", "Retailer_Name", "Format_Channel_Id", "Contact_Person_Id",
         "Zip_Code", "Regimen_Fiscal", "Tax_Number", "Instance", "Active", "Created_Date", "Modified_Date",
     )
-    # the paths come out of joins and a distinct, so the planner cannot size
-    # them up front; a bounded broadcast keeps a large format channel from
-    # concentrating its shops in one shuffle partition
-    paths = checked_broadcast(
+    paths = (
         format_channel_paths(channel_nodes(src))
         .withColumnRenamed("Format_Channel_Id", "__fc_id")
         .withColumnRenamed("Instance", "__fc_tenant")

@@ -3,7 +3,8 @@ SELECT DISTINCT r.Route_Id AS route_id, c.Sales_Center_Code AS sc_code, c.Sales_
        r.Route_Code AS route_code, r.Route_Name AS route_name, r.Cost_Center AS cost_center,
        t.Lov_Code AS route_selling_type, r.Group_Id AS route_type_id, r.Has_Legal_Entity AS multiorg,
        r.Distance AS distance, r.Time_Hrs AS time_in_hrs, r.Instance AS instance, r.Active AS active,
-       r.Created_Date AS created_date, r.Modified_Date AS modified_date
+       r.Created_Date AS created_date, r.Modified_Date AS modified_date,
+       NULL AS route_supervisor, NULL AS route_type
 FROM route r
 JOIN sales_center c ON r.Sales_Center_Id = c.Sales_Center_Id AND r.Instance = c.Instance
                    AND c.Active AND c.Sales_Center_Code IS NOT NULL

@@ -1,10 +1,10 @@
 """Route-side masters: routes, lead times per route type, product display
 sequence; and the status facts of van loads.
 
-Route types are identified by the route's group id; the type names and the
-position hierarchy (a seller's supervisor position) live in tables these
-jobs do not read, so supervisors come from the active supervisor users
-(position level 7) of the same depot and tenant.
+Route types are groups and supervisors hold the parent position of a seller's
+position.  The tables of groups, lead times and positions are optional: without
+them a route type has its group id only, the lead time is the depot's own, and
+supervisors are NULL.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
 from depotflow.functions.scalars import full_name
+from depotflow.operators.joins import supervisor_of, with_lines
 from depotflow.operators.filters import active, between_days
 from depotflow.operators.quality import Rule
 from depotflow.sources.tables import Sources
@@ -43,10 +44,40 @@ def staffed_routes(src: Sources) -> DataFrame:
     )
 
 
+def parent_positions(src: Sources) -> DataFrame:
+    """Name of the position above each user's own (``route_supervisor``)."""
+    if not (src.has("position") and src.has("position_user_mapping")):
+        return src.table("app_user").where(F.lit(False)).select(
+            F.col("User_Id").alias("Seller_Id"), "Instance", F.lit(None).cast("string").alias("route_supervisor")
+        )
+    positions = src.table("position")
+    above = positions.select(F.col("Position_Id").alias("Parent_Id"), "Instance", F.col("Position_Name").alias("route_supervisor"))
+    return (
+        src.table("position_user_mapping").select(F.col("User_Id").alias("Seller_Id"), "Position_Id", "Instance")
+        .join(positions.select("Position_Id", "Instance", "Parent_Id"), ["Position_Id", "Instance"])
+        .join(above, ["Parent_Id", "Instance"])
+        .select("Seller_Id", "Instance", "route_supervisor").distinct()
+    )
+
+
+def route_types(src: Sources) -> DataFrame:
+    """Route-type groups with name, flag and stamp; no rows without their table."""
+    if src.has("group"):
+        groups = src.table("group")
+    else:
+        groups = src.table("route").where(F.lit(False)).select(
+            "Group_Id", "Instance", F.lit(None).cast("string").alias("Group_Name"), "Active", "Modified_Date"
+        )
+    return groups.select(
+        "Group_Id", "Instance", F.col("Group_Name").alias("route_type"), "Active",
+        F.col("Modified_Date").cast("timestamp_ntz").alias("group_modified"),
+    ).distinct()
+
+
 def routes(src: Sources) -> DataFrame:
     """Route master: active routes with an active depot and seller, the
-    seller's selling type, the route type and the route's attributes.
-    Distinct."""
+    seller's selling type, the name of the seller's parent position, the route
+    type and the route's attributes.  Distinct."""
     types = (
         src.table("list_value").where(F.col("Lov_Type") == "SELLER_TYPE")
         .select(F.col("Lov_Id").alias("Seller_Type_Id"), "Instance", F.col("Lov_Code").alias("route_selling_type"))
@@ -55,6 +86,8 @@ def routes(src: Sources) -> DataFrame:
     return (
         staffed_routes(src)
         .join(types, ["Seller_Type_Id", "Instance"], "left")
+        .join(parent_positions(src), ["Seller_Id", "Instance"], "left")
+        .join(route_types(src).select("Group_Id", "Instance", "route_type"), ["Group_Id", "Instance"], "left")
         .select(
             F.col("Route_Id").alias("route_id"),
             F.col("Sales_Center_Code").alias("sc_code"),
@@ -71,28 +104,46 @@ def routes(src: Sources) -> DataFrame:
             F.col("Active").alias("active"),
             F.col("Created_Date").alias("created_date"),
             F.col("Modified_Date").alias("modified_date"),
+            "route_supervisor",
+            "route_type",
         )
         .distinct()
     )
 
 
 def route_lead_times(src: Sources) -> DataFrame:
-    """Lead time per depot and route type, with the latest change among the
-    active routes of that type at that depot."""
+    """Lead time per depot and route type of active routes, with the latest change
+    of the type's group, which must be active.
+
+    Without the group table types have no name and the stamp is the latest
+    change of their routes; without the lead-time table the depot's own lead
+    time holds for all its types.
+    """
     centres = src.table("sales_center").where(active() & F.col("Sales_Center_Code").isNotNull()).select(
-        "Sales_Center_Id", "Instance", "Sales_Center_Code", "Lead_Time"
+        "Sales_Center_Id", "Instance", "Sales_Center_Code", F.col("Lead_Time").alias("lead_time")
     )
-    return (
+    rows = (
         src.table("route").where(active() & F.col("Group_Id").isNotNull())
+        .select("Sales_Center_Id", "Group_Id", "Instance", F.col("Modified_Date").alias("changed"))
         .join(centres, ["Sales_Center_Id", "Instance"], "inner")
-        .groupBy(
-            F.col("Sales_Center_Code").alias("sc_code"),
-            F.col("Group_Id").alias("route_type_id"),
-            F.col("Lead_Time").alias("lead_time"),
-            F.col("Instance").alias("instance"),
-        )
-        .agg(F.max("Modified_Date").alias("modified_date"))
     )
+    if src.has("group"):
+        rows = rows.join(route_types(src).where(active()).drop("Active"), ["Group_Id", "Instance"], "inner")
+        rows = rows.withColumn("changed", F.col("group_modified"))
+    else:
+        rows = rows.withColumn("route_type", F.lit(None).cast("string"))
+    if src.has("route_type_lead_time"):
+        times = src.table("route_type_lead_time").select(
+            F.col("Route_Type_Group_Id").alias("Group_Id"), "Sales_Center_Id", "Instance", F.col("Lead_Time").alias("lead_time")
+        )
+        rows = rows.drop("lead_time").join(times, ["Group_Id", "Sales_Center_Id", "Instance"], "left")
+    return rows.groupBy(
+        F.col("Sales_Center_Code").alias("sc_code"),
+        F.col("Group_Id").alias("route_type_id"),
+        "lead_time",
+        F.col("Instance").alias("instance"),
+        "route_type",
+    ).agg(F.max("changed").alias("modified_date"))
 
 
 def product_sequence(src: Sources, codes: Codes = CODES) -> DataFrame:
@@ -123,19 +174,37 @@ def _status_label(col: str) -> F.Column:
     return expr.otherwise(out)
 
 
+def seller_supervisors(src: Sources) -> DataFrame:
+    """The supervisor of each user, one row per user, depot and tenant: who
+    holds the parent position and belongs to the same depot (of several, the one
+    with the smallest code).  No rows without the position tables."""
+    users = src.table("app_user")
+    keys = ["User_Id", "Sales_Center_Id", "Instance"]
+    if not (src.has("position") and src.has("position_user_mapping")):
+        nobody = F.lit(None).cast("string")
+        return users.where(F.lit(False)).select(*keys, nobody.alias("supervisor_code"), nobody.alias("supervisor"))
+    depots = users.where(active()).select(F.col("User_Code").alias("supervisor_code"), "Sales_Center_Id", "Instance").distinct()
+    found = supervisor_of(
+        users.select(*keys).distinct(), "User_Id", src.table("position_user_mapping"), src.table("position"),
+        users.where(active()), name_as="supervisor",
+    )
+    return (
+        found.join(depots, ["supervisor_code", "Sales_Center_Id", "Instance"], "left_semi")
+        .groupBy(*keys).agg(F.min(F.struct("supervisor_code", "supervisor")).alias("first"))
+        .select(*keys, "first.supervisor_code", "first.supervisor")
+    )
+
+
 def van_load_status_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """Load lines of ``headers`` with status label, seller, the depot's
-    supervisors and the unit name; a header without lines keeps one row."""
+    """Load lines of ``headers`` with status label, seller, the seller's
+    supervisor and the unit name.  A header without lines keeps one row, and no
+    line is repeated however many supervisors a depot has."""
     centres = src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     routes_ = src.table("route").select("Route_Id", "Sales_Center_Id", "Instance", "Route_Code")
     users = src.table("app_user")
     sellers = users.select(
         "User_Id", "Sales_Center_Id", "Instance",
         F.col("User_Code").alias("seller_code"), full_name("First_Name", "Last_Name").alias("seller"),
-    )
-    sups = users.where(active() & (F.col("User_Position_Level_Id") == codes.position_supervisor)).select(
-        "Sales_Center_Id", "Instance",
-        F.col("User_Code").alias("supervisor_code"), full_name("First_Name", "Last_Name").alias("supervisor"),
     ).distinct()
     lines = src.table("van_load_detail").select(
         "Van_Load_Header_Id", "Instance", "Product_Id", "Load_Uom_Id", "Load_Qty", "Unit_Price", "Load_Value"
@@ -147,12 +216,14 @@ def van_load_status_lines(src: Sources, headers: DataFrame, codes: Codes = CODES
         src.table("list_value").where(F.col("Lov_Type") == "PRODUCT_UOM")
         .select(F.col("Lov_Id").alias("Load_Uom_Id"), "Instance", "Lov_Code", "Lov_name").distinct()
     )
-    rows = (
+    loads = (
         headers.join(centres, ["Sales_Center_Id", "Instance"], "inner")
         .join(routes_, ["Route_Id", "Sales_Center_Id", "Instance"], "left")
         .join(sellers, ["User_Id", "Sales_Center_Id", "Instance"], "left")
-        .join(sups, ["Sales_Center_Id", "Instance"], "left")
-        .join(lines, ["Van_Load_Header_Id", "Instance"], "left")
+        .join(seller_supervisors(src), ["User_Id", "Sales_Center_Id", "Instance"], "left")
+    )
+    rows = (
+        with_lines(loads, lines, ["Van_Load_Header_Id", "Instance"])
         .join(skus, ["Product_Id", "Instance"], "left")
         .join(units, ["Load_Uom_Id", "Instance"], "left")
     )

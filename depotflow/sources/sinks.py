@@ -10,16 +10,16 @@ daily jobs need are:
 * ``replace_slices``   - replace every partition value present in a result
                          (backfills);
 * ``upsert``           - update matching keys (NULL-safe), insert the rest,
-                         never delete;
+                         never delete; rewrites only the slices it touches;
 * ``append``           - add rows by column name;
 * ``compact``          - rewrite a table's files toward a target size.
 
-Slices are Hive-style partitions, so a slice replace is Spark's static
-partition ``INSERT OVERWRITE`` and a day filter on the table prunes to one
-folder.  Plain Parquet has no transactions: a reader that lists the folder
-while a slice is being replaced can see the day missing.  ``compact`` writes
-a new folder and only then moves a catalog table to it, so readers of the
-table name see the old files or the new ones.
+Slices are Hive-style partitions, so a day filter on the table prunes to one
+folder.  Slices are replaced by dynamic partition overwrite: Spark writes the
+new rows aside and puts them in place when all tasks are done, so a write that
+fails midway leaves the old rows.  Plain Parquet has no transactions: a reader
+that lists the folder at that moment can see the day missing.  ``compact``
+writes a new folder, to which the caller then switches readers.
 """
 
 from __future__ import annotations
@@ -109,34 +109,45 @@ class TableStore:
     def replace_slice(self, df: DataFrame, name: str, column: str, value) -> None:
         """Replace the ``column = value`` slice with ``df``.
 
-        Rows of ``df`` outside the slice are rejected (they would land in
-        another day).  The table is created on first run; running the same
-        slice twice equals running it once; other slices are untouched.
+        A row of ``df`` outside the slice is an error, and then nothing is
+        replaced.  The table is created on first run; running the same slice
+        twice equals running it once; other slices are untouched.
         """
-        view = f"slice_src_{uuid.uuid4().hex}"
-        table = f"slice_tgt_{uuid.uuid4().hex}"
-        data_cols = [c for c in df.columns if c != column]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != column)
-        part_type = df.schema[column].dataType.simpleString()
-        df.where(F.col(column) == F.lit(value)).createOrReplaceTempView(view)
-        lit_sql = _sql_literal(value, part_type)
-        existed = self.exists(name)
+        if value is None:
+            raise ValueError("a slice value cannot be NULL")
+        message = F.concat(F.lit(f"{name}: a row belongs to {column} = "), F.coalesce(F.col(column).cast("string"), F.lit("NULL")),
+                           F.lit(f", not {value}"))
+        inside = F.when(F.col(column).eqNullSafe(F.lit(value)), F.lit(True)).otherwise(
+            F.raise_error(message).cast("boolean")
+        )
+        rows = cut_lineage(df.where(inside))
+        if rows.isEmpty():
+            self._empty_slice(rows.schema, name, column, value)
+        else:
+            self.replace_slices(rows, name, column)
+
+    def _empty_slice(self, schema: T.StructType, name: str, column: str, value) -> None:
+        """Remove the rows of one slice; creates the table if it is missing."""
+        fields = [f for f in schema.fields if f.name != column]
+        if not self.exists(name):
+            self._note_schema(name, T.StructType([*fields, schema[column]]))
+            return
+        table = f"slice_{uuid.uuid4().hex}"
+        part_type = schema[column].dataType.simpleString()
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
         try:
             self.spark.sql(
                 f"CREATE TABLE {table} ({ddl}, `{column}` {part_type}) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.path(name)}'"
             )
-            if existed:
-                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            cols = ", ".join(f"`{c}`" for c in data_cols)
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {lit_sql}) SELECT {cols} FROM {view}"
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {_sql_literal(value, part_type)}) "
+                f"SELECT {nothing} WHERE false"
             )
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView(view)
-        if not existed:
-            self._note_schema(name, df.select(*data_cols, column).schema)
 
     def replace_slices(self, df: DataFrame, name: str, column: str) -> None:
         """Replace every ``column`` value present in ``df`` (dynamic partition
@@ -165,36 +176,52 @@ class TableStore:
 
     # -- keyed loads -------------------------------------------------------
 
-    def upsert(self, df: DataFrame, name: str, keys: list[str]) -> None:
+    def upsert(self, df: DataFrame, name: str, keys: list[str], partition_by: str, keep_first: tuple[str, ...] = ()) -> None:
         """Merge ``df`` into the table on ``keys`` with NULL-safe equality.
 
-        Matched rows are replaced whole, unmatched source rows inserted, no
-        target row deleted.  ``df`` must hold one row per key (see
-        ``operators.aggregates.dedupe``).  The new state is checkpointed
-        before it replaces the old files, because it is computed from them.
+        Matched rows are replaced whole, but for the columns ``keep_first``,
+        which keep the values they were first stored with; unmatched source rows
+        are inserted, no target row is deleted.  ``df`` must hold one row per key
+        (see ``operators.aggregates.dedupe``).  The table is partitioned by the
+        key column ``partition_by``, and only the partitions that ``df`` has rows
+        for are read and rewritten.
         """
+        if partition_by not in keys:
+            raise ValueError(f"{partition_by} must be one of the keys {keys}")
+        source = cut_lineage(df)
         if not self.exists(name):
-            self.overwrite(df, name)
+            self.replace_slices(source, name, partition_by)
             return
-        target = self.read(name)
-        cols = target.columns
-        source = df.select(*cols)
-        cond = [target[k].eqNullSafe(source[k]) for k in keys]
-        kept = target.join(source.select(*keys), cond, "left_anti")
-        merged = cut_lineage(kept.unionByName(source))
-        self.overwrite(merged, name)
+        touched = [r[0] for r in source.select(partition_by).distinct().collect()]
+        slices = F.col(partition_by).isin([v for v in touched if v is not None])
+        if None in touched:
+            slices = F.coalesce(slices, F.lit(True))
+        target = self.read(name).where(slices)
+        same = [source[k].eqNullSafe(target[k]) for k in keys]
+        kept = target.join(source.select(*keys), same, "left_anti")
+        if keep_first:
+            first = target.select(*keys, *[F.col(c).alias(f"__first_{c}") for c in keep_first])
+            matched = source.join(first, [source[k].eqNullSafe(first[k]) for k in keys], "left")
+            source = matched.select(
+                *[F.coalesce(first[f"__first_{c}"], source[c]).alias(c) if c in keep_first else source[c] for c in source.columns]
+            )
+        self.replace_slices(cut_lineage(kept.unionByName(source.select(*target.columns))), name, partition_by)
+
+    def fold(self, df: DataFrame, name: str, column: str, into) -> None:
+        """Replace all slices of the table by ``df``, stored as the newest slice
+        ``into``.  The new slice is complete before the older ones are emptied, so
+        a reader that takes the newest version of a row is right throughout."""
+        rows = cut_lineage(df.withColumn(column, F.lit(into)))
+        older = [r[0] for r in self.read(name).select(column).distinct().collect() if r[0] != into]
+        self.replace_slices(rows, name, column)
+        for value in older:
+            self._empty_slice(rows.schema, name, column, value)
 
     # -- maintenance -------------------------------------------------------
 
     def compact(self, name: str, target_bytes: int = 128 * 1024 * 1024) -> str:
-        """Rewrite table ``name`` into files of about ``target_bytes``.
-
-        The row count and the folder's byte size give bytes per row; rows are
-        then dealt round-robin to ``ceil(bytes / target)`` tasks, so every
-        file holds the same number of rows (+-1) and no task writes a small
-        tail.  The copy goes to a new folder; the path of the new folder is
-        returned and the caller switches readers to it.
-        """
+        """Rewrite table ``name`` into files of ``target_bytes`` in a new folder.
+        Returns its path, to which the caller switches readers."""
         src_path = self.path(name)
         new_path = f"{src_path}__compact_{uuid.uuid4().hex}"
         compact_folder(self.spark, src_path, new_path, target_bytes)
@@ -202,22 +229,19 @@ class TableStore:
 
 
 def compact_folder(spark: SparkSession, src_path: str, dst_path: str, target_bytes: int = 128 * 1024 * 1024) -> None:
-    """Copy the Parquet table at ``src_path`` to the new folder ``dst_path``
-    in files of about ``target_bytes``."""
-    df = spark.read.parquet(src_path)
-    compact_frame(df, folder_bytes(spark, src_path), target_bytes).write.parquet(dst_path)
+    """Copy the Parquet table at ``src_path`` to the new folder ``dst_path``.
 
-
-def point_table_at(spark: SparkSession, table: str, path: str) -> None:
-    """Move catalog table ``table`` to the folder ``path`` in one catalog
-    update, so readers by name switch from the old files to the new ones
-    without seeing a partial copy."""
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
+    Partition folders stay.  In each, all files are near ``target_bytes`` but for
+    one with the rest.
+    """
+    for partition, size in sorted(partition_bytes(spark, src_path).items()):
+        rows = spark.read.parquet(f"{src_path}{partition}")
+        compact_frame(rows, size, target_bytes).write.parquet(f"{dst_path}{partition}")
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of the Parquet files under ``path``.
+def partition_bytes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of the Parquet files in each partition folder (``/column=value...``;
+    empty for a table without partitions).
 
     The binary-file source lists files with their lengths and reads no
     content when only the length is selected.
@@ -228,24 +252,31 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    total = files.agg(F.sum("length")).first()[0]
-    return int(total or 0)
+    partition = F.regexp_extract("path", r"((?:/[^/=]+=[^/]*)*)/[^/]+$", 1).alias("partition")
+    return {r[0]: int(r[1]) for r in files.groupBy(partition).agg(F.sum("length")).collect()}
 
 
 def compact_frame(df: DataFrame, input_bytes: int, target_bytes: int) -> DataFrame:
-    """Re-deal ``df`` so each output task writes about ``target_bytes``.
+    """Deal the rows of a file scan, in their order, to tasks that write one file
+    each: all get the rows that make up ``target_bytes``, the last one the rest.
 
-    Round-robin ``repartition(n)`` gives every task the same row count; with
-    ``n = ceil(input_bytes / target_bytes)`` each task writes one file near the
-    target and there is no small remainder beyond rounding.
+    A row's place follows from the number of rows that each scan task reads.
     """
-    n = max(1, math.ceil(input_bytes / target_bytes))
-    return df.repartition(n)
+    if input_bytes <= target_bytes:
+        return df.coalesce(1)
+    counts = dict(df.groupBy(F.spark_partition_id()).count().collect())
+    starts, total = [], 0
+    for task in range(max(counts) + 1):
+        starts.append(total)
+        total += counts.get(task, 0)
+    per_file = math.ceil(total * target_bytes / input_bytes)
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    before = F.element_at(F.array(*map(F.lit, starts)), F.spark_partition_id() + 1)
+    numbered = df.withColumn("__file", F.floor((before + in_task) / per_file).cast("int"))
+    return numbered.repartitionById(math.ceil(total / per_file), "__file").drop("__file")
 
 
 def _sql_literal(value, type_name: str) -> str:
-    if value is None:
-        raise ValueError("a slice value cannot be NULL")
     if type_name == "date":
         return f"DATE'{value}'"
     if type_name.startswith("timestamp"):

@@ -30,11 +30,6 @@ RAW_TABLES = (
 )
 
 
-# Raw tables read when present: the channel master carries the national,
-# account and format channel levels in the code-list shape.
-OPTIONAL_TABLES = ("channel_master",)
-
-
 # Declared schemas of the raw tables (Spark DDL).  Reading with a declared
 # schema skips footer inference and fixes the types every plan relies on.
 RAW_SCHEMAS = {

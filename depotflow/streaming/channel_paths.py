@@ -6,14 +6,13 @@ the channel master.  Each row is a version of one node (tenant, level type,
 code id) stamped with an event time: epoch milliseconds when the feed
 carries them, else the row's modification (or creation) stamp.
 
-The stream tolerates one hour of lateness: a version more than an hour
-behind the newest event time seen is dropped, and a version delivered twice
-within that hour is kept once (``dropDuplicatesWithinWatermark``, whose state
-the watermark bounds).  Each micro-batch writes its versions into its own
-folder (``batch=<id>``); a replayed batch overwrites its own folder, so
-restarts neither lose nor double versions.  The current tree is the newest
-version of every node, inactive versions included, so a deactivated code
-drops out of the paths; the paths are rebuilt from it by the batch walk.
+Versions may arrive in any order, however late: node stamps span years, so
+the newest stamp seen says nothing about what is still to come.  Each
+micro-batch writes its versions into its own folder (``batch=<id>``); a replayed
+batch overwrites its own folder, so restarts neither lose nor double versions.
+The current tree is the newest version of every node, inactive versions
+included, so a deactivated code drops out of the paths and a version delivered
+twice changes nothing; the paths are rebuilt from it by the batch walk.
 """
 
 from __future__ import annotations
@@ -23,12 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.operators.aggregates import dedupe
-from depotflow.operators.lineage import cut_lineage
 from depotflow.plans.channels import CHANNEL_LEVELS, NODE_COLUMNS, channel_paths
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import RAW_SCHEMAS
 
-LATENESS = "1 hour"
 NODE_KEY = ["Instance", "Lov_Type", "Lov_Id"]
 
 
@@ -42,7 +39,7 @@ def channel_node_stream(
     schema: str = RAW_SCHEMAS["list_value"],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming versions of channel nodes, late and repeated ones removed."""
+    """Streaming versions of channel nodes, each with its event time."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -54,13 +51,8 @@ def channel_node_stream(
     if epoch_ms_col:
         event = F.timestamp_millis(F.col(epoch_ms_col).cast("bigint"))
     else:
-        # the watermark needs a zone-aware timestamp
         event = F.coalesce(F.col("Modified_Date"), F.col("Created_Date")).cast("timestamp")
-    return (
-        rows.select(*NODE_COLUMNS, event.alias("event_time"))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark([*NODE_KEY, "event_time"])
-    )
+    return rows.select(*NODE_COLUMNS, event.alias("event_time"))
 
 
 def start_channel_path_stream(
@@ -74,8 +66,8 @@ def start_channel_path_stream(
     **stream_options,
 ) -> StreamingQuery:
     """Start folding channel-node versions under ``source_dir`` into
-    ``nodes_table``.  ``checkpoint`` keeps source progress and the
-    de-duplication state; it must be on storage shared by the cluster."""
+    ``nodes_table``.  ``checkpoint`` keeps source progress; it must be on
+    storage shared by the cluster."""
     versions = channel_node_stream(spark, source_dir, **stream_options)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -104,5 +96,4 @@ def compact_nodes(store: TableStore, nodes_table: str = "channel_nodes") -> None
     last = versions.agg(F.max("batch")).first()[0]
     if last is None:
         return
-    folded = cut_lineage(current_nodes(store, nodes_table).withColumn("batch", F.lit(last)))
-    store.overwrite(folded, nodes_table, partition_by="batch")
+    store.fold(current_nodes(store, nodes_table), nodes_table, "batch", last)

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from depotflow.operators.lineage import cut_lineage
 from depotflow.sources.sinks import TableStore
 
 INVOICE_KEY = ("Instance", "Invoice_Header_No")
@@ -91,8 +90,7 @@ def compact_updates(store: TableStore, updates_table: str = "invoice_updates") -
     last = updates.agg(F.max("batch")).first()[0]
     if last is None:
         return
-    folded = cut_lineage(latest_updates(updates).withColumn("batch", F.lit(last)))
-    store.overwrite(folded, updates_table, partition_by="batch")
+    store.fold(latest_updates(updates), updates_table, "batch", last)
 
 
 def start_invoice_apply(

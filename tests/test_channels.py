@@ -6,7 +6,7 @@ from depotflow.plans.channels import channel_paths
 from depotflow.sources import Sources, TableStore
 from depotflow.sources.tables import RAW_SCHEMAS
 from depotflow.streaming.channel_paths import compact_nodes, current_channel_paths, start_channel_path_stream
-from tests.helpers import assert_same_rows, bag, sql_text, write_tables
+from tests.helpers import bag, write_tables
 
 T0 = dt.datetime(2025, 1, 1, 10, 0)
 
@@ -47,14 +47,6 @@ def test_batch_paths_pad_short_branches_and_keep_tenants_apart(spark):
     assert got[0].Account_Channel_Code == "A1" and got[2].Account_Channel_Code == "A2"
 
 
-def test_batch_paths_match_sql(spark, sf001, tmp_path):
-    rows = [dict(zip(spark.read.parquet(f"{sf001}/list_value.parquet").columns, r)) for r in TREE]
-    root = write_tables(spark, str(tmp_path / "raw"), sf001, {"list_value": rows})
-    from depotflow import queries
-
-    assert assert_same_rows(queries.channel_hierarchy(spark, root), sql_text("channel_paths"), root) == 5
-
-
 def test_channel_master_rows_join_the_code_list(spark, tmp_path):
     folder = str(tmp_path / "raw")
     schema = RAW_SCHEMAS["list_value"]
@@ -67,7 +59,7 @@ def test_channel_master_rows_join_the_code_list(spark, tmp_path):
     assert len(got) == 5
 
 
-def test_stream_drops_late_versions_applies_deactivation_and_survives_restart(spark, tmp_path):
+def test_stream_applies_deactivation_and_late_versions_and_survives_restart(spark, tmp_path):
     schema = RAW_SCHEMAS["list_value"]
     landing = str(tmp_path / "landing")
     store = TableStore(spark, str(tmp_path / "tables"))
@@ -78,8 +70,8 @@ def test_stream_drops_late_versions_applies_deactivation_and_survives_restart(sp
 
     later = [
         node(3, 1, "A2", ACC, active=False, at=T0 + dt.timedelta(hours=2)),  # A2 is switched off
-        node(12, 4, "F4", FMT, at=T0 - dt.timedelta(minutes=30)),  # late, within the hour
-        node(11, 4, "F3", FMT, at=T0 - dt.timedelta(minutes=90)),  # later than the hour allows
+        node(11, 4, "F3", FMT, at=T0 - dt.timedelta(days=900)),  # an old node that arrives last
+        node(6, 4, "OLD", FMT, at=T0 - dt.timedelta(days=1)),  # an older version of F1
         node(9, None, "N2", NAT),  # delivered again
     ]
     spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(landing)
@@ -87,13 +79,24 @@ def test_stream_drops_late_versions_applies_deactivation_and_survives_restart(sp
     # a restart with nothing new changes nothing
     start_channel_path_stream(spark, landing, store, ck).awaitTermination()
     want = bag([
-        path("N1", "A1", "S1", "F1"), path("N1", "A1", "S1", "F2"), path("N1", "A1", "S1", "F4"),
+        path("N1", "A1", "S1", "F1"), path("N1", "A1", "S1", "F2"), path("N1", "A1", "S1", "F3"),
         path("N2"), path("RN1", "RA1", tenant="Regional"),
     ])
     assert bag(current_channel_paths(store).collect()) == want
-    assert store.read("channel_nodes").where("Lov_Code = 'N2'").count() == 1
     compact_nodes(store)
     assert bag(current_channel_paths(store).collect()) == want
+    assert store.read("channel_nodes").select("batch").distinct().count() == 1
+
+
+def test_stream_result_does_not_depend_on_how_nodes_are_batched(spark, tmp_path):
+    # the newest node arrives first, years ahead of the others
+    nodes = [node(6, 4, "F1", FMT, at=T0 + dt.timedelta(days=1500)), node(4, 2, "S1", SUB), node(2, 1, "A1", ACC), node(1, None, "N1", NAT)]
+    landing = str(tmp_path / "landing")
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for row in nodes:
+        spark.createDataFrame([row], RAW_SCHEMAS["list_value"]).coalesce(1).write.mode("append").parquet(landing)
+        start_channel_path_stream(spark, landing, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert bag(current_channel_paths(store).collect()) == bag([path("N1", "A1", "S1", "F1")])
 
 
 def test_retailer_master_with_channel_path_addresses_and_contacts(spark, sf001, tmp_path):

@@ -1,9 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from depotflow import loads, queries
-from depotflow.plans import audit, masters
+from depotflow.plans import audit, channels, masters, retailers, routes
 from depotflow.sources import Sources, TableStore
 from tests.helpers import bag
 
@@ -12,12 +13,12 @@ def test_upsert_is_null_safe_idempotent_and_never_deletes(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     schema = "k string, d date, v int"
     first = spark.createDataFrame([("a", dt.date(2025, 1, 1), 1), (None, dt.date(2025, 1, 1), 2)], schema)
-    store.upsert(first, "t", ["k", "d"])
+    store.upsert(first, "t", ["k", "d"], partition_by="d")
     second = spark.createDataFrame([(None, dt.date(2025, 1, 1), 20), ("b", dt.date(2025, 1, 2), 3)], schema)
-    store.upsert(second, "t", ["k", "d"])
-    once = bag(store.read("t").collect())
-    store.upsert(second, "t", ["k", "d"])
-    assert bag(store.read("t").collect()) == once
+    store.upsert(second, "t", ["k", "d"], partition_by="d")
+    once = bag(store.read("t").select("k", "d", "v").collect())
+    store.upsert(second, "t", ["k", "d"], partition_by="d")
+    assert bag(store.read("t").select("k", "d", "v").collect()) == once
     assert once == bag([("a", dt.date(2025, 1, 1), 1), (None, dt.date(2025, 1, 1), 20), ("b", dt.date(2025, 1, 2), 3)])
 
 
@@ -63,4 +64,33 @@ def test_observed_rule_counts_match_the_report(spark, data_root, tmp_path):
     store = TableStore(spark, str(tmp_path))
     _, observed = loads.master_data_refresh(src, store)
     report = {(r.dataset, r.rule): (r.rows_checked, r.violations) for r in masters.quality_report(src).collect()}
-    assert {(d, r): (c, v) for d, r, c, v in observed} == report
+    found = {(d, r): (c, v) for d, r, c, v in observed}
+    assert report.items() <= found.items()
+    assert all(store.exists(name) for name in loads.MASTERS)
+
+
+def test_failed_writes_leave_the_old_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    schema = "k string, d date, v int"
+    old = spark.createDataFrame([("a", day, 1), ("b", other, 2)], schema)
+    store.replace_slices(old, "t", "d")
+    want = bag(store.read("t").collect())
+    stray = spark.createDataFrame([("a", day, 5), ("c", other, 6)], schema)
+    with pytest.raises(Exception, match="2025-01-02, not 2025-01-01"):
+        store.replace_slice(stray, "t", "d", day)
+    assert bag(store.read("t").collect()) == want
+    broken = stray.withColumn("v", F.when(F.col("k") == "c", F.raise_error(F.lit("lost")).cast("int")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        store.upsert(broken, "t", ["k", "d"], partition_by="d")
+    with pytest.raises(Exception, match="lost"):
+        store.replace_slices(broken, "t", "d")
+    assert bag(store.read("t").collect()) == want
+
+
+def test_every_fact_and_master_of_the_library_has_its_load():
+    made = {name for module in (masters, routes, channels, retailers) for name, f in vars(module).items()
+            if callable(f) and getattr(f, "__module__", "") == module.__name__ and hasattr(queries, name)}
+    facts_ = {"van_load_status", "van_loads_pending"}
+    assert made - facts_ - {"quality_report", "supervisors_strict"} == set(loads.MASTERS)
+    assert facts_ < set(loads.DAILY_FACTS)

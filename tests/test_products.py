@@ -115,12 +115,13 @@ def test_plant_centres_take_the_company_from_the_first_keyword(spark, sf001, tmp
     from depotflow.plans.masters import plant_centres
 
     base = {"Instance": "National", "Active": True, "Created_Date": T, "Lov_Type": "PLANT"}
+    companies = (("ALBA", "C1", "Alba"), ("BRISA", "C2", "Brisa"), ("COBRE", "C3", "Cobre"))  # made up
     # made-up plants: names with one, two and no company keywords; one inactive plant
     plants = [
-        {**base, "Lov_Id": 1, "Lov_Code": "P1", "Lov_name": "PLANTA BIMBO NORTE"},
-        {**base, "Lov_Id": 2, "Lov_Code": "P2", "Lov_name": "BARCEL Y RICOLINO SUR"},
+        {**base, "Lov_Id": 1, "Lov_Code": "P1", "Lov_name": "PLANTA ALBA NORTE"},
+        {**base, "Lov_Id": 2, "Lov_Code": "P2", "Lov_name": "BRISA Y COBRE SUR"},
         {**base, "Lov_Id": 3, "Lov_Code": "P3", "Lov_name": "PLANTA CENTRO"},
-        {**base, "Lov_Id": 4, "Lov_Code": "P4", "Lov_name": "BIMBO VIEJA", "Active": False},
+        {**base, "Lov_Id": 4, "Lov_Code": "P4", "Lov_name": "ALBA VIEJA", "Active": False},
     ]
     centres = [{"Sales_Center_Id": i, "Sales_Center_Code": f"0{i}", "Sales_Center_Name": f"Centre {i}",
                 "Instance": "National", "Active": True} for i in (10, 11)]
@@ -131,7 +132,7 @@ def test_plant_centres_take_the_company_from_the_first_keyword(spark, sf001, tmp
     ], "Lov_Id bigint, Sales_Center_Id bigint, Instance string, Active boolean"
     ).write.parquet(f"{root}/business_partner_lov_mapping.parquet")
     got = sorted((r.sales_center_code, r.plant_code, r.company_code, r.company_name)
-                 for r in plant_centres(Sources(spark, root)).collect())
-    assert got == [("010", "P1", "OBM", "BIMBO"), ("011", "P2", "OBL", "BARCEL"), ("011", "P3", None, None)]
+                 for r in plant_centres(Sources(spark, root), companies).collect())
+    assert got == [("010", "P1", "C1", "Alba"), ("011", "P2", "C2", "Brisa"), ("011", "P3", None, None)]
     bare = write_tables(spark, str(tmp_path / "bare"), sf001, {"list_value": plants, "sales_center": centres})
     assert plant_centres(Sources(spark, bare)).count() == 0

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 
 from depotflow import queries
+from depotflow.sources.sinks import compact_folder, partition_bytes
 from tests.helpers import bag, duck
 
 EXACT_REACH = """
@@ -39,14 +40,27 @@ def test_compaction_keeps_rows_and_sizes_files(spark, sf001):
     assert pq.ParquetFile(files[0].replace("file:", "")).metadata.num_rows == out.count()
 
 
-def test_compaction_splits_evenly(spark, sf001, tmp_path):
-    from depotflow.sources.sinks import compact_folder, folder_bytes
+def rows_of_files(frame):
+    return sorted((pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata.num_rows for f in frame.inputFiles()), reverse=True)
 
+
+def test_compaction_fills_files_and_leaves_one_rest(spark, sf001, tmp_path):
     src = f"{sf001}/van_load_detail.parquet"
-    size = folder_bytes(spark, src)
+    size = sum(partition_bytes(spark, src).values())
     dst = str(tmp_path / "compacted")
-    compact_folder(spark, src, dst, target_bytes=size // 4)
-    counts = sorted(pq.ParquetFile(f).metadata.num_rows for f in
-                    (p.replace("file:", "") for p in spark.read.parquet(dst).inputFiles()))
-    assert len(counts) == 5 or len(counts) == 4
-    assert counts[-1] - counts[0] <= 1
+    compact_folder(spark, src, dst, target_bytes=int(size / 3.3))
+    copy = spark.read.parquet(dst)
+    counts = rows_of_files(copy)
+    assert len(counts) == 4
+    assert counts[0] == counts[2] and 0.2 * counts[0] < counts[3] < 0.4 * counts[0]
+    assert bag(copy.collect()) == bag(spark.read.parquet(src).collect())
+
+
+def test_compaction_keeps_partitions(spark, tmp_path):
+    src, dst = str(tmp_path / "table"), str(tmp_path / "compacted")
+    rows = spark.range(3000).selectExpr("id", "CAST(DATE'2025-01-01' + CAST(id % 3 AS int) AS date) AS day")
+    rows.repartition(5).write.partitionBy("day").parquet(src)
+    compact_folder(spark, src, dst)
+    copy = spark.read.parquet(dst)
+    assert bag(copy.collect()) == bag(rows.collect())
+    assert rows_of_files(copy) == [1000, 1000, 1000]
