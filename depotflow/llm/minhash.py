@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.graphs import components
 from depotflow.llm.tables import stored, unbounded
-from depotflow.llm.words import WordHashes, mixed
+from depotflow.llm.words import WordHashes, in_parts, mixed
 
 # Chance that two documents just at the threshold share no band.
 MISSED = 1e-5
@@ -80,7 +80,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(text, words, hashes) for text in batch["text"]]
             yield pd.DataFrame(
                 {
@@ -101,7 +101,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def full(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(text, words, hashes).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from depotflow.llm.tables import stored
+from depotflow.llm.words import in_parts
 
 # Ends every document.
 END = 0
@@ -109,7 +110,7 @@ def pieces(docs: DataFrame, capacity: int, tokenizer: str, keep_ids: bool) -> Da
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = Encoder(tokenizer)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encode(text or ""), np.uint32(END)).astype("<u4")

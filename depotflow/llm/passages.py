@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.tables import stored, unbounded
-from depotflow.llm.words import WordHashes, mixed
+from depotflow.llm.words import WordHashes, in_parts, mixed
 
 WINDOW = 50
 SEED = 8
@@ -61,7 +61,7 @@ def outlines(docs: DataFrame) -> DataFrame:
 
     def outline(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             words = [(text or "").encode().split() for text in batch["text"]]
             yield pd.DataFrame(
                 {
@@ -175,7 +175,7 @@ def without(docs: DataFrame) -> DataFrame:
     (the other words, joined by one space)."""
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text, cuts in batch.itertuples(index=False):
                 words = text.encode().split()
