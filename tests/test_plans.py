@@ -43,7 +43,9 @@ def test_only_used_columns_are_read(spark, sf001):
 
 
 def test_retailers_meet_dimensions_without_a_join_shuffle(spark, sf001):
-    """The retailer table is shuffled once, for the final distinct; its
-    dimensions (channel paths, tax regimes) are broadcast."""
-    plan = plan_text(queries.retailers(spark, sf001))
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
+    """Channel paths and tax regimes are small when they have been computed, so
+    adaptive execution broadcasts them."""
+    df = queries.retailers(spark, sf001)
+    df.collect()
+    ran = plan_text(df).partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in ran and "BroadcastHashJoin" in ran, ran
