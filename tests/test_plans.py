@@ -43,9 +43,9 @@ def test_only_used_columns_are_read(spark, sf001):
 
 
 def test_retailers_meet_dimensions_without_a_join_shuffle(spark, sf001):
-    """Channel paths and tax regimes are small when they have been computed, so
-    adaptive execution broadcasts them."""
+    """Channel paths and tax regimes are small (here empty) when they have been
+    computed, so adaptive execution doesn't merge-join the shops with them."""
     df = queries.retailers(spark, sf001)
     df.collect()
-    ran = plan_text(df).partition("== Initial Plan ==")[0]
-    assert "SortMergeJoin" not in ran and "BroadcastHashJoin" in ran, ran
+    ran, _, planned = plan_text(df).partition("== Initial Plan ==")
+    assert "SortMergeJoin" in planned and "SortMergeJoin" not in ran, ran
