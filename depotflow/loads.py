@@ -15,13 +15,14 @@ tables loaded before it keep their new state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.context import RunContext
 from depotflow.operators.quality import expect
-from depotflow.plans import audit, channels, facts, masters, retailers, routes
+from depotflow.plans import audit, channels, facts, field, masters, retailers, routes
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import Sources
 
@@ -66,23 +67,43 @@ def load_cost_centre_orders(src: Sources, store: TableStore, ctx: RunContext) ->
     return LoadResult("cost_centre_orders", "slice order_date", n)
 
 
-def load_van_load_status(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
-    store.replace_slice(routes.van_load_status(src, ctx.day), "van_load_status", "date", ctx.day)
-    return LoadResult("van_load_status", "slice date", store.slice_count("van_load_status", "date", ctx.day))
-
-
 def load_van_loads_pending(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
     store.overwrite(routes.van_loads_pending(src, ctx.day), "van_loads_pending")
     return LoadResult("van_loads_pending", "overwrite", store.read("van_loads_pending").count())
 
 
+def _load_slice(name: str, column: str, build) -> Callable[[Sources, TableStore, RunContext], LoadResult]:
+    """The load of a fact that replaces its day."""
+
+    def load(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+        store.replace_slice(build(src, ctx.day), name, column, ctx.day)
+        return LoadResult(name, f"slice {column}", store.slice_count(name, column, ctx.day))
+
+    return load
+
+
+def _load_trips(name: str, key: tuple[str, ...], build) -> Callable[[Sources, TableStore, RunContext], LoadResult]:
+    """The load of a fact that is upserted for the last 30 days' trips."""
+
+    def load(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+        store.upsert(build(src, ctx.day), name, list(key), partition_by="created_on")
+        return LoadResult(name, "upsert", store.read(name).count())
+
+    return load
+
+
 DAILY_FACTS = {
     "van_loads": load_van_loads,
     "credit_balances": load_credit_balances,
     "presale_orders": load_presale_orders,
     "cost_centre_orders": load_cost_centre_orders,
-    "van_load_status": load_van_load_status,
+    "van_load_status": _load_slice("van_load_status", "date", routes.van_load_status),
     "van_loads_pending": load_van_loads_pending,
+    "visits": _load_slice("visits", "visit_date", field.visits),
+    "trip_settlements": _load_trips("trip_settlements", field.TRIP_KEY, field.trip_settlements),
+    "settlement_payments": _load_trips("settlement_payments", field.PAYMENT_KEY, field.settlement_payments),
+    "van_unloads": _load_slice("van_unloads", "date", field.van_unloads),
+    "goods_receipts": _load_slice("goods_receipts", "receipt_date", field.goods_receipts),
 }
 
 

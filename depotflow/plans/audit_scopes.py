@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
 from depotflow.operators.filters import active
+from depotflow.operators.joins import same_minute_join
 from depotflow.plans.audit import change_records
 from depotflow.plans.routes import staffed_routes
 from depotflow.sources.tables import Sources
@@ -87,6 +88,45 @@ def salability_changes(src: Sources, window: tuple[dt.date, dt.date], codes: Cod
                           code="Product_Code", description="Label")
 
 
+def plant_centre_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Depots linked to an active plant (depot code / depot name; the depot's
+    stamps).  Link, plant and depot share tenant and flag.  No links, no rows."""
+    links = src.optional("business_partner_lov_mapping", "Lov_Id bigint, Sales_Center_Id bigint, Instance string, Active boolean")
+    plants = src.table("list_value").where((F.col("Lov_Type") == "PLANT") & active()).select("Lov_Id", "Instance", "Active")
+    served = links.join(plants, ["Lov_Id", "Instance", "Active"], "left_semi")
+    scoped = src.table("sales_center").join(served, ["Sales_Center_Id", "Instance", "Active"], "left_semi")
+    return change_records(scoped, src.table("app_user"), "M30_PlantMapping", window,
+                          code="Sales_Center_Code", description="Sales_Center_Name")
+
+
+def channel_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Active national accounts of the channel tree (code / name; own stamps)."""
+    from depotflow.sources.tables import RAW_SCHEMAS
+
+    accounts = src.optional("channel_master", RAW_SCHEMAS["list_value"].replace("`", ""))
+    accounts = accounts.where((F.col("Lov_Type") == "NATIONAL_CHANNEL_TYPE") & active())
+    return change_records(accounts, src.table("app_user"), "CustomerHierarchy", window, code="Lov_Code", description="Lov_name")
+
+
+def product_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """Products whose editor logged an activity in the minute of the edit (product
+    code / description; product stamps and the log entry's fields).  An entry
+    must name its module; without the activity log there are no rows."""
+    logged = src.optional(
+        "log_user_activity",
+        "User_Id bigint, Date timestamp_ntz, Log_User_Activity_Id bigint, Log_User_Activity_IP string, "
+        "Activity_Code string, Module_Name string, Instance string",
+    ).where("Module_Name IS NOT NULL")
+    edits = change_records(src.table("product"), src.table("app_user"), "01_Product", window,
+                           code="Product_Code", description="Full_Description")
+    taken = ["log_user_activity_id", "log_user_activity_ip", "activity_code", "module_name"]
+    logged = logged.select("User_Id", F.col("Instance").alias("log_instance"), "Date", *[F.col(c).alias(c) for c in taken])
+    both = same_minute_join(
+        edits.drop(*taken), logged, [("modified_by", "User_Id"), ("instance", "log_instance")], "modified_date", "Date", "inner"
+    )
+    return both.select(*edits.columns)
+
+
 def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
     return [
         route_changes(src, window),
@@ -94,6 +134,9 @@ def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]
         product_sequence_changes(src, window),
         seller_changes(src, window),
         salability_changes(src, window),
+        plant_centre_changes(src, window),
+        channel_changes(src, window),
+        product_changes(src, window),
     ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
-from depotflow.plans import audit, facts, maintenance, masters, reach
+from depotflow.plans import audit, facts, field, maintenance, masters, reach
 from depotflow.plans import routes as route_plans
 from depotflow.sources.tables import Sources
 
@@ -303,3 +303,57 @@ def audit_salability(spark: SparkSession, root: str) -> DataFrame:
 def plant_centres(spark: SparkSession, root: str) -> DataFrame:
     """Centres served by each active plant, with the plant's company."""
     return masters.plant_centres(Sources(spark, root))
+
+
+def visits(spark: SparkSession, root: str) -> DataFrame:
+    """Shop visits of the business day."""
+    src = Sources(spark, root)
+    return field.visits(src, snapshot_context(src).day)
+
+
+def trip_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of the last 30 days with their settlements."""
+    src = Sources(spark, root)
+    return field.trip_settlements(src, snapshot_context(src).day)
+
+
+def settlement_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Settled amounts of the last 30 days by payment method."""
+    src = Sources(spark, root)
+    return field.settlement_payments(src, snapshot_context(src).day)
+
+
+def van_unloads(spark: SparkSession, root: str) -> DataFrame:
+    """Quantities unloaded on the business day by reason."""
+    src = Sources(spark, root)
+    return field.van_unloads(src, snapshot_context(src).day)
+
+
+def goods_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Goods received on the business day in trays and pieces."""
+    src = Sources(spark, root)
+    return field.goods_receipts(src, snapshot_context(src).day)
+
+
+def audit_plant_centres(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of depots linked to active plants edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.plant_centre_changes(src, snapshot_context(src).window)
+
+
+def audit_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of national accounts edited in the run window."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.channel_changes(src, snapshot_context(src).window)
+
+
+def audit_products(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of products edited in the run window with a logged activity."""
+    from depotflow.plans import audit_scopes
+
+    src = Sources(spark, root)
+    return audit_scopes.product_changes(src, snapshot_context(src).window)

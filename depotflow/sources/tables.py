@@ -135,6 +135,14 @@ class Sources:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+    def optional(self, name: str, columns: str) -> DataFrame:
+        """The given columns (Spark DDL) of a raw table that may be missing; a
+        missing table has no rows."""
+        if not self.has(name):
+            return self.spark.createDataFrame([], columns)
+        wanted = T.StructType.fromDDL(columns)
+        return self.table(name).select([F.col(f.name).cast(f.dataType) for f in wanted.fields])
+
     def table(self, name: str) -> DataFrame:
         """The raw table ``name``; repeated calls share one DataFrame."""
         if name not in self._frames:

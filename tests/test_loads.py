@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow import loads, queries
-from depotflow.plans import audit, channels, masters, retailers, routes
+from depotflow.plans import audit, channels, facts, field, masters, retailers, routes
 from depotflow.sources import Sources, TableStore
 from tests.helpers import bag
 
@@ -89,8 +89,19 @@ def test_failed_writes_leave_the_old_rows(spark, tmp_path):
 
 
 def test_every_fact_and_master_of_the_library_has_its_load():
-    made = {name for module in (masters, routes, channels, retailers) for name, f in vars(module).items()
-            if callable(f) and getattr(f, "__module__", "") == module.__name__ and hasattr(queries, name)}
-    facts_ = {"van_load_status", "van_loads_pending"}
-    assert made - facts_ - {"quality_report", "supervisors_strict"} == set(loads.MASTERS)
-    assert facts_ < set(loads.DAILY_FACTS)
+    def datasets(*modules):
+        return {name for module in modules for name, f in vars(module).items()
+                if getattr(f, "__module__", "") == module.__name__ and hasattr(queries, name)}
+
+    line_facts = {"van_load_status", "van_loads_pending"}
+    assert datasets(masters, routes, channels, retailers) - line_facts - {"quality_report", "supervisors_strict"} == set(loads.MASTERS)
+    assert datasets(facts, field) | line_facts == set(loads.DAILY_FACTS)
+
+
+def test_daily_load_reports_every_fact(spark, sf001, tmp_path):
+    src = Sources(spark, sf001)
+    store = TableStore(spark, str(tmp_path))
+    results = {r.table: r.rows for r in loads.daily_fact_load(src, store, queries.snapshot_context(src))}
+    assert set(results) == set(loads.DAILY_FACTS)
+    assert results["van_loads"] == queries.van_loads(spark, sf001).count() > 0
+    assert results["visits"] == 0 and store.read("visits").columns[-1] == "visit_date"
