@@ -5,23 +5,22 @@ Every row of ``retailer_due_payment`` is a change of one invoice, keyed by
 stamp).  The current-state view holds, per key, the change with the
 greatest sequence when it is active; an inactive winner deletes the key.
 
-The winner is a streaming aggregation, ``max(struct(sequence, ...))``,
-kept in Spark's checkpointed state store.  Because max is commutative and
-idempotent, the result does not depend on arrival order or batch split; an
-older change arriving after a delete cannot win, so the deleted key stays
-deleted (the state row is the tombstone).
-
-Each micro-batch writes only the winners of the keys it touched, into its
-own ``batch=<id>`` folder of the update table (a replayed batch overwrites
-its folder, so a restart neither loses nor doubles a change).  A batch's
-write costs the batch, not the table.  Readers take, per key, the row of the
-newest batch; ``compact_updates`` folds the folders into one while the
-stream is stopped.
+The winner is an aggregate, ``max(struct(sequence, ...))``.  Because max is
+commutative and idempotent, the result does not depend on arrival order or
+batch split, and the winner of the winners of each batch is the winner of all
+changes.  An older change arriving after a delete cannot win, so the deleted key
+stays deleted.
+
+So the stream keeps no state of its own.  Each micro-batch writes the winners of
+its rows into its own ``batch=<id>`` folder of the update table (a replayed batch
+overwrites its folder, so a restart neither loses nor doubles a change).  A
+batch's write costs the batch, not the table.  Readers take the winner per key;
+``compact_updates`` folds the folders into one while the stream is stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -65,15 +64,9 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Per key, the winner written by the newest batch (the state view)."""
-    w = Window.partitionBy(*INVOICE_KEY).orderBy(F.col("batch").desc())
-    return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch")
-
-
 def invoice_state(store: TableStore, updates_table: str = "invoice_updates") -> DataFrame:
     """The winner of every key seen so far, tombstones included."""
-    return latest_updates(store.read(updates_table))
+    return winning_changes(store.read(updates_table).drop("batch"))
 
 
 def current_invoices(state: DataFrame) -> DataFrame:
@@ -90,7 +83,7 @@ def compact_updates(store: TableStore, updates_table: str = "invoice_updates") -
     last = updates.agg(F.max("batch")).first()[0]
     if last is None:
         return
-    store.fold(latest_updates(updates), updates_table, "batch", last)
+    store.fold(invoice_state(store, updates_table), updates_table, "batch", last)
 
 
 def start_invoice_apply(
@@ -106,8 +99,8 @@ def start_invoice_apply(
 ) -> StreamingQuery:
     """Start applying the invoice change files under ``source_dir``.
 
-    ``checkpoint`` keeps source progress and the winner state; it must be
-    on storage shared by the cluster.  With ``available_now`` the query
+    ``checkpoint`` keeps source progress; it must be on storage shared by
+    the cluster.  With ``available_now`` the query
     processes what has arrived and stops.
     """
     reader = spark.readStream.schema(INVOICE_SCHEMA)
@@ -115,15 +108,10 @@ def start_invoice_apply(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    winners = winning_changes(reader.parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store.path(updates_table)}/batch={batch_id}")
+        winning_changes(batch).write.mode("overwrite").parquet(f"{store.path(updates_table)}/batch={batch_id}")
 
-    writer = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -7,10 +7,11 @@ recomputes only the load documents a micro-batch touches:
 
 1. the batch's header and line rows are written to the arrival tables,
    one folder per batch id (a replayed batch overwrites its own folder, so
-   no row is counted twice and none is lost);
+   no row is counted twice and none is lost), divided by ranges of document
+   ids;
 2. the (header id, tenant) keys in the batch are the touched documents;
    their per-document sums are recomputed from everything that has arrived
-   for them, with the same joins and sums as the batch fact, and stored
+   for them (ids rise with time, so a batch reads the few ranges it is in), with the same joins and sums as the batch fact, and stored
    under (load day, batch id);
 3. the fact rows of the touched days are rebuilt from the newest sums of
    each document of those days and replaced (dynamic partition overwrite
@@ -61,6 +62,9 @@ LINE_SCHEMA = T.StructType([
     T.StructField("Instance", T.StringType()),
 ])
 
+# Documents in one folder of an arrival table.
+ID_RANGE = 20_000
+
 ARRIVED_HEADERS = "arrived_van_load_header"
 ARRIVED_LINES = "arrived_van_load_detail"
 DOC_SUMS = "van_load_document_sums"
@@ -86,21 +90,20 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
     rewrites exactly what it wrote before and nothing grows with history
     except the scan of the arrival tables for the touched documents.
     """
-    header_cols = [f.name for f in HEADER_SCHEMA.fields]
-    line_cols = [f.name for f in LINE_SCHEMA.fields]
-    heads_dir = f"{store.path(ARRIVED_HEADERS)}/batch={batch_id}"
-    lines_dir = f"{store.path(ARRIVED_LINES)}/batch={batch_id}"
-    batch.where(F.col("__kind") == "header").select(*header_cols).write.mode("overwrite").parquet(heads_dir)
-    batch.where(F.col("__kind") == "line").select(*line_cols).write.mode("overwrite").parquet(lines_dir)
-
-    spark = batch.sparkSession
-    touched = (
-        spark.read.schema(HEADER_SCHEMA).parquet(heads_dir).select(*DOC_KEY)
-        .unionByName(spark.read.schema(LINE_SCHEMA).parquet(lines_dir).select(*DOC_KEY))
-        .distinct()
-    )
-    all_heads = store.read(ARRIVED_HEADERS).drop("batch")
-    all_lines = store.read(ARRIVED_LINES).drop("batch")
+    for kind, table, schema in (("header", ARRIVED_HEADERS, HEADER_SCHEMA), ("line", ARRIVED_LINES, LINE_SCHEMA)):
+        (
+            batch.where(F.col("__kind") == kind).select(*schema.names)
+            .withColumn("ids", F.floor(F.col("Van_Load_Header_Id") / ID_RANGE))
+            .hint("rebalance", "ids")
+            .write.mode("overwrite").partitionBy("ids").parquet(f"{store.path(table)}/batch={batch_id}")
+        )
+    heads, lines = arrived(store, ARRIVED_HEADERS, HEADER_SCHEMA), arrived(store, ARRIVED_LINES, LINE_SCHEMA)
+    new = F.col("batch") == batch_id
+    ids = [r.ids for r in heads.where(new).select("ids").union(lines.where(new).select("ids")).distinct().collect()]
+    in_reach = F.col("ids").isin([i for i in ids if i is not None])
+    all_heads, all_lines = heads.where(in_reach), lines.where(in_reach)
+    touched = all_heads.where(new).select(*DOC_KEY).union(all_lines.where(new).select(*DOC_KEY)).distinct()
+    all_heads, all_lines = all_heads.drop("batch", "ids"), all_lines.drop("batch", "ids")
     doc_heads = all_heads.join(touched, list(DOC_KEY), "left_semi").where(accepted_status(codes))
     doc_lines = all_lines.join(touched, list(DOC_KEY), "left_semi")
     fresh = van_load_sums(van_load_lines(src, doc_heads, codes, lines=doc_lines), codes, extra_keys=DOC_KEY)
@@ -116,13 +119,19 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
     )
     # Calendar days are few (one per day of history): the touched ones come
     # back to the driver as a short list.
-    days = [r.day for r in spark.read.parquet(store.path(DOC_SUMS)).where(F.col("batch") == batch_id)
+    days = [r.day for r in store.spark.read.parquet(store.path(DOC_SUMS)).where(F.col("batch") == batch_id)
             .select("day").distinct().collect()]
     if not days:
         return
     store.replace_slices(van_load_shape(roll_up_sums(current_document_sums(store, days))), FACT, "date")
 
 
+def arrived(store: TableStore, table: str, schema: T.StructType) -> DataFrame:
+    """All arrived rows, with the batch and the id range they are stored under."""
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("ids", T.LongType())])
+    return store.spark.read.schema(stored).parquet(store.path(table))
+
+
 def current_document_sums(store: TableStore, days: list) -> DataFrame:
     """Per-document sums of the given load days, newest batch per document."""
     sums = store.read(DOC_SUMS).where(F.col("day").isin(days))
