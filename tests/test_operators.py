@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from depotflow import loads, queries
 from depotflow.functions.scalars import (
     VISIT_DAY_TOKENS, business_date, full_name, pack_split, route_from_user_code, token_flags, twelve_hour_text,
 )
+from depotflow.operators import filters
 from depotflow.operators.aggregates import bucket_sum, dedupe, latest_per_key
 from depotflow.operators.joins import (
     decode, flatten_down, flatten_up, pair_roles, same_minute_join, supervisor_of, with_actor,
 )
 from depotflow.operators.quality import Rule, split, violation_report
+from depotflow.sources import Sources
 from depotflow.sources.sinks import TableStore, conform
 
 NODES = "id bigint, parent bigint, lvl bigint, code string, Instance string, Active boolean"
@@ -138,3 +141,23 @@ def test_snapshot_append_new_and_conform(spark, tmp_path):
     assert conform(log, schema).schema == schema
     with pytest.raises(ValueError):
         conform(log.drop("v"), schema)
+
+
+def test_validity_and_trailing_windows(spark):
+    as_of = dt.date(2025, 3, 31)
+    days = [None, dt.datetime(2024, 9, 29, 23), dt.datetime(2024, 9, 30), dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 31, 5)]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "i int, d timestamp_ntz")
+
+    def kept(condition):
+        return [r.i for r in df.where(condition).orderBy("i").collect()]
+
+    assert kept(filters.trailing_months("d", as_of, 6)) == [2, 3, 4]
+    assert kept(filters.trailing_days("d", as_of, 30)) == [3, 4]
+    assert kept(filters.unexpired("d", as_of)) == [4]
+    assert kept(filters.open_ended("d")) == [0]
+
+
+def test_backfill_writes_every_day(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    result = loads.backfill_van_loads(Sources(spark, sf001), store)
+    assert result.rows == queries.van_loads_backfill(spark, sf001).count() > 0
