@@ -94,24 +94,31 @@ def assembled(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found)
 
 
-def train(labelled: DataFrame, seed: int = 0) -> tuple[RandomForestClassificationModel, frozenset[str]]:
+def train(labelled: DataFrame, seed: int = 0) -> tuple[RandomForestClassificationModel | None, frozenset[str]]:
     """Fit to labelled findings: ``doc_id``, ``text`` (the finding with what surrounds
     it) and ``is_secret`` (1 or 0).  Beyond ``LABELLED`` rows a fixed
-    pseudo-random selection is used.  Both labels must occur."""
+    pseudo-random selection is used.  Unless both labels occur there is nothing to
+    tell apart, and no forest."""
     chosen = labelled.where("text IS NOT NULL AND is_secret IS NOT NULL")
     chosen = chosen.select("doc_id", F.substring("text", 1, 400).alias("text"), F.col("is_secret").cast("double"))
     rows = chosen.orderBy(F.xxhash64("doc_id", "text", F.lit(seed)), "is_secret").limit(LABELLED).toPandas()
     dictionary = learn_dictionary(rows["text"])
+    if rows["is_secret"].nunique() < 2:
+        return None, dictionary
     table = labelled.sparkSession.createDataFrame(rows, "doc_id bigint, text string, is_secret double")
     forest = RandomForestClassifier(labelCol="is_secret", featuresCol="features", numTrees=40, maxDepth=6, seed=seed)
     return forest.fit(assembled(candidates(table, dictionary, "is_secret"))), dictionary
 
 
-def scan(docs: DataFrame, model: RandomForestClassificationModel, dictionary: frozenset[str]) -> DataFrame:
+def scan(docs: DataFrame, model: RandomForestClassificationModel | None, dictionary: frozenset[str]) -> DataFrame:
     """Candidates of all whole texts with the forest's ``probability`` and verdict
-    ``is_secret``; other columns of ``docs`` are ignored."""
-    judged = model.transform(assembled(candidates(docs, dictionary)))
-    probability = vector_to_array("probability")[1]
+    ``is_secret``; other columns of ``docs`` are ignored.  Without a forest no
+    candidate is ruled out, and the probability is NULL."""
+    found = candidates(docs, dictionary)
+    if model is None:
+        judged, probability = found, F.lit(None).cast("double")
+    else:
+        judged, probability = model.transform(assembled(found)), vector_to_array("probability")[1]
     return judged.select("doc_id", "start", "end", "value_sha256", probability.alias("probability")).withColumn(
-        "is_secret", F.col("probability") >= 0.5
+        "is_secret", F.coalesce(F.col("probability") >= 0.5, F.lit(True))
     )

@@ -310,6 +310,9 @@ def test_forest_removes_false_positives(spark):
     assert len(held) == 200
     assert sum(r.is_secret == (r.doc_id % 4 == 0) for r in held) >= 196
     assert secrets.scan(documents(spark, ODD), model, dictionary).count() == 0
+    for few in (table.where("is_secret = 1"), table.where("false")):
+        untrained = secrets.scan(table.limit(9), *secrets.train(few)).collect()
+        assert [(r.probability, r.is_secret) for r in untrained] == [(None, True)] * 9
 
 
 # -- mixing ------------------------------------------------------------------------
