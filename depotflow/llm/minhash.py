@@ -13,6 +13,10 @@ its most central class (the one with most company over all its buckets), and
 the crowd is banded again by eight values, which separates groups that share
 more.  The number of comparisons thus grows with the number of documents, not
 with the square of a group.
+
+These comparisons join most of a crowd.  Where some of a crowded bucket stays
+apart, an exact join finds the links that are left: similar sets must share one
+of their first shingles, rarest first, early enough in both.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.graphs import components
@@ -34,6 +38,8 @@ from depotflow.llm.words import WordHashes, in_parts, mixed
 MISSED = 1e-5
 # Classes that a bucket may have for all of them to be compared.
 CROWD = 12
+# Shingles are counted by their last bits, in a table of this many numbers.
+COUNTS = 2**18
 
 _BLOCK = 4096
 
@@ -131,8 +137,13 @@ def _each_other(members: DataFrame) -> DataFrame:
     return small.join(other, "key").where(F.col("doc_id") < F.col("b")).select(F.col("doc_id").alias("a"), "b")
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) worth comparing among classes (``doc_id``, ``bands``)."""
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``a`` < ``b``) worth comparing among classes (``doc_id``, ``bands``), and
+    the members (``key``, ``doc_id``) of crowded buckets, of which some pairs are left out."""
     members = stored(_company(classes.select("doc_id", F.explode("bands").alias("key"))), "buckets")
     crowded = members.where(F.col("n") > CROWD)
     following = F.concat(F.slice("bands", 2, F.size("bands")), F.slice("bands", 1, 1))
@@ -141,7 +152,57 @@ def candidates(classes: DataFrame) -> DataFrame:
     finer = stored(_company(finer.select("doc_id", F.explode(paired).alias("key"))), "finer-buckets")
     pairs = _each_other(members).union(_with_centre(crowded))
     pairs = pairs.union(_each_other(finer)).union(_with_centre(finer.where(F.col("n") > CROWD)))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    return pairs.select(*_ordered("a", "b")).where("a < b").distinct(), crowded.select("key", "doc_id")
+
+
+def apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id`` and ``root`` of the members of buckets that more than one component shares."""
+    rooted = crowded.join(unbounded(roots), F.col("doc_id") == F.col("node"), "left")
+    rooted = rooted.select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(unbounded(split), "key", "left_semi").select("doc_id", "root").distinct()
+
+
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a set (``doc_id``, ``root``, ``shingles``) must meet each
+    similar one: ``shingle``, ``doc_id``, ``root``, the set's ``size``, and how many of its
+    shingles are ``left`` from this one on, rarest first."""
+    slot = F.col("shingle").bitwiseAND(F.lit(COUNTS - 1))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    counts = np.zeros(COUNTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+
+    def first(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in in_parts(batches):
+            parts = []
+            for doc_id, root, shingles in batch.itertuples(index=False):
+                times = counts[shingles & (COUNTS - 1)]
+                size = len(shingles)
+                order = np.lexsort((shingles, times))[: size + -percent * size // 100 + 1]
+                left = size - np.arange(len(order))
+                met = times[order] > 1
+                parts.append(pd.DataFrame({"shingle": shingles[order][met], "doc_id": doc_id, "root": root, "size": size, "left": left[met]}))
+            yield pd.concat(parts)
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    schema = f"shingle bigint, doc_id {kind}, root {kind}, size bigint, left bigint"
+    return sets.select("doc_id", "root", "shingles").mapInPandas(first, schema)
+
+
+def missing_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different components that hold all similar ones among
+    ``sets`` (``doc_id``, ``root``, ``shingles``)."""
+    firsts = stored(first_shingles(sets, percent), "first-shingles")
+    # Of two components that meet at a shingle, one is not the largest there.
+    largest = firsts.groupBy("shingle", "root").count().groupBy("shingle")
+    largest = largest.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    met = unbounded(largest.where("roots > 1").select("shingle", "main"))
+    strays = firsts.join(met, "shingle").where("root != main")
+    strays = strays.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "root", "size", "left")])
+    shared = F.least("left", "_left")
+    enough = (100 + percent) * shared >= percent * (F.col("size") + F.col("_size"))
+    pairs = firsts.join(unbounded(strays), "shingle").where((F.col("root") != F.col("_root")) & enough)
+    return pairs.select(*_ordered("doc_id", "_doc_id")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,10 +228,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     full = sketched.where("n_shingles > 0")
     classes = full.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     firsts = full.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", "set_key"], "left_semi")
-    pairs = stored(candidates(firsts.select("doc_id", "bands").dropDuplicates(["doc_id"])), "pairs")
+    pairs, crowded = candidates(firsts.select("doc_id", "bands").dropDuplicates(["doc_id"]))
+    pairs = stored(pairs, "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.join(unbounded(needed), "doc_id", "left_semi"), words), "sets")
-    roots = components(confirmed(pairs, sets.dropDuplicates(["doc_id"]), percent))
+    sets = sets.dropDuplicates(["doc_id"])
+    roots = components(confirmed(pairs, sets, percent))
+    rest = stored(sets.join(unbounded(apart(crowded, roots)), "doc_id"), "apart")
+    links = confirmed(missing_pairs(rest, percent), rest, percent)
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
     classes = classes.join(roots, F.col("first") == F.col("node"), "left")
     classes = classes.select("set_key", F.coalesce("root", "first").alias("component_id"))
     return (

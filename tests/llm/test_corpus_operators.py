@@ -260,6 +260,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_links_within_a_loose_crowd(spark):
+    """Pairs just at the threshold among many texts that share less."""
+    rng = np.random.default_rng(11)
+    base, texts = prose(6, 200), []
+
+    def edited(words, times):
+        places = rng.choice(len(words) // 5, times, replace=False) * 5
+        return [f"edit{rng.integers(0, 10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    for _ in range(250):
+        one = edited(base, 12)
+        texts += [" ".join(one), " ".join(edited(one, 7))]
+    rows = {r.doc_id: r.component_id for r in minhash.near_duplicates(documents(spark, texts), words=3, percent=80).collect()}
+    roots, _ = components_by_brute_force(texts, 3, 80)
+    assert len(set(roots)) > 200
+    assert [rows[i] for i in range(len(texts))] == roots
+
+
 def test_near_duplicates_of_nothing(spark):
     assert minhash.near_duplicates(documents(spark, [])).count() == 0
 
