@@ -1,6 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Any long run of key-like characters is a candidate.  Most are not secrets but
+Any long run of key-like characters is a candidate, and so is whatever is assigned
+to a name like ``password`` or ``api_key``.  Most are not secrets but
 checksums, paths, compound names or placeholders.  A random forest trained on
 labelled findings tells them apart by the candidate's length, its changes between
 kinds of characters, how much of it dictionary words cover, whether it belongs to a
@@ -25,6 +26,13 @@ from pyspark.sql import functions as F
 LABELLED = 50_000
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+# A name and its equals sign at the start of such a run.
+_NAMED = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*=+(?=[^=])")
+ASSIGNED = re.compile(
+    r"(?:token|secret|key|passw|passphrase|pwd|auth|credential)[\w-]{0,40}[\"']?[ \t]{0,8}[=:][ \t]{0,8}(?:(?:bearer|basic)[ \t]{1,8})?"
+    r"(?:\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|(?P<bare>[^\s\"']\S*))",
+    re.I,
+)
 _LETTERS = re.compile(r"[A-Za-z]{3,}")
 _SECRET_CUE = re.compile(r"(?:token|secret|key|passw|pwd|auth|credential|bearer)[^\n]{0,12}$", re.I)
 _OTHER_CUE = re.compile(r"(?:commit|sha|md5|checksum|hash|digest|revision|etag|version|uuid|example)[^\n]{0,12}$", re.I)
@@ -37,6 +45,22 @@ def is_candidate(value: str) -> bool:
     return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order."""
+    found = set()
+    for m in CANDIDATE.finditer(text):
+        if is_candidate(m[0]):
+            name = _NAMED.match(m[0])
+            found.add((m.start() + (name.end() if name else 0), m.end()))
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            end = start + len(m["bare"].rstrip(",;\"'"))
+        if start < end:
+            found.add((start, end))
+    return sorted(found)
+
+
 def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
@@ -74,10 +98,9 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], carry: str = "") ->
         for batch in batches:
             rows = []
             for doc_id, text, *kept in batch.itertuples(index=False):
-                for m in CANDIDATE.finditer(text or ""):
-                    if is_candidate(m[0]):
-                        digest = hashlib.sha256(m[0].encode()).hexdigest()
-                        rows.append((doc_id, *m.span(), digest, *features(text, *m.span(), dictionary), *kept))
+                for start, end in candidate_spans(text or ""):
+                    digest = hashlib.sha256(text[start:end].encode()).hexdigest()
+                    rows.append((doc_id, start, end, digest, *features(text, start, end, dictionary), *kept))
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     columns = docs.select(F.col("doc_id").cast("long"), "text", *([carry] if carry else []))

@@ -317,6 +317,21 @@ def test_rebalancing_moves_few_slots():
 # -- secrets -----------------------------------------------------------------------
 
 
+def test_assigned_values_are_candidates():
+    # made-up passwords and keys
+    values = {
+        "password: hunter2": "hunter2",
+        'db_password = "p@ss w!rd"': "p@ss w!rd",
+        "API_KEY=abc123def456ghi789": "abc123def456ghi789",
+        "{'secret_key': 'onlyletters'}": "onlyletters",
+        "pwd=20482048, user=me": "20482048",
+        "Authorization: Bearer aaaa.bbbb": "aaaa.bbbb",
+        "id=0a1b2c3d4e5f6a7b==": "0a1b2c3d4e5f6a7b==",
+    }
+    for text, value in values.items():
+        assert [text[a:b] for a, b in secrets.candidate_spans(text)] == [value]
+
+
 def test_forest_removes_false_positives(spark):
     # made-up tokens, checksums and paths
     token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
