@@ -2,7 +2,7 @@
 
 A text is a multiset of pieces of its paragraphs.  Each piece hashes to a wide
 vector of bits, and the fingerprint is the sum of these vectors, every lane
-modulo 2^15, beside the number of pieces.  So a fingerprint
+modulo 2^31, beside the number of pieces.  So a fingerprint
 
 - doesn't depend on the order of paragraphs,
 - changes by one vector when a piece comes or goes: ``add`` and ``remove``
@@ -25,10 +25,10 @@ PIECE = 32
 HASHES = 2
 LANES = 64 * HASHES
 
-# Four lanes of 15 bits travel in one long; a spare bit above each takes the
+# Two lanes of 31 bits travel in one long; a spare bit above each takes the
 # carry of one addition.
-_LOW_BITS = 0x0001_0001_0001_0001
-_LANES = 0x7FFF_7FFF_7FFF_7FFF
+_LOW_BITS = 0x0000_0001_0000_0001
+_LANES = 0x7FFF_FFFF_7FFF_FFFF
 
 
 def pieces(text: Column) -> Column:
@@ -55,7 +55,7 @@ def fingerprint(text: Column) -> Column:
 
     def vector(units: Column, seed: int) -> Column:
         hashes = F.transform(units, lambda unit: F.xxhash64(unit, F.lit(seed)))
-        return _once(hashes, lambda h: F.array(*[lane_sum(h, shift) for shift in range(16)]))
+        return _once(hashes, lambda h: F.array(*[lane_sum(h, shift) for shift in range(32)]))
 
     def summed(units: Column) -> Column:
         count = F.array(F.size(units).cast("long"))
@@ -66,7 +66,7 @@ def fingerprint(text: Column) -> Column:
 
 def _lanewise(a: Column, b: Column, sign: int, use) -> Column:
     count = F.element_at(a, 1) + F.lit(sign) * F.element_at(b, 1)
-    rest = LANES // 4
+    rest = LANES // 2
     sums = F.zip_with(F.slice(a, 2, rest), F.slice(b, 2, rest), lambda x, y: use(x, y).bitwiseAND(F.lit(_LANES)))
     return F.concat(F.array(count), sums)
 
@@ -89,20 +89,16 @@ def as_text(fingerprint: Column) -> Column:
 
 def balances(fingerprint: Column) -> Column:
     """Per lane, how many more of the pieces have bit 1 than 0 (``array<int>``).
-
-    Lane sums are known modulo 2^15 and twice their value modulo 2^16; the
-    balance grows with the root of the number of pieces only, so it is the
-    residue nearest to 0.
-    """
+    Exact, as no text has 2^31 pieces."""
 
     def lane(packed: Column, shift: int, n: Column) -> Column:
-        ones = F.shiftrightunsigned(packed, shift).bitwiseAND(F.lit(0x7FFF))
-        return (F.pmod(2 * ones - n + 32768, F.lit(65536)) - 32768).cast("int")
+        ones = F.shiftrightunsigned(packed, shift).bitwiseAND(F.lit(0x7FFF_FFFF))
+        return (2 * ones - n).cast("int")
 
     return F.flatten(
         F.transform(
-            F.slice(fingerprint, 2, LANES // 4),
-            lambda packed: F.array(*[lane(packed, s, F.element_at(fingerprint, 1)) for s in (0, 16, 32, 48)]),
+            F.slice(fingerprint, 2, LANES // 2),
+            lambda packed: F.array(*[lane(packed, s, F.element_at(fingerprint, 1)) for s in (0, 32)]),
         )
     )
 

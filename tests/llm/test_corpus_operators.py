@@ -60,6 +60,14 @@ def test_fingerprint_likeness_tells_shared_parts(spark):
     assert [round(r.n, 6) for r in near[2:]] == [1, 1, 0]
 
 
+def test_fingerprint_likeness_of_very_many_equal_lines(spark):
+    text = "x\n" * 40_000
+    both = prints(spark, text, text[: len(text) * 2 // 3] + "y\n" * 13_333)
+    df = spark.createDataFrame([tuple(both)], "a array<bigint>, b array<bigint>")
+    near = df.select(fp.likeness(fp.balances(F.col("a")), fp.balances(F.col("b"))).alias("n")).first().n
+    assert 0.6 < near < 0.95
+
+
 # -- archives ----------------------------------------------------------------------
 
 
