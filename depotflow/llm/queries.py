@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm import minhash, mixing, packing, passages, pii, quality, sharding, warc
+from depotflow.llm import infill, languages, minhash, mixing, packing, passages, pii, quality, sharding, warc
 from depotflow.llm.tables import WORD, read_table, stored
 from depotflow.operators.lineage import work_folder
 
@@ -109,3 +109,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = stored(read_table(spark, root, "documents").select("doc_id", "source", words.alias("size")), "sized")
     mixed = mixing.mix(docs, source_weights(docs), share=1.5, most_epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their middle moved to the end, half of them suffix first."""
+    done = infill.fill_in_middle(read_table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return done.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    network = languages.fit(docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.detect(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
