@@ -31,6 +31,8 @@ from depotflow.llm.words import in_parts
 
 # Ends every document.
 END = 0
+# The vocabulary's only special token, which texts may hold too.
+SPECIAL = {"<|endoftext|>": 50256}
 # Part of its class's share that a piece may leave empty without being cut.
 SLACK = 0.02
 # A piece of at most this part of a sequence is not cut again.
@@ -54,15 +56,14 @@ class Encoder:
     def __init__(self, folder: str):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self._ranks = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self._file = os.path.join(folder, "byte_bpe_50k.json")
 
     def __call__(self, text: str) -> np.ndarray:
         if self._long_space.search(text):
             whole = Tokenizer.from_file(self._file)
-            whole.encode_special_tokens = True
             return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(self._ranks.encode_ordinary(text), "<u4")
+        return np.array(self._ranks.encode(text, allowed_special="all"), "<u4")
 
 
 def cuts(length: int, capacity: int) -> list[int]:
