@@ -2,7 +2,8 @@
 
 Fixed patterns with their checks (``BASE_KINDS``) always count as personal data.
 Beyond them lie candidates that no pattern settles: numbers that may be a phone
-number without prefix, and capitalised pairs that may be a person's name.  Five
+number without prefix, and capitalised pairs that may be a person's name, if the
+first is a known given name or the word before announces one.  Five
 labelers vote on every span, fixed ones included: two on its written form, one
 from word lists, two from what stands around it.  Nobody labels spans by hand;
 expectation-maximisation finds from agreement alone how reliable each labeler
@@ -21,6 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -36,7 +38,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![\w+.(-])\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,5}(?![\w-])")
-_NAME = re.compile(r"\b[A-Z][a-z]+ [A-Z][a-z]+\b")
+_NAME = regex.compile(r"\b(\p{Lu}\p{Ll}++) \p{Lu}\p{Ll}++\b")
 
 # Common given names of the corpus's languages.
 GIVEN_NAMES = frozenset(
@@ -48,6 +50,7 @@ GIVEN_NAMES = frozenset(
 PERSONAL_CUES = re.compile(
     r"\b(?:phone|tel|telefon|telefono|mobile|call|fax|contact|name|mr|mrs|ms|dr|herr|frau|monsieur|madame|visa|card)\b", re.I
 )
+_ANNOUNCED = re.compile(PERSONAL_CUES.pattern + r"\W{0,3}$", re.I)
 OTHER_CUES = re.compile(r"\b(?:order|invoice|isbn|issn|version|page|item|token|serial|id|no|article|chapter)\b", re.I)
 
 
@@ -55,6 +58,11 @@ def _digits(text: str) -> list[int]:
     return [ord(c) - 48 for c in text if "0" <= c <= "9"]
 
 
+def _is_byte(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) <= 255
+
+
 def passes_luhn(digits: list[int]) -> bool:
     doubled = [d * 2 - 9 * (d > 4) for d in digits[-2::-2]]
     return (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
@@ -71,7 +79,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         if start < m.start():
             end = m.end()
             found.append(("email", start, end))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         if len(m[0]) >= 12 and 12 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
             found.append(("card", *m.span()))
@@ -80,25 +88,38 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def other_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Possible personal data outside the given spans."""
-    free = lambda m: all(m.end() <= start or m.start() >= end for _, start, end in taken)
-    found = [("number", *m.span()) for m in _NUMBER.finditer(text) if 7 <= len(_digits(m[0])) <= 19 and free(m)]
-    found += [("name", *m.span()) for m in _NAME.finditer(text) if m[0].split()[0] in GIVEN_NAMES and free(m)]
-    return found
+    """Possible personal data outside the given spans, which are sorted by start."""
+    found = [("number", *m.span()) for m in _NUMBER.finditer(text) if 7 <= len(_digits(m[0])) <= 19]
+    found += [("name", *m.span()) for m in _NAME.finditer(text, overlapped=True) if m[1] in GIVEN_NAMES or _ANNOUNCED.search(before(text, m.start()))]
+    free, done, i = [], 0, 0
+    for kind, start, end in sorted(found, key=lambda s: s[1]):
+        while i < len(taken) and taken[i][1] < end:
+            done = max(done, taken[i][2])
+            i += 1
+        if done <= start:
+            free.append((kind, start, end))
+            done = end
+    return free
+
+
+def before(text: str, start: int) -> str:
+    return text[max(0, start - 40) : start]
 
 
 def votes(text: str, kind: str, start: int, end: int, near: bool) -> str:
     """One sign per labeler: + personal, - not, 0 no opinion."""
     span = text[start:end]
     digits = _digits(span)
-    before = text[max(0, start - 40) : start]
+    ahead = before(text, start)
     checked = "+" if kind in BASE_KINDS else "-" if len(digits) >= 12 else "0"
     grouped = "+" if re.search(r"[)\x20.-]\x20?[0-9]{3,4}$", span) else "-" if len(digits) == len(span) else "0"
+    if kind == "name":  # capitals within a sentence
+        grouped = "+" if ahead.rstrip()[-1:] not in ("", ".", "!", "?") else "0"
     listed = "0"
     if kind in ("name", "email"):
-        words = {w.capitalize() for w in re.findall(r"[A-Za-z]+", span.split("@")[0])}
+        words = {w.capitalize() for w in re.findall(r"[^\W\d_]+", span.split("@")[0])}
         listed = "+" if words & GIVEN_NAMES else "-" if words & {"Info", "Admin", "Support", "Noreply", "Sales"} else "0"
-    cued = "+" if PERSONAL_CUES.search(before) else "-" if OTHER_CUES.search(before) else "0"
+    cued = "+" if PERSONAL_CUES.search(ahead) else "-" if OTHER_CUES.search(ahead) else "0"
     return checked + grouped + listed + cued + ("+" if near else "0")
 
 

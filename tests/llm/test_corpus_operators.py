@@ -182,6 +182,46 @@ def test_base_spans_follow_their_patterns():
         assert pii.spans(text) == []
 
 
+def pattern_spans(text):
+    """The fixed kinds by their plain patterns and checks."""
+    digits = lambda s: [int(c) for c in s if c in "0123456789"]
+    luhn = lambda d: sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    found = [(m.start(), i, k, m.end()) for i, (k, (p, ok)) in enumerate(checks.items()) for m in re.finditer(p, text) if ok(m[0])]
+    return [(k, a, b) for a, _, k, b in sorted(found)]
+
+
+def test_base_spans_of_random_texts():
+    rng = np.random.default_rng(3)
+    parts = ["a", "@", ".", "-", "b.c", "10", "0", "255", "+", "(", ") ", " ", "4539148803436467", "1.2.3.4", "x@y.z", "é", "\n", "%"]
+    for n in list(rng.integers(1, 40, 4000)):
+        text = "".join(parts[int(k)] for k in rng.integers(0, len(parts), n))
+        assert pii.base_spans(text) == pattern_spans(text), text
+
+
+def test_very_long_and_crowded_texts():
+    assert pii.base_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)]
+    assert pii.base_spans("1.2.3." + "9" * 5000) == []
+    crowd = "mail a.b@c.de or 10.1.2.3, contact: Anna Berg 555 123 4567. " * 20_000  # made up; quadratic work would take hours
+    assert len(pii.spans(crowd)) == 80_000
+
+
+def test_names_beyond_the_list_are_found_in_context(spark):
+    # made-up contact lines; of the names only Maria is listed
+    names = ["Ahmed Khan", "José García", "Ólafur Þórsson", "Maria Smith"]
+    lines = [f"for this, contact: {names[i % 4]}, p{i}@example.com or +1 555 010 {1000 + i}" for i in range(200)]
+    plain = [f"It was sold by The Big Company in New York, order {10_000_000 + i}" for i in range(200)]
+    found = documents(spark, lines + plain).select("doc_id", "text", pii.candidate_spans("text").alias("spans"))
+    kept = found.select("doc_id", "text", pii.accepted(F.col("spans"), pii.fit(found)).alias("spans")).collect()
+    for r in kept:
+        assert [r.text[s.start : s.end] for s in r.spans if s.kind == "name"] == ([names[r.doc_id % 4]] if r.doc_id < 200 else [])
+
+
 def test_agreement_finds_phone_numbers_without_prefix(spark):
     # made-up contact lines and order lines
     contact = [f"phone 555 {i:03d} {7000 + i} or p{i}@example.com now" for i in range(80)]
@@ -204,8 +244,8 @@ def test_agreement_finds_phone_numbers_without_prefix(spark):
 def test_packing_keeps_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [" ".join(prose(i, 5 + 37 * i)) for i in range(40)] + ODD + [" " * 5000 + "x<|endoftext|>"]
+    texts += ["a<|endoftext|>b", "<|endoftext|>", " <|endoftext|> <|endoftext|>\n", "<|endof text|>"]
     whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    whole.encode_special_tokens = True
     ids = [np.array(whole.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in texts]
     rows = packing.pack(documents(spark, texts), 256, folder).collect()
     parts, sequences = defaultdict(dict), defaultdict(dict)
