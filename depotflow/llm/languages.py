@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # Labelled excerpts that the network is fitted on, at most, and their length.
 LABELLED = 8_000
 EXCERPT = 500
+# Languages that are told apart, at most; of more, the most frequent.
+LANGUAGES = 1_000
 
 # Widths of the filters, ascending, and filters of each width.
 WIDTHS = (2, 3, 4)
@@ -182,7 +184,8 @@ def fit(labelled: DataFrame, most: int = LABELLED) -> Network | None:
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
-    counts = counts.withColumn("wanted", most / F.count("*").over(Window.partitionBy(F.lit(0))))
+    counts = counts.orderBy(F.desc("texts"), "lang").limit(LANGUAGES)
+    counts = F.broadcast(counts.withColumn("wanted", most / F.count("*").over(Window.partitionBy(F.lit(0)))))
     order = F.xxhash64("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.char_length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
     hashed = usable.select("lang", order.alias("order"), F.substring(F.col("text"), start, F.lit(EXCERPT)).alias("text"))
