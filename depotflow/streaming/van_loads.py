@@ -11,11 +11,13 @@ recomputes only the load documents a micro-batch touches:
    ids;
 2. the (header id, tenant) keys in the batch are the touched documents;
    their per-document sums are recomputed from everything that has arrived
-   for them (ids rise with time, so a batch reads the few ranges it is in), with the same joins and sums as the batch fact, and stored
-   under (load day, batch id);
-3. the fact rows of the touched days are rebuilt from the newest sums of
-   each document of those days and replaced (dynamic partition overwrite
-   by date).
+   for them (ids rise with time, so a batch reads the few ranges it is in), with
+   the same joins and sums as the batch fact, and take the place of
+   their older sums in the days they were loaded on;
+3. the fact rows of those days are rebuilt from the sums and replaced (dynamic
+   partition overwrite by date).
+
+A batch of lines without accepted headers touches no day and changes nothing yet.
 
 Progress lives in the stream checkpoint; each step is idempotent, so a stop
 and restart at any point gives the same final table as one run.  When all
@@ -24,12 +26,13 @@ input is processed the fact equals the batch backfill over the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from depotflow.context import CODES, Codes
+from depotflow.operators.lineage import cut_lineage
 from depotflow.plans.facts import (
     VAN_LOAD_COLUMNS, accepted_status, roll_up_sums, van_load_lines, van_load_shape, van_load_sums,
 )
@@ -69,6 +72,10 @@ ARRIVED_HEADERS = "arrived_van_load_header"
 ARRIVED_LINES = "arrived_van_load_detail"
 DOC_SUMS = "van_load_document_sums"
 FACT = "van_loads"
+FACT_SCHEMA = (
+    "sc_code string, route_code string, reference_no string, date date, transaction timestamp_ntz, product_code string, "
+    "short_description string, tray bigint, bag bigint, piece bigint, load_value decimal(28,4)"
+)
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None,
@@ -87,8 +94,7 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
 
     Every write goes to folders owned by this batch id (arrivals) or to the
     day slices it touched (document sums, fact), so a replayed batch
-    rewrites exactly what it wrote before and nothing grows with history
-    except the scan of the arrival tables for the touched documents.
+    rewrites exactly what it wrote before.
     """
     for kind, table, schema in (("header", ARRIVED_HEADERS, HEADER_SCHEMA), ("line", ARRIVED_LINES, LINE_SCHEMA)):
         (
@@ -108,22 +114,19 @@ def apply_arrivals(src: Sources, store: TableStore, batch: DataFrame, batch_id:
     doc_lines = all_lines.join(touched, list(DOC_KEY), "left_semi")
     fresh = van_load_sums(van_load_lines(src, doc_heads, codes, lines=doc_lines), codes, extra_keys=DOC_KEY)
 
-    # A document's sums are stored under its load day and this batch id; a
-    # document's day never changes (its header rows are copies), so the
-    # newest batch of each document within a day holds its current sums.
-    (
-        fresh.withColumn("day", F.to_date("Date")).withColumn("batch", F.lit(batch_id))
-        .hint("rebalance", "day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch").parquet(store.path(DOC_SUMS))
-    )
+    fresh = cut_lineage(fresh.withColumn("day", F.to_date("Date")))
     # Calendar days are few (one per day of history): the touched ones come
     # back to the driver as a short list.
-    days = [r.day for r in store.spark.read.parquet(store.path(DOC_SUMS)).where(F.col("batch") == batch_id)
-            .select("day").distinct().collect()]
+    days = [r.day for r in fresh.select("day").distinct().collect()]
     if not days:
         return
-    store.replace_slices(van_load_shape(roll_up_sums(current_document_sums(store, days))), FACT, "date")
+    sums = fresh
+    if store.exists(DOC_SUMS):
+        # A document's day never changes, as its header rows are copies.
+        others = store.read(DOC_SUMS).where(F.col("day").isin(days)).join(fresh.select(*DOC_KEY), list(DOC_KEY), "left_anti")
+        sums = cut_lineage(others.unionByName(fresh))
+    store.replace_slices(sums, DOC_SUMS, "day")
+    store.replace_slices(van_load_shape(roll_up_sums(sums.drop("day"))), FACT, "date")
 
 
 def arrived(store: TableStore, table: str, schema: T.StructType) -> DataFrame:
@@ -132,15 +135,6 @@ def arrived(store: TableStore, table: str, schema: T.StructType) -> DataFrame:
     return store.spark.read.schema(stored).parquet(store.path(table))
 
 
-def current_document_sums(store: TableStore, days: list) -> DataFrame:
-    """Per-document sums of the given load days, newest batch per document."""
-    sums = store.read(DOC_SUMS).where(F.col("day").isin(days))
-    newest = F.max("batch").over(Window.partitionBy(*DOC_KEY))
-    return sums.withColumn("__newest", newest).where(F.col("batch") == F.col("__newest")).drop(
-        "__newest", "batch", "day"
-    )
-
-
 def start_van_load_stream(
     spark: SparkSession,
     src: Sources,
@@ -175,5 +169,8 @@ def start_van_load_stream(
 
 
 def maintained_fact(store: TableStore) -> DataFrame:
-    """The maintained fact as a table read, in output column order."""
+    """The maintained fact as a table read, in output column order; no rows before
+    the first accepted load has arrived."""
+    if not store.exists(FACT):
+        return store.spark.createDataFrame([], FACT_SCHEMA)
     return store.read(FACT).select(*VAN_LOAD_COLUMNS)

@@ -77,3 +77,21 @@ def test_van_load_stream_equals_backfill(spark, data_root, tmp_path):
     want = queries.van_loads_backfill(spark, root).collect()
     assert bag(got) == bag(want)
     assert len(want) > 0
+
+
+def test_van_load_stream_started_with_lines_only(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    hdir, ldir = str(tmp_path / "heads"), str(tmp_path / "lines")
+    store, ck, src = TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "checkpoint"), Sources(spark, root)
+    heads = spark.read.parquet(f"{root}/van_load_header.parquet")
+    heads.where("false").write.parquet(hdir)
+    _arrive(spark.read.parquet(f"{root}/van_load_detail.parquet"), ldir, 1, 1)
+    want = queries.van_loads_backfill(spark, root)
+    start_van_load_stream(spark, src, hdir, ldir, store, ck).awaitTermination()
+    assert maintained_fact(store).schema.simpleString() == want.schema.simpleString() and maintained_fact(store).isEmpty()
+    _arrive(heads.where("Status = 'R'"), hdir, 1, 2)
+    start_van_load_stream(spark, src, hdir, ldir, store, ck).awaitTermination()
+    assert maintained_fact(store).isEmpty()
+    _arrive(heads.where("Status <> 'R' OR Status IS NULL"), hdir, 3, 3)
+    start_van_load_stream(spark, src, hdir, ldir, store, ck, max_files_per_trigger=1).awaitTermination()
+    assert bag(maintained_fact(store).collect()) == bag(want.collect())
