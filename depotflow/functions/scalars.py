@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Weekday and week tokens of an encoded visit plan, with their flag names.
 VISIT_DAY_TOKENS = (("MON", "MON"), ("TUE", "TUE"), ("WED", "WED"), ("THU", "THU"), ("FRI", "FRI"), ("SAT", "SAT"), ("SUN", "SUN"))
-VISIT_WEEK_TOKENS = (("W1", "wk1"), ("W2", "wk2"), ("W3", "wk3"), ("W4", "wk4"))
+VISIT_WEEK_TOKENS = (("wk1", "wk1"), ("wk2", "wk2"), ("wk3", "wk3"), ("wk4", "wk4"))
 
 
 def _c(x: str | Column) -> Column:

@@ -19,10 +19,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.context import RunContext
 from depotflow.operators.quality import expect
-from depotflow.plans import audit, channels, facts, field, masters, retailers, routes
+from depotflow.plans import (
+    assignments, audit, channels, facts, field, masters, open_items, payroll, retailers, routes, scopes,
+)
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import Sources
 
@@ -92,6 +95,27 @@ def _load_trips(name: str, key: tuple[str, ...], build) -> Callable[[Sources, Ta
     return load
 
 
+def load_trip_settlements_recent(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+    """The last 30 days of the stored trip settlements, so it runs after their load.
+    The day filter reaches the partitions, and older ones are not read."""
+    recent = store.read("trip_settlements").where(F.col("created_on") >= ctx.day - dt.timedelta(days=field.SETTLED_DAYS))
+    store.overwrite(recent, "trip_settlements_recent")
+    return LoadResult("trip_settlements_recent", "overwrite", store.read("trip_settlements_recent").count())
+
+
+def load_unclosed_route_days(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+    store.overwrite(field.unclosed_route_days(src, ctx.day), "unclosed_route_days")
+    return LoadResult("unclosed_route_days", "overwrite", store.read("unclosed_route_days").count())
+
+
+def load_payroll_sales(src: Sources, store: TableStore, ctx: RunContext) -> LoadResult:
+    """Replaces the business day and the day before, as sales are corrected for a day."""
+    before = ctx.day - dt.timedelta(days=1)
+    store.replace_range(payroll.payroll_sales(src, ctx.day), "payroll_sales", "date", before, ctx.day)
+    rows = sum(store.slice_count("payroll_sales", "date", day) for day in (before, ctx.day))
+    return LoadResult("payroll_sales", "slices date", rows)
+
+
 DAILY_FACTS = {
     "van_loads": load_van_loads,
     "credit_balances": load_credit_balances,
@@ -101,7 +125,10 @@ DAILY_FACTS = {
     "van_loads_pending": load_van_loads_pending,
     "visits": _load_slice("visits", "visit_date", field.visits),
     "trip_settlements": _load_trips("trip_settlements", field.TRIP_KEY, field.trip_settlements),
+    "trip_settlements_recent": load_trip_settlements_recent,
     "settlement_payments": _load_trips("settlement_payments", field.PAYMENT_KEY, field.settlement_payments),
+    "unclosed_route_days": load_unclosed_route_days,
+    "payroll_sales": load_payroll_sales,
     "van_unloads": _load_slice("van_unloads", "date", field.van_unloads),
     "goods_receipts": _load_slice("goods_receipts", "receipt_date", field.goods_receipts),
 }
@@ -150,6 +177,12 @@ MASTERS = {
     "user_access": (masters.user_access, ()),
     "channel_hierarchy": (channels.channel_hierarchy, ()),
     "retailers": (retailers.retailers, ()),
+    "bill_discount_scope": (scopes.bill_discount_scope, ()),
+    "segment_sku_tags": (scopes.segment_sku_tags, ()),
+    "supervisor_routes": (assignments.supervisor_routes, ()),
+    "retailer_route_comparison": (assignments.retailer_route_comparison, ()),
+    "distributor_users": (assignments.distributor_users, ()),
+    "visit_plans": (assignments.visit_plans, ()),
 }
 
 
@@ -165,6 +198,59 @@ def master_data_refresh(src: Sources, store: TableStore) -> tuple[list[LoadResul
     return results, rules
 
 
+# -- open items and their histories ----------------------------------------------
+
+OPEN_ITEMS = {
+    "open_employee_vouchers": open_items.employee_vouchers,
+    "open_expenses": open_items.expenses,
+    "tray_vouchers": open_items.tray_vouchers,
+}
+# Each open-item table with the history that keeps its dated copies, in archive order.
+HISTORIES = {
+    "open_employee_vouchers": "employee_voucher_history",
+    "open_expenses": "expense_history",
+    "tray_vouchers": "tray_voucher_history",
+}
+ARCHIVE_SCHEMA = "history string, storeday date, status string, rows bigint, error string"
+
+
+class ArchiveStopped(RuntimeError):
+    """An archive step failed; ``report`` says what was stored before it."""
+
+    def __init__(self, report: list[tuple]):
+        super().__init__(next(row[4] for row in report if row[2] == "failed"))
+        self.report = report
+
+
+def load_open_items(src: Sources, store: TableStore, as_of: dt.date) -> list[LoadResult]:
+    """Rewrite the open-item tables as they stand on ``as_of``."""
+    results = []
+    for name, build in OPEN_ITEMS.items():
+        store.overwrite(build(src, as_of), name)
+        results.append(LoadResult(name, "overwrite", store.read(name).count()))
+    return results
+
+
+def archive_open_items(store: TableStore, storeday: dt.date) -> list[tuple]:
+    """Keep the present rows of each open-item table under ``storeday`` in its history.
+
+    Running a day again replaces its copy; other days stay.  The histories are
+    written one after another.  The first failure stops the archive: those before
+    it are stored, those after it untouched, and ``ArchiveStopped`` carries the
+    report.  Returns a row per history, as in ``ARCHIVE_SCHEMA``.
+    """
+    done: list[tuple] = []
+    for name, history in HISTORIES.items():
+        try:
+            store.snapshot(store.read(name), history, storeday)
+            done.append((history, storeday, "stored", store.slice_count(history, "storeday", storeday), None))
+        except Exception as error:
+            left = list(HISTORIES.values())[len(done) + 1 :]
+            later = [(other, storeday, "not run", None, None) for other in left]
+            raise ArchiveStopped([*done, (history, storeday, "failed", None, str(error)), *later]) from error
+    return done
+
+
 # -- change audit ----------------------------------------------------------------
 
 

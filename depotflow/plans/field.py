@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.scalars import pack_split
-from depotflow.operators.filters import on_day, trailing_days
+from depotflow.operators.filters import active, on_day, trailing_days
 from depotflow.sources.tables import Sources
 
 VISIT = (
@@ -25,6 +25,7 @@ TRIP = (
     "Trip_Id bigint, Trip_Record_Id bigint, Sales_Center_Id bigint, Route_Id bigint, Status string, "
     "Mobile_Date timestamp_ntz, Created_Date timestamp_ntz, Instance string, Active boolean"
 )
+TRIP_END = "Sales_Center_Id bigint, Route_Id bigint, Trip_End timestamp_ntz, Instance string"
 STOCK_SETTLEMENT = (
     "Trip_Record_Id bigint, Route_Stock_Settlement_Header_Id bigint, Total_Variance_Amount decimal(18,4), "
     "Instance string, Active boolean"
@@ -58,6 +59,8 @@ PAYMENT_METHODS = (
 # Unload reasons, by the quantity they count to.
 UNLOAD_REASONS = {"fresh_qty": 0, "cold_qty": 1035, "damaged_qty": 1003, "non_salable_qty": 1002}
 SETTLED_DAYS = 30
+# Status text of a route day that was synchronised but never closed.
+UNCLOSED = "Sincronización sin cierre de día"
 
 TRIP_KEY = ("trip_id", "sales_center_code", "created_on")
 PAYMENT_KEY = ("sales_center_code", "route_code", "created_date", "payment_method", "created_on")
@@ -109,6 +112,33 @@ def visits(src: Sources, day: dt.date) -> DataFrame:
     )
 
 
+def unclosed_route_days(src: Sources, day: dt.date) -> DataFrame:
+    """Active routes and days of the last 30 on which a shop was visited, but no trip
+    of the route ended on the day the visit did; distinct.  A visit without an end
+    counts as unclosed."""
+    place = ["Sales_Center_Id", "Route_Id", "Instance"]
+    days = src.optional("retailer_visit_header", VISIT).where(trailing_days("Visit_Date", day, SETTLED_DAYS)).select(
+        *place, F.to_date("Visit_Date").alias("visit_date"), F.to_date("Exit_Time").alias("ended")
+    )
+    ends = src.optional("trip", TRIP_END).where(trailing_days("Trip_End", day, SETTLED_DAYS)).select(*place, F.to_date("Trip_End").alias("ended"))
+    running = src.table("route").where(active()).select(*place, "Route_Code", "Route_Name")
+    return (
+        days.distinct().join(ends, [*place, "ended"], "left_anti")
+        .join(_centres(src), ["Sales_Center_Id", "Instance"])
+        .join(running, place)
+        .select(
+            F.col("Sales_Center_Code").alias("sales_center_code"),
+            F.col("Sales_Center_Name").alias("sales_center_name"),
+            F.col("Route_Code").alias("route_code"),
+            F.col("Route_Name").alias("route_name"),
+            "visit_date",
+            F.lit(UNCLOSED).alias("status"),
+            F.col("Instance").alias("instance"),
+        )
+        .distinct()
+    )
+
+
 def _settled_trips(src: Sources, day: dt.date) -> DataFrame:
     """Trips created in the last 30 days with their settlements; all joined rows
     share the trip's tenant and active flag."""

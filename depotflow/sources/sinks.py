@@ -7,6 +7,7 @@ daily jobs need are:
 * ``replace_slice``    - replace the rows of one value of a partition column
                          (one business day, one store day), creating the
                          table on first run; an empty result empties the day;
+* ``replace_range``    - the same for all values from one to another;
 * ``replace_slices``   - replace every partition value present in a result
                          (backfills);
 * ``upsert``           - update matching keys (NULL-safe), insert the rest,
@@ -107,24 +108,32 @@ class TableStore:
     # -- slice loads -------------------------------------------------------
 
     def replace_slice(self, df: DataFrame, name: str, column: str, value) -> None:
-        """Replace the ``column = value`` slice with ``df``.
+        """Replace the ``column = value`` slice with ``df``; see ``replace_range``."""
+        self.replace_range(df, name, column, value, value)
 
-        A row of ``df`` outside the slice is an error, and then nothing is
-        replaced.  The table is created on first run; running the same slice
-        twice equals running it once; other slices are untouched.
+    def replace_range(self, df: DataFrame, name: str, column: str, first, last) -> None:
+        """Replace the slices from ``first`` to ``last``, both included, with ``df``.
+
+        A row of ``df`` outside them is an error, and then nothing is replaced.
+        Slices that ``df`` has no rows for end up empty.  The table is created on
+        first run; running the same range twice equals running it once; other slices
+        are untouched.  New rows are in place before any slice is emptied.
         """
-        if value is None:
+        if first is None or last is None:
             raise ValueError("a slice value cannot be NULL")
-        message = F.concat(F.lit(f"{name}: a row belongs to {column} = "), F.coalesce(F.col(column).cast("string"), F.lit("NULL")),
-                           F.lit(f", not {value}"))
-        inside = F.when(F.col(column).eqNullSafe(F.lit(value)), F.lit(True)).otherwise(
-            F.raise_error(message).cast("boolean")
-        )
-        rows = cut_lineage(df.where(inside))
-        if rows.isEmpty():
-            self._empty_slice(rows.schema, name, column, value)
-        else:
+        found = F.coalesce(F.col(column).cast("string"), F.lit("NULL"))
+        span = f"{first}" if first == last else f"{first} to {last}"
+        message = F.concat(F.lit(f"{name}: a row belongs to {column} = "), found, F.lit(f", not {span}"))
+        within = F.col(column).between(F.lit(first), F.lit(last))
+        rows = cut_lineage(df.where(F.when(within, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))))
+        filled = {r[0] for r in rows.select(column).distinct().collect()}
+        stale = set()
+        if self.exists(name):
+            stale = {r[0] for r in self.read(name).where(within).select(column).distinct().collect()} - filled
+        if filled:
             self.replace_slices(rows, name, column)
+        for value in stale if filled else stale | {first}:
+            self._empty_slice(rows.schema, name, column, value)
 
     def _empty_slice(self, schema: T.StructType, name: str, column: str, value) -> None:
         """Remove the rows of one slice; creates the table if it is missing."""

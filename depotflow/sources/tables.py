@@ -9,6 +9,8 @@ filters into the Parquet scan, so plans should filter and project right after
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +58,7 @@ RAW_SCHEMAS = {
     "app_user": (
         "`User_Id` bigint, `User_Code` string, `First_Name` string, `Middle_Name` string, "
         "`Last_Name` string, `User_Type_Id` bigint, `User_Position_Level_Id` bigint, "
-        "`Sales_Center_Id` bigint, `Role_Id` bigint, `Flex_2` string, `Instance` string, "
+        "`Sales_Center_Id` bigint, `Role_Id` bigint, `Flex_2` string, `Contact_Person_Id` bigint, `Instance` string, "
         "`Active` boolean, `Created_Date` timestamp_ntz, `Modified_Date` timestamp_ntz"
     ),
     "user_route_mapping": (
@@ -114,21 +116,28 @@ RAW_SCHEMAS = {
 
 
 class Sources:
-    """Named raw tables from a Parquet folder or a catalog schema."""
+    """Named raw tables from a Parquet folder or a catalog schema.
+
+    ``tables`` gives some as DataFrames: they add to those of the folder or schema,
+    or take their place."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, *, schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, *, schema: str | None = None, tables: Mapping[str, DataFrame] | None = None
+    ):
         if (root is None) == (schema is None):
             raise ValueError("give exactly one of root (a folder) or schema (a catalog schema)")
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.schema = schema
-        self._frames: dict[str, DataFrame] = {}
+        self._frames = {name: normalise_flags(df) for name, df in (tables or {}).items()}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         """Whether the optional raw table ``name`` is present."""
+        if name in self._frames:
+            return True
         if self.root is None:
             return self.spark.catalog.tableExists(f"{self.schema}.{name}")
         jvm = self.spark.sparkContext._jvm
