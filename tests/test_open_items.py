@@ -8,7 +8,7 @@ import pytest
 from depotflow import loads
 from depotflow.plans import open_items, payroll
 from depotflow.sources import TableStore
-from tests.test_field import CENTRES, CODES, USERS, build, rows  # noqa: F401
+from tests.test_field import CENTRES, CODES, USERS, build, rows
 
 DAY = dt.date(2025, 3, 10)
 AT = dt.datetime(2025, 3, 9, 9)
@@ -46,12 +46,12 @@ RAW = {
 
 
 @pytest.fixture
-def src(build):  # noqa: F811
+def src(build):
     centres = [{**CENTRES[0], "Legal_Enitity_Id": 7}]
     return build(RAW, sales_center=centres, list_value=LISTS)
 
 
-def test_open_items(src, build):  # noqa: F811
+def test_open_items(src, build):
     got = {r["voucher_number"]: r for r in rows(open_items.employee_vouchers(src, DAY))}
     assert set(got) == {"a", "b", "c", "first"}
     assert (got["a"]["user_code"], got["a"]["employee_name"], got["a"]["organisation"]) == ("V1", "Ana Ruiz", "BM")
@@ -88,7 +88,7 @@ def sale(day, seller="V1", backup="V1", parent=1, position=604, amount=5):
     return (parent, position, "021", dt.datetime(2025, 3, day, 10), "0005", seller, "Ana", backup, "Bea", D(amount), "National")
 
 
-def test_payroll_replaces_two_days_at_once(spark, build, tmp_path):  # noqa: F811
+def test_payroll_replaces_two_days_at_once(spark, build, tmp_path):
     table = lambda *sales: build({"employee_payroll": (payroll.PAYROLL, list(sales))}, list_value=LISTS)
     first = table(sale(8), sale(9), sale(9, backup="V2", parent=3), sale(10, backup=None, parent=9, position=1), sale(11))
     got = {(str(r["date"]), r["status"], r["organisation"], r["job_position"]) for r in rows(payroll.payroll_sales(first, DAY))}
