@@ -6,7 +6,8 @@ flag, creator and editor (code and full name), both stamps, four
 activity-log fields, a module label and the tenant.  The feeds are unioned,
 stamped with the ingestion time and merged into the change log on
 ``(code, modified_date, module, instance)``, keeping the first ingestion
-time of a record that is seen again.
+time of a record that is seen again.  Product edits are appended instead: an edit
+has a record for each activity logged with it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ CHANGE_COLUMNS = (
     "module", "instance",
 )
 CHANGE_KEY = ("code", "modified_date", "module", "instance")
+PRODUCT_MODULE = "01_Product"
 
 
 def change_records(
@@ -86,7 +88,7 @@ def plant_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
 
 
 def feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
-    """Every change feed the raw tables support."""
+    """Every change feed that is merged into the log."""
     from depotflow.plans import audit_scopes
 
     return [
@@ -97,11 +99,13 @@ def feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
 
 
 def change_batch(src: Sources, window: tuple[dt.date, dt.date], run_ts: dt.datetime) -> DataFrame:
-    """All feeds of one window, one record per change key, stamped with the
-    ingestion time.  Records sharing a key keep the smallest description
-    and editor (a fixed order, so reruns keep the same one)."""
+    """All feeds of one window, stamped with the ingestion time.  Merged feeds give
+    one record per change key: the one with the smallest description and editor
+    (a fixed order, so reruns keep the same one)."""
+    from depotflow.plans.audit_scopes import product_changes
+
     union = reduce(DataFrame.unionByName, feeds(src, window))
-    one = dedupe(union, list(CHANGE_KEY))
+    one = dedupe(union, list(CHANGE_KEY)).unionByName(product_changes(src, window))
     return one.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp_ntz"))
 
 
@@ -109,8 +113,12 @@ def merge_change_log(store: TableStore, batch: DataFrame, name: str = "catalogue
     """Merge a change batch into the log on the change key (NULL-safe).
 
     Matched records are updated but keep the ingestion time they were first
-    seen with; new records are inserted; nothing is deleted.  The log is
-    partitioned by the day of the change, so a run rewrites its window's days.
+    seen with; new records are inserted; nothing is deleted.  Product edits are
+    appended, but for those that the log already holds from an overlapping
+    window.  The log is partitioned by the day of the change, so a run reads and
+    writes its window's days.
     """
     dated = batch.withColumn("modified_day", F.to_date("modified_date"))
-    store.upsert(dated, name, [*CHANGE_KEY, "modified_day"], "modified_day", keep_first=("ingestion_timestamp",))
+    appended = F.col("module") == PRODUCT_MODULE
+    store.upsert(dated.where(~appended), name, [*CHANGE_KEY, "modified_day"], "modified_day", keep_first=("ingestion_timestamp",))
+    store.append_new(dated.where(appended), name, [*CHANGE_COLUMNS, "modified_day"], partition_by="modified_day")

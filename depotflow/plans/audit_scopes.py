@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.operators.filters import active
 from depotflow.operators.joins import same_minute_join
-from depotflow.plans.audit import change_records
-from depotflow.plans.routes import staffed_routes
+from depotflow.plans.audit import PRODUCT_MODULE, change_records
+from depotflow.plans.routes import route_types, staffed_routes
 from depotflow.sources.tables import Sources
 
 
@@ -30,16 +30,22 @@ def route_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
 
 
 def lead_time_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
-    """Routes in the lead-time scope (depot code / route type; route stamps)."""
+    """Routes in the lead-time scope (depot code / route type; route stamps): active
+    routes of an active type.  Without the group table every type counts, and is
+    shown by its id."""
     centres = src.table("sales_center").where(active() & F.col("Sales_Center_Code").isNotNull()).select(
         "Sales_Center_Id", "Instance", "Sales_Center_Code"
     )
     scoped = (
         src.table("route").where(active() & F.col("Group_Id").isNotNull())
         .join(centres, ["Sales_Center_Id", "Instance"], "inner")
+        .withColumn("route_type", F.col("Group_Id").cast("string"))
     )
+    if src.has("group"):
+        types = route_types(src).where(active()).select("Group_Id", "Instance", "route_type")
+        scoped = scoped.drop("route_type").join(types, ["Group_Id", "Instance"])
     return change_records(scoped, src.table("app_user"), "M28_RouteTypeLeadTime", window,
-                          code="Sales_Center_Code", description="Group_Id")
+                          code="Sales_Center_Code", description="route_type")
 
 
 def product_sequence_changes(src: Sources, window: tuple[dt.date, dt.date], codes: Codes = CODES) -> DataFrame:
@@ -117,7 +123,7 @@ def product_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
         "User_Id bigint, Date timestamp_ntz, Log_User_Activity_Id bigint, Log_User_Activity_IP string, "
         "Activity_Code string, Module_Name string, Instance string",
     ).where("Module_Name IS NOT NULL")
-    edits = change_records(src.table("product"), src.table("app_user"), "01_Product", window,
+    edits = change_records(src.table("product"), src.table("app_user"), PRODUCT_MODULE, window,
                            code="Product_Code", description="Full_Description")
     taken = ["log_user_activity_id", "log_user_activity_ip", "activity_code", "module_name"]
     logged = logged.select("User_Id", F.col("Instance").alias("log_instance"), "Date", *[F.col(c).alias(c) for c in taken])
@@ -136,7 +142,6 @@ def more_feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]
         salability_changes(src, window),
         plant_centre_changes(src, window),
         channel_changes(src, window),
-        product_changes(src, window),
     ]
 
 

@@ -19,9 +19,10 @@ from depotflow.sources.tables import Sources
 
 
 def snapshot_context(src: Sources) -> RunContext:
-    """Run dates for a folder snapshot: the day of its newest van load."""
+    """Run dates for a folder snapshot: the day of its newest van load, or yesterday
+    where there is none."""
     day = src.table("van_load_header").agg(F.max(F.to_date("Date"))).first()[0]
-    return RunContext.for_day(day)
+    return RunContext.for_day(day) if day else RunContext.yesterday()
 
 
 def van_loads(spark: SparkSession, root: str) -> DataFrame:

@@ -89,18 +89,26 @@ class TableStore:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
+    def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Append rows, matching columns by name."""
         if self.exists(name):
             cols = self.read(name).columns
             df = df.select(*cols)
-        df.write.mode("append").parquet(self.path(name))
+        w = df.write.mode("append")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(self.path(name))
 
-    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> None:
+    def append_new(self, df: DataFrame, name: str, keys: list[str], partition_by: str | None = None) -> None:
         """Append only rows whose ``keys`` (NULL-safe) are not in the table
-        yet, so overlapping windows do not repeat rows."""
+        yet, so overlapping windows do not repeat rows.  Of a partitioned table only
+        the partitions that ``df`` has rows for are read."""
         if self.exists(name):
             target = self.read(name)
+            if partition_by:
+                df = cut_lineage(df)
+                touched = [r[0] for r in df.select(partition_by).distinct().collect() if r[0] is not None]
+                target = target.where(F.col(partition_by).isin(touched) | F.col(partition_by).isNull())
             cond = [df[k].eqNullSafe(target[k]) for k in keys]
             df = cut_lineage(df.join(target.select(*keys), cond, "left_anti"))
         self.append(df, name)
