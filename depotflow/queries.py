@@ -358,3 +358,40 @@ def audit_products(spark: SparkSession, root: str) -> DataFrame:
 
     src = Sources(spark, root)
     return audit_scopes.product_changes(src, snapshot_context(src).window)
+
+
+def credit_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Open credit of each shop by invoice age at the last six month ends."""
+    from depotflow.plans import credit
+
+    return credit.credit_ageing(Sources(spark, root))
+
+
+def product_tree_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales of every product and every node above it."""
+    from depotflow.plans import product_sales
+
+    return product_sales.product_tree_sales(Sources(spark, root))
+
+
+def load_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Quantities to load at each depot in the last seven days of accepted loads."""
+    from depotflow.plans import forecast
+
+    return forecast.load_forecast(Sources(spark, root))
+
+
+def retailer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Shop records grouped by the shop they describe."""
+    from depotflow.plans import identities
+
+    return identities.retailer_identities(Sources(spark, root))
+
+
+def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Broken ids per link of the raw tables; their rows are kept in a new folder."""
+    from depotflow.operators.lineage import work_folder
+    from depotflow.plans import integrity
+    from depotflow.sources.sinks import TableStore
+
+    return integrity.reference_integrity(Sources(spark, root), TableStore(spark, work_folder(spark, "integrity")))
