@@ -30,8 +30,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.graphs import components
-from depotflow.llm.tables import stored, unbounded
+from depotflow.operators.components import components
+from depotflow.llm.tables import unbounded
+from depotflow.operators.lineage import stored
 from depotflow.llm.words import WordHashes, in_parts, mixed
 
 # Chance that two documents just at the threshold share no band.

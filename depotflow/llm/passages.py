@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.tables import stored, unbounded
+from depotflow.llm.tables import unbounded
+from depotflow.operators.lineage import stored
 from depotflow.llm.words import WordHashes, in_parts, mixed
 
 WINDOW = 50

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm import infill, languages, minhash, mixing, packing, passages, pii, quality, sharding, warc
-from depotflow.llm.tables import WORD, read_table, stored
-from depotflow.operators.lineage import work_folder
+from depotflow.llm.tables import WORD, read_table
+from depotflow.operators.lineage import stored, work_folder
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +45,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 50-word windows of earlier ones."""
     outline, changed = passages.remove_repeats(read_table(spark, root, "documents"))
     changed = changed.select("doc_id", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    changed = changed.dropDuplicates(["doc_id"])  # repeated rows fare alike
     nothing = F.sha2(F.lit("").cast("binary"), 256)
     return outline.join(changed, "doc_id", "left").select(
         "doc_id",

@@ -21,9 +21,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Labelled texts the forest and the dictionary are fitted on, at most.
 LABELLED = 50_000
+# Characters kept on both sides of a labelled candidate.
+NEARBY = 100
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 # A name and its equals sign at the start of such a run.
@@ -46,7 +49,7 @@ def is_candidate(value: str) -> bool:
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of each candidate, in order."""
+    """Start and end of each candidate, in order; overlapping ones are one."""
     found = set()
     for m in CANDIDATE.finditer(text):
         if is_candidate(m[0]):
@@ -58,7 +61,27 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
             end = start + len(m["bare"].rstrip(",;\"'"))
         if start < end:
             found.add((start, end))
-    return sorted(found)
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if merged and start < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def surroundings(text: str) -> str:
+    """The candidates of a text with what stands around them; the rest is left out."""
+    parts, done = [], 0
+    for start, end in candidate_spans(text):
+        parts.append(text[max(done, start - NEARBY) : end + NEARBY])
+        done = end + NEARBY
+    return "".join(parts)
+
+
+@F.pandas_udf(StringType())
+def candidate_surroundings(texts: pd.Series) -> pd.Series:
+    return texts.map(surroundings)
 
 
 def _kind(c: str) -> int:
@@ -123,7 +146,7 @@ def train(labelled: DataFrame, seed: int = 0) -> tuple[RandomForestClassificatio
     pseudo-random selection is used.  Unless both labels occur there is nothing to
     tell apart, and no forest."""
     chosen = labelled.where("text IS NOT NULL AND is_secret IS NOT NULL")
-    chosen = chosen.select("doc_id", F.substring("text", 1, 400).alias("text"), F.col("is_secret").cast("double"))
+    chosen = chosen.select("doc_id", candidate_surroundings("text").alias("text"), F.col("is_secret").cast("double"))
     rows = chosen.orderBy(F.xxhash64("doc_id", "text", F.lit(seed)), "is_secret").limit(LABELLED).toPandas()
     dictionary = learn_dictionary(rows["text"])
     if rows["is_secret"].nunique() < 2:

@@ -13,6 +13,7 @@ import heapq
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Virtual slots.  Fixed for the life of a corpus: changing it moves records.
 SLOTS = 8192
@@ -87,14 +88,28 @@ def map_rows(sums: list[tuple[int, int, int]], where: dict[int, int], version: i
     return rows
 
 
-def save_map(spark: SparkSession, rows: list[tuple], folder: str) -> DataFrame:
+def save_map(spark: SparkSession, rows: list[tuple], folder: str, version: int) -> DataFrame:
     """Add a version to the map table in ``folder`` and return that version.
     Earlier versions stay, so a reader can pin one."""
-    version = rows[0][0] if rows else 0
+    table = spark.createDataFrame(rows, MAP_SCHEMA).drop("version")
     path = f"{folder.rstrip('/')}/version={version:06d}"
-    table = spark.createDataFrame(rows, MAP_SCHEMA)
-    table.drop("version").coalesce(1).write.parquet(path)
-    return spark.read.schema(table.drop("version").schema).parquet(path).withColumn("version", F.lit(version))
+    table.coalesce(1).write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path).withColumn("version", F.lit(version))
+
+
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The newest stored version and its shard of each slot; 0 and none where no map
+    is stored."""
+    try:
+        maps = spark.read.schema(MAP_SCHEMA).parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    version = maps.agg(F.max("version")).first()[0]
+    if version is None:
+        return 0, {}
+    return version, dict(maps.where(F.col("version") == version).select("virtual_slot", "shard").collect())
 
 
 def assign(records: DataFrame, slot_map: DataFrame) -> DataFrame:
@@ -124,10 +139,15 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def shard(records: DataFrame, shards: int, folder: str) -> DataFrame:
-    """Deal measured records to shards ``0`` to ``shards - 1`` of near-equal
-    bytes and store the map as version 1 in ``folder``.  ``records`` is read
-    twice.  An empty table gives no rows; repeated ids share a slot, each row
-    with its own place."""
+    """Deal measured records to shards ``0`` to ``shards - 1`` of near-equal bytes.
+
+    The first map is stored in ``folder`` as version 1.  Where one is stored already, as
+    for a corpus that has grown or gets more shards, the newest is edited and
+    saved as the next version; records of slots that stay keep their shard.
+    ``records`` is read twice.  An empty table gives no rows; repeated ids share a
+    slot, each row with its own place."""
+    spark = records.sparkSession
     sums = slot_sums(records)
-    slot_map = save_map(records.sparkSession, map_rows(sums, spread(sums, shards), 1), folder)
-    return assign(records, slot_map)
+    version, stored = newest_map(spark, folder)
+    where = rebalance(sums, stored, shards) if stored else spread(sums, shards)
+    return assign(records, save_map(spark, map_rows(sums, where, version + 1), folder, version + 1))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.lineage import work_folder
-
 # A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,16 +13,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the cluster's shared checkpoint folder and
-    read it back, so that later steps neither repeat its work nor depend on
-    the executors that did it."""
-    spark = df.sparkSession
-    path = f"{work_folder(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unbounded(df: DataFrame) -> DataFrame:
     """Mark a join side that grows with the corpus: it is never broadcast, also
     not while it happens to be small, so a job moves data alike at every size."""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.files import reading, writing
-from depotflow.llm.tables import stored
+from depotflow.operators.lineage import stored
 
 # Payloads under this size are stored again rather than referred to.
 LEAST_SHARED = 100
@@ -69,7 +69,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
 def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``), one gzip
     stream per partition.  Returns the ``archive`` names.  NULL html is an empty
-    payload; other columns are left out."""
+    payload; other columns are left out.  Repeated rows of the first page with a
+    payload are responses each, as neither comes before the other."""
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name = f"{folder}/{uuid.uuid4().hex}.warc.gz"

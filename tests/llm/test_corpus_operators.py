@@ -347,6 +347,21 @@ def test_shards_are_even_and_numbered(spark, tmp_path):
     assert sharding.shard(records.where("false"), 6, str(tmp_path / "none")).count() == 0
 
 
+def test_growth_edits_the_stored_map(spark, tmp_path):
+    docs = documents(spark, [" ".join(prose(i, 1 + i % 90)) for i in range(1200)])
+    records = sharding.measured(docs).cache()
+    first = {r.doc_id: r.shard for r in sharding.shard(records.where("doc_id < 1000"), 6, str(tmp_path / "m")).collect()}
+    grown = sharding.shard(records, 7, str(tmp_path / "m")).collect()
+    assert sharding.newest_map(spark, str(tmp_path / "m"))[0] == 2
+    moved = [r for r in grown if first.get(r.doc_id, r.shard) != r.shard]
+    assert len(grown) == 1200 and 0 < len(moved) < 0.35 * 1200
+    loads = Counter()
+    for r in grown:
+        loads[r.shard] += r.size
+    assert set(loads) == set(range(7)) and max(loads.values()) - min(loads.values()) <= 2 * max(r.size for r in grown)
+    assert {r.version for r in spark.read.parquet(str(tmp_path / "m")).collect()} == {1, 2}
+
+
 def test_rebalancing_moves_few_slots():
     rng = np.random.default_rng(1)
     sums = [(slot, int(size), 1) for slot, size in enumerate(rng.integers(500, 1500, 4000))]
@@ -365,6 +380,14 @@ def test_rebalancing_moves_few_slots():
 # -- secrets -----------------------------------------------------------------------
 
 
+def test_overlapping_candidates_are_one_and_training_sees_whole_texts():
+    text = 'password = "abcdefgh12345678ijkl!x9"'  # made up
+    assert [text[a:b] for a, b in secrets.candidate_spans(text)] == ["abcdefgh12345678ijkl!x9"]
+    far = "word " * 500 + text + " word" * 500
+    assert text in secrets.surroundings(far) and len(secrets.surroundings(far)) < 300
+    assert secrets.surroundings("nothing here") == ""
+
+
 def test_assigned_values_are_candidates():
     # made-up passwords and keys
     values = {
