@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import minhash, mixing, packing, pii, quality
 from depotflow.llm.queries import source_weights
-from depotflow.llm.tables import WORD, read_table, stored, unbounded
+from depotflow.llm.tables import WORD, read_table, unbounded
+from depotflow.operators.lineage import stored
 
 # Part of the words that the mix takes.  After deduplication none is taken twice.
 MIX_SHARE = 0.8
