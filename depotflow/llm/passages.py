@@ -117,19 +117,23 @@ def travelling(docs: DataFrame) -> DataFrame:
             for doc_id, text, shared, common in batch.sort_values("doc_id").itertuples(index=False):
                 words = text.encode().split()
                 settled: list[list[int]] = []
+                sent: dict[bytes, list[int]] = {}
                 for bucket, start, n, packed in stretches(minimisers(words, hashes), words, shared, common):
-                    if seen.setdefault(packed, doc_id) == doc_id:
-                        rows.append((bucket, doc_id, start, n, packed))
+                    if packed in sent:  # a repetition within the document shares its fate
+                        sent[packed].append(start)
+                    elif seen.setdefault(packed, doc_id) == doc_id:
+                        sent[packed] = [start]
+                        rows.append((bucket, doc_id, sent[packed], n, packed))
                     elif settled and settled[-1][1] == start:
                         settled[-1][1] += n
                     else:
                         settled.append([start, start + n])
                 # These need no bucket; their documents spread them evenly.
-                rows += [(hash((doc_id,)), doc_id, start, end - start, None) for start, end in settled]
-            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "start", "n", "packed"])
+                rows += [(hash((doc_id,)), doc_id, [start], end - start, None) for start, end in settled]
+            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "starts", "n", "packed"])
 
     columns = docs.select("doc_id", "text", "shared", "common")
-    return columns.mapInPandas(pack, "bucket bigint, doc_id bigint, start bigint, n bigint, packed binary")
+    return columns.mapInPandas(pack, "bucket bigint, doc_id bigint, starts array<bigint>, n bigint, packed binary")
 
 
 def windows(packed: bytes, n: int) -> Iterator[bytes]:
@@ -150,21 +154,21 @@ def repeated(stretches: DataFrame) -> DataFrame:
         bucket, owner = None, {}
         for batch in batches:
             found = []
-            for key, doc_id, start, n, packed in batch.itertuples(index=False):
+            for key, doc_id, starts, n, packed in batch.itertuples(index=False):
                 if packed is None:
-                    found.append((doc_id, start, start + n + WINDOW - 1))
+                    found.append((doc_id, starts[0], starts[0] + n + WINDOW - 1))
                     continue
                 if key != bucket:
                     bucket, owner = key, {}
-                stop = -1
-                for i, window in enumerate(windows(packed, n), start):
+                covered: list[list[int]] = []
+                for i, window in enumerate(windows(packed, n)):
                     if owner.setdefault(window, doc_id) == doc_id:
                         continue
-                    if stop == i + WINDOW - 1:
-                        found[-1] = (doc_id, found[-1][1], stop + 1)
+                    if covered and covered[-1][1] == i + WINDOW - 1:
+                        covered[-1][1] += 1
                     else:
-                        found.append((doc_id, i, i + WINDOW))
-                    stop = i + WINDOW
+                        covered.append([i, i + WINDOW])
+                found += [(doc_id, start + first, start + stop) for start in starts for first, stop in covered]
             yield pd.DataFrame(found, columns=["doc_id", "start", "stop"])
 
     dealt = stretches.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
