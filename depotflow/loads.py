@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from depotflow.context import RunContext
 from depotflow.operators.quality import expect
 from depotflow.plans import (
-    assignments, audit, channels, facts, field, masters, open_items, payroll, retailers, routes, scopes,
+    assignments, audit, channels, discounts, facts, field, masters, open_items, payroll, prices, promotions, retailers, routes, scopes, targets, terms,
 )
 from depotflow.sources.sinks import TableStore
 from depotflow.sources.tables import Sources
@@ -131,6 +131,9 @@ DAILY_FACTS = {
     "payroll_sales": load_payroll_sales,
     "van_unloads": _load_slice("van_unloads", "date", field.van_unloads),
     "goods_receipts": _load_slice("goods_receipts", "receipt_date", field.goods_receipts),
+    "proposals_submitted": _load_slice("proposals_submitted", "delivery_date", targets.proposals_submitted),
+    "proposals_approved": _load_slice("proposals_approved", "delivery_date", targets.proposals_approved),
+    "daily_targets": _load_slice("daily_targets", "target_date", targets.daily_targets),
 }
 
 
@@ -183,15 +186,33 @@ MASTERS = {
     "retailer_route_comparison": (assignments.retailer_route_comparison, ()),
     "distributor_users": (assignments.distributor_users, ()),
     "visit_plans": (assignments.visit_plans, ()),
+    "price_lists": (prices.price_lists, prices.PRICE_RULES),
+    "price_scope": (prices.price_scope, prices.PRICE_SCOPE_RULES),
+    "product_taxes": (prices.product_taxes, prices.TAX_RULES),
+    "retailer_terms": (terms.retailer_terms, terms.TERMS_RULES),
+}
+# Masters of offers that haven't ended on the run date.
+CURRENT_OFFERS = {
+    "promotions": (promotions.promotions, promotions.PROMOTION_RULES),
+    "promo_channels": (promotions.promo_channels, promotions.PROMOTION_RULES),
+    "promo_locations": (promotions.promo_locations, promotions.PROMOTION_RULES),
+    "promo_retailers": (promotions.promo_retailers, promotions.PROMOTION_RULES),
+    "discounts": (discounts.discounts, discounts.DISCOUNT_RULES),
+    "discount_retailers": (discounts.discount_retailers, discounts.DISCOUNT_RULES),
+    "discount_channel_locations": (discounts.discount_channel_locations, discounts.DISCOUNT_RULES),
 }
 
 
-def master_data_refresh(src: Sources, store: TableStore) -> tuple[list[LoadResult], list[tuple]]:
-    """Rebuild every master; returns the load report and the rule report."""
+def master_data_refresh(src: Sources, store: TableStore, today: dt.date | None = None) -> tuple[list[LoadResult], list[tuple]]:
+    """Rebuild every master as of ``today`` (by default the present day in the business
+    time zone); returns the load report and the rule report."""
+    today = today or RunContext.yesterday().today
     results: list[LoadResult] = []
     rules: list[tuple] = []
-    for name, (build, checks) in MASTERS.items():
-        res, rep = write_master(build(src), checks, store, name)
+    built = {name: (build(src), checks) for name, (build, checks) in MASTERS.items()}
+    built |= {name: (build(src, today), checks) for name, (build, checks) in CURRENT_OFFERS.items()}
+    for name, (dataset, checks) in built.items():
+        res, rep = write_master(dataset, checks, store, name)
         results.append(res)
         rules.extend(rep)
     results.append(write_strict_supervisors(src, store))

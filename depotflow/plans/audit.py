@@ -89,12 +89,13 @@ def plant_changes(src: Sources, window: tuple[dt.date, dt.date]) -> DataFrame:
 
 def feeds(src: Sources, window: tuple[dt.date, dt.date]) -> list[DataFrame]:
     """Every change feed that is merged into the log."""
-    from depotflow.plans import audit_scopes
+    from depotflow.plans import audit_scopes, offer_changes
 
     return [
         retailer_changes(src, window),
         plant_changes(src, window),
         *audit_scopes.more_feeds(src, window),
+        *[feed(src, window) for feed in offer_changes.OFFER_FEEDS],
     ]
 
 

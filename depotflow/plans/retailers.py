@@ -32,7 +32,7 @@ DELIVERY_POSITION = (("Geo_Latitude", "lat_position"), ("Geo_Longitude", "long_p
 TAX_REGIME_TYPE = "TAX_SYSTEM_TYPE"
 
 
-def _with_address(ret: DataFrame, src: Sources, prefix: str, address_type: int, codes: Codes,
+def with_address(ret: DataFrame, src: Sources, prefix: str, address_type: int, codes: Codes,
                   extra: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     fields = [(c, f"{prefix}_{s}") for c, s in ADDRESS_FIELDS] + [(c, s) for c, s in extra]
     if not src.has("address_detail"):
@@ -70,7 +70,7 @@ def _with_contacts(ret: DataFrame, src: Sources) -> DataFrame:
     return out.drop("__p_id", "__p_tenant", "__s_customer", "__s_tenant")
 
 
-def _with_location(ret: DataFrame, src: Sources) -> DataFrame:
+def with_location(ret: DataFrame, src: Sources) -> DataFrame:
     if not src.has("location"):
         return ret.withColumn("retailer_location_code", F.lit(None).cast("string"))
     loc = src.table("location").select(
@@ -95,9 +95,9 @@ def retailers(src: Sources, codes: Codes = CODES) -> DataFrame:
     out = ret.join(paths, (ret["Format_Channel_Id"] == paths["__fc_id"]) & (ret["Instance"] == paths["__fc_tenant"]), "left")
     out = decode(out, src.table("list_value"), "Regimen_Fiscal", TAX_REGIME_TYPE,
                  {"Lov_Code": "__regime_code", "Lov_name": "__regime_name"})
-    out = _with_location(out, src)
-    out = _with_address(out, src, "del", codes.address_delivery, codes, DELIVERY_POSITION)
-    out = _with_address(out, src, "inv", codes.address_invoice, codes)
+    out = with_location(out, src)
+    out = with_address(out, src, "del", codes.address_delivery, codes, DELIVERY_POSITION)
+    out = with_address(out, src, "inv", codes.address_invoice, codes)
     out = _with_contacts(out, src)
     path_cols = [c for c in PATH_COLUMNS if c != "Instance"]
     return out.select(

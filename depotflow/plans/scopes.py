@@ -47,6 +47,24 @@ def bill_discount_scope(src: Sources, codes: Codes = CODES) -> DataFrame:
     below these.  Shops are many and places few, so mappings are reduced to
     distinct places before they are expanded.
     """
+    channels = src.optional("channel_master", CHANNEL).where(active()).select(
+        F.col("Lov_Parent_Id").alias("Channel_Id"), "Instance", F.col("Lov_Code").alias("format_channel_code")
+    )
+    locations = src.optional("location", LOCATION).where(active()).select(
+        F.col("Location_Parent_Id").alias("District_Id"), "Instance", F.col("Location_Code").alias("location_code")
+    )
+    return (
+        bill_discount_places(src, DISCOUNT_MAPPING, codes)
+        .join(channels.distinct(), ["Channel_Id", "Instance"])
+        .join(locations.distinct(), ["District_Id", "Instance"])
+        .select("discount_code", "format_channel_code", "location_code", F.col("Instance").alias("instance"), F.col("Modified_Date").alias("modified_date"))
+        .distinct()
+    )
+
+
+def bill_discount_places(src: Sources, mapping: str, codes: Codes = CODES) -> DataFrame:
+    """Distinct channels and districts that discounts on whole bills are mapped to, with
+    the other columns of the ``mapping`` table named in its schema (Spark DDL)."""
     bills = src.table("list_value").where(active() & (F.col("Lov_Code") == "BILL"))
     bills = bills.select(F.col("Lov_Parent_Id").alias("Level_Id"), "Instance")
     skus = src.table("product").where(active() & (F.col("Product_Level_Id") == codes.level_sku)).select("Product_Id", "Instance")
@@ -61,24 +79,12 @@ def bill_discount_scope(src: Sources, codes: Codes = CODES) -> DataFrame:
     )
     shops = src.table("retailer").where(active()).select("Retailer_Id", "Instance")
     places = (
-        src.optional("discount_apply_mapping", DISCOUNT_MAPPING).where(active())
+        src.optional("discount_apply_mapping", mapping).where(active())
         .join(shops, ["Retailer_Id", "Instance"], "left_semi")
-        .select("Discount_Header_Id", "Channel_Id", "District_Id", "Instance", F.col("Modified_Date").alias("modified_date"))
-        .distinct()
-    )
-    channels = src.optional("channel_master", CHANNEL).where(active()).select(
-        F.col("Lov_Parent_Id").alias("Channel_Id"), "Instance", F.col("Lov_Code").alias("format_channel_code")
-    )
-    locations = src.optional("location", LOCATION).where(active()).select(
-        F.col("Location_Parent_Id").alias("District_Id"), "Instance", F.col("Location_Code").alias("location_code")
-    )
-    return (
-        places.join(discounts, ["Discount_Header_Id", "Instance"])
-        .join(channels.distinct(), ["Channel_Id", "Instance"])
-        .join(locations.distinct(), ["District_Id", "Instance"])
-        .select("discount_code", "format_channel_code", "location_code", F.col("Instance").alias("instance"), "modified_date")
+        .drop("Retailer_Id")
         .distinct()
     )
+    return places.join(discounts, ["Discount_Header_Id", "Instance"])
 
 
 def segment_sku_tags(src: Sources) -> DataFrame:

@@ -94,9 +94,11 @@ def test_every_fact_and_master_of_the_library_has_its_load():
                 if getattr(f, "__module__", "") == module.__name__ and hasattr(queries, name)}
 
     line_facts = {"van_load_status", "van_loads_pending"}
-    from_missing_tables = {"bill_discount_scope", "segment_sku_tags", "supervisor_routes", "retailer_route_comparison", "distributor_users", "visit_plans"}
+    from_missing_tables = {"bill_discount_scope", "segment_sku_tags", "supervisor_routes", "retailer_route_comparison", "distributor_users", "visit_plans",
+                           "price_lists", "price_scope", "product_taxes", "retailer_terms"}
     assert datasets(masters, routes, channels, retailers) - line_facts - {"quality_report", "supervisors_strict"} == set(loads.MASTERS) - from_missing_tables
-    assert datasets(facts, field) | line_facts == set(loads.DAILY_FACTS) - {"trip_settlements_recent", "unclosed_route_days", "payroll_sales"}
+    assert datasets(facts, field) | line_facts == set(loads.DAILY_FACTS) - {
+        "trip_settlements_recent", "unclosed_route_days", "payroll_sales", "proposals_submitted", "proposals_approved", "daily_targets"}
 
 
 def test_daily_load_reports_every_fact(spark, sf001, tmp_path):
