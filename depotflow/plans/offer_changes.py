@@ -1,4 +1,4 @@
-"""Change feeds of prices, taxes, discounts, promotions and shop terms.
+"""Change feeds of prices, taxes, discounts, promotions, product tags and shop terms.
 
 Each reports the rows of its master's scope with the stamps of the row named below.
 Where ended offers are out of a master, they are judged on the window's last day.
@@ -94,6 +94,14 @@ def retailer_terms_changes(src: Sources, window: Window, codes: Codes = CODES) -
     return _records(src, invoiced.join(shops, ["Customer_Id", "Instance"]), "M11_RetailerAttribute", window, "Retailer_Code", "Retailer_Name")
 
 
+def tagging_changes(src: Sources, window: Window) -> DataFrame:
+    """Active product tagging groups (group code / name; own stamps)."""
+    groups = src.optional("group", f"{scopes.GROUP}, {STAMPS}").where(
+        active() & (F.col("Group_Type_Id") == 0) & F.col("Group_Header_Id").isin(*scopes.TAGGING_HEADERS)
+    )
+    return _records(src, groups, "SegmentSKUTaggingDump", window, "Group_Code", "Group_Name")
+
+
 OFFER_FEEDS = (
     retailer_terms_changes,
     price_changes,
@@ -105,4 +113,5 @@ OFFER_FEEDS = (
     promotion_changes,
     promotion_retailer_changes,
     promotion_channel_changes,
+    tagging_changes,
 )

@@ -213,7 +213,8 @@ def test_offer_changes(build):
         "discount_details": (discounts.LINE, [(1, 100, D(1), AT, ended, n, True)]),
         "discount_apply_mapping": (f"{discounts.MAPPING}, {prices.STAMPS}", [(k, 30, 8, 6, n, True, *stamp()) for k in (1, 2)]),
         "location": (prices.PLACE + ", Location_Parent_Id bigint", [(9, "L9", "l", n, True, 8)]),
-        "group": (f"{prices.PRICE_GROUP}, Group_Header_Id bigint, {prices.STAMPS}", [(60, 820, "PG", "g", n, True, 1, *stamp())]),
+        "group": (f"{prices.PRICE_GROUP}, Group_Header_Id bigint, {prices.STAMPS}", [
+            (60, 820, "PG", "g", n, True, 1, *stamp()), (61, 0, "T3", "t", n, True, 3, *stamp()), (62, 0, "T4", "t", n, False, 4, *stamp()), (63, 0, "T5", "t", n, True, 5, *stamp())]),
         "price_master": (prices.PRICE, [(100, 60, 860, D(3), AT, None, AT, n, True, *stamp()), (100, 60, 860, D(3), AT, None, AT, n, True, *stamp(ended))]),
         "price_apply_mapping": (prices.PRICE_MAPPING, [(1, 60, None, 7, n, True, AT, AT)]),
         "product_level": as_tuples(prices.LEVEL, levels()), "tax_group_header": (prices.TAX_GROUP, [(1, "VAT", n)]),
@@ -233,6 +234,7 @@ def test_offer_changes(build):
         "promotion_changes": [("S1", "s1"), ("S2", "s2"), ("S3", "s3")],
         "promotion_retailer_changes": [("S1", "R30"), ("S1", None)],
         "promotion_channel_changes": [("S1", "F7"), ("S2", "F7"), ("S3", "F7")],
+        "tagging_changes": [("T3", "t")],
     }
     one = offer_changes.price_changes(src, window).first()
     assert (one.creator_code, one.editor_name, one.module) == ("S2", "Leo Paz", "M13_PriceMaster")
