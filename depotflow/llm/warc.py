@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.files import reading, writing
@@ -37,18 +37,27 @@ _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """Add ``payload`` (UTF-8), its ``digest`` and ``refers_to``: of pages with equal
-    payloads, all but the one with the smallest id refer to that one."""
+    payloads, all but the one with the smallest id refer to that one.  Where several
+    rows have that id, all but one of them refer to it too."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    large = pages.where(F.length("payload") >= LEAST_SHARED).select("page_id", "digest")
-    first = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    large = pages.where(F.length("payload") >= LEAST_SHARED).groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("rows"))
+    by_id = F.struct(F.col("page_id").isNull(), "page_id", "rows")
+    first = large.groupBy("digest").agg(F.min(by_id).alias("least"), F.sum("rows").alias("n")).where("n > 1")
     # As a table of known size it is broadcast while small; pages then don't move.
-    first = stored(first.drop("n"), "repeated-payloads")
-    again = F.when(F.col("page_id") > F.col("first"), F.col("first"))
-    return pages.join(first, "digest", "left").withColumn("refers_to", again).drop("first")
-
-
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    first = stored(first.select("digest", F.col("least.page_id").alias("first"), F.col("least.rows").alias("copies")), "repeated-payloads")
+    pages = pages.join(first, "digest", "left")
+    is_first = F.col("page_id").eqNullSafe(F.col("first"))
+    found = pages.withColumn("refers_to", F.when(~is_first, F.col("first")))
+    if not first.where("copies > 1").isEmpty():
+        # Only the rows that share the first id are numbered, so only they move.
+        shared = is_first & F.coalesce(F.col("copies") > 1, F.lit(False))
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("url"))
+        found = found.where(~shared).unionByName(pages.where(shared).withColumn("refers_to", F.when(place > 1, F.col("first"))))
+    return found.drop("first", "copies")
+
+
+def record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record.  A revisit has the HTTP head only, which tells the full size."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
@@ -69,8 +78,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
 def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``), one gzip
     stream per partition.  Returns the ``archive`` names.  NULL html is an empty
-    payload; other columns are left out.  Repeated rows of the first page with a
-    payload are responses each, as neither comes before the other."""
+    payload; other columns are left out."""
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name = f"{folder}/{uuid.uuid4().hex}.warc.gz"
@@ -82,7 +90,9 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
             out.write(pack.flush())
         yield pd.DataFrame({"archive": [name]})
 
-    rows = with_revisits(pages).select("page_id", "url", "payload", "digest", "refers_to")
+    # Ids go as text, as pandas holds a column of numbers and NULLs as floats.
+    page_id, refers_to = F.col("page_id").cast("string"), F.col("refers_to").cast("string")
+    rows = with_revisits(pages).select(page_id, "url", "payload", "digest", refers_to)
     return stored(rows.mapInPandas(write, "archive string"), "archives")
 
 
@@ -208,7 +218,7 @@ def read_records(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     for offset, length in zip(part["offset"], part["length"]):
                         source.seek(offset)
                         rows.append(parse(source.read(length), payloads))
-                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     span = F.floor(F.col("offset") / READ_SPAN).alias("span")
     dealt = members(archives).select("archive", "offset", "length", span).repartition("archive", "span")

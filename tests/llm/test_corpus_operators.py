@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from depotflow.llm import fingerprints as fp
 from depotflow.llm import minhash, mixing, packing, passages, pii, quality, secrets, sharding, warc
+from tests.helpers import bag
 
 SCHEMA = "doc_id bigint, text string, source string, size string, start string, bands string"
 
@@ -88,6 +89,17 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(rows[i].payload) == (b"" if i == 3 else payload)
 
 
+def test_revisits_name_the_first_page_of_their_payload(spark, tmp_path):
+    long, other, far = "long page " * 20, "other page " * 20, 2**60 + 1
+    rows = [(5, long), (6, long), (-7, other), (8, other), (8, other), (far, "x" * 100), (far, "x" * 100), (far + 1, "x" * 100), (9, "short")]
+    pages = spark.createDataFrame([(i, "http://example.com/", h) for i, h in rows], "page_id bigint, url string, html string").coalesce(1)
+    streams = warc.write_archives(pages, str(tmp_path / "a"), "2025-01-01T00:00:00Z")
+    found = warc.read_records(warc.normalise(streams, str(tmp_path / "b"))).collect()
+    first = [(5, None), (-7, None), (far, None), (9, None)]
+    assert bag((r.page_id, r.refers_to) for r in found) == bag([*first, (6, 5), (8, -7), (8, -7), (far, far), (far + 1, far)])
+    assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
     streams = warc.write_archives(none, str(tmp_path / "a"), "2025-01-01T00:00:00Z")
