@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depotflow import queries
 from depotflow.operators.aggregates import latest_per_key
 from depotflow.sources import Sources, TableStore
+from depotflow.sources.tables import RAW_TABLES
 from depotflow.streaming.invoices import (
     INVOICE_SCHEMA, compact_updates, current_invoices, invoice_state, start_invoice_apply,
 )
@@ -95,3 +96,13 @@ def test_van_load_stream_started_with_lines_only(spark, data_root, tmp_path):
     _arrive(heads.where("Status <> 'R' OR Status IS NULL"), hdir, 3, 3)
     start_van_load_stream(spark, src, hdir, ldir, store, ck, max_files_per_trigger=1).awaitTermination()
     assert bag(maintained_fact(store).collect()) == bag(want.collect())
+
+
+def test_streams_read_tables_kept_as_folders_of_files(spark, data_root, tmp_path):
+    plain, split = f"{data_root}/sf0.001", str(tmp_path / "split")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{plain}/{name}.parquet").repartition(2).write.parquet(f"{split}/{name}.parquet")
+    for query in (queries.channel_change_stream, queries.invoice_changes_apply, queries.van_loads_stream):
+        got = bag(query(spark, split).collect())
+        assert got and got == bag(query(spark, plain).collect()), query.__name__
+    assert bag(queries.stream_channel_hierarchy(spark, split).collect()) == bag(queries.stream_channel_hierarchy(spark, plain).collect())
