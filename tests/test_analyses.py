@@ -121,3 +121,9 @@ def test_broken_references_are_counted_and_kept(spark, data_root, tmp_path, fold
     empty = Sources(spark, src.root, tables={"product": src.table("product").where("false")})
     counts = {tuple(r)[:2]: tuple(r)[3:] for r in integrity.reference_counts(empty)[0].collect()}
     assert counts["product", "Product_Parent_Id"] == (0, 0, 0, 0)
+
+
+def test_broken_references_are_judged_once(spark, data_root):
+    src = Sources(spark, f"{data_root}/sf0.001")
+    for result in integrity.reference_counts(src):
+        assert not [file for file in result.inputFiles() if file.split("://")[-1].lstrip("/").startswith(src.root.lstrip("/"))]
