@@ -108,3 +108,11 @@ def test_payroll_replaces_two_days_at_once(spark, build, tmp_path):
     with pytest.raises(Exception, match="belongs to date = 2025-03-10"):
         store.replace_range(payroll.payroll_sales(corrected, DAY), "payroll_sales", "date", dt.date(2025, 3, 11), dt.date(2025, 3, 12))
     assert stored() == [(10, 7), (11, 5)]
+
+
+def test_a_snapshot_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for day in (dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)):
+        store.snapshot(spark.range(100).repartition(4), "history", day)
+    assert len(store.read("history").inputFiles()) == 8
+    assert store.read("history").groupBy("storeday").count().select("count").distinct().collect() == [(100,)]
