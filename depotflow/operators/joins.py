@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def with_lines(headers: DataFrame, lines: DataFrame, on: Sequence[str]) -> DataFrame:
     """Headers with their lines; a header without lines keeps one row.
 
@@ -31,6 +32,18 @@ def with_lines(headers: DataFrame, lines: DataFrame, on: Sequence[str]) -> DataF
     return matched.unionByName(alone, allowMissingColumns=True)
 
 
+def gathered(lines: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """One row per key with its lines as an array of structs, for keys whose lines
+    are combined with others later (``inline_outer``)."""
+    return lines.groupBy(*on).agg(F.collect_list(F.struct(*[c for c in lines.columns if c not in on])).alias(name))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks to deal rows to before they are multiplied.  Given as a number, it
+    holds: adaptive execution would merge tasks by the size of what they read."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def code_rows(codes: DataFrame, lov_type: str, active_only: bool = False) -> DataFrame:
     """Rows of the typed code list of one type."""
     out = codes.where(F.col("Lov_Type") == lov_type)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.functions.scalars import VISIT_DAY_TOKENS, VISIT_WEEK_TOKENS, token_flags
 from depotflow.operators.filters import active
-from depotflow.operators.joins import with_lines
+from depotflow.operators.joins import shuffle_tasks
 from depotflow.sources.tables import Sources
 
 SHOP_ROUTE = "Route_Id bigint, Retailer_Id bigint, Sales_Center_Id bigint, Instance string, Active boolean"
@@ -67,16 +67,27 @@ def retailer_route_comparison(src: Sources, codes: Codes = CODES) -> DataFrame:
     """Each pre-sale assignment of a shop beside the shop's delivery routes of two
     legal entities, matched by shop code, whichever tenant they are in.
 
-    A shop on many routes gives all their combinations.  The sides meet in inner
-    joins, which adaptive execution splits for such a shop; assignments without
-    a delivery route are added after.
+    A shop on many routes gives all their combinations, so a few such shops can make
+    most of the rows.  The assignments of a shop are gathered once, and its pre-sale
+    ones are dealt to all tasks before they are combined with the others.
     """
-    served = shop_routes(src)
-    rows = served.where(F.col("user_type_id") == codes.seller_presale)
-    for entity, suffix in DELIVERY_ENTITIES.items():
-        side = served.where((F.col("user_type_id") == codes.seller_delivery) & (F.col("legal_entity_id") == entity))
-        side = side.select("retailer_code", *[F.col(c).alias(f"{c}_{suffix}") for c in served.columns if c != "retailer_code"])
-        rows = with_lines(rows, side, ["retailer_code"])
+    served, shop = shop_routes(src), F.col("retailer_code")
+    about = [c for c in served.columns if c != "retailer_code"]
+    delivery = (F.col("user_type_id") == codes.seller_delivery) & shop.isNotNull()
+    sides = [
+        F.collect_list(
+            F.when(delivery & (F.col("legal_entity_id") == entity), F.struct(*[F.col(c).alias(f"{c}_{suffix}") for c in about]))
+        ).alias(suffix)
+        for entity, suffix in DELIVERY_ENTITIES.items()
+    ]
+    presale = F.collect_list(F.when(F.col("user_type_id") == codes.seller_presale, F.struct(*about))).alias("presale")
+    # Assignments without a shop code match nothing and needn't meet.
+    apart = F.when(shop.isNull(), F.xxhash64(*about)).alias("apart")
+    rows = served.groupBy("retailer_code", apart).agg(presale, *sides)
+    rows = rows.select("retailer_code", F.inline("presale"), *DELIVERY_ENTITIES.values())
+    rows = rows.repartition(shuffle_tasks(src.spark), "retailer_code", *about)
+    for suffix in DELIVERY_ENTITIES.values():
+        rows = rows.select("*", F.inline_outer(suffix)).drop(suffix)
     return rows
 
 

@@ -1,8 +1,8 @@
 """Where discounts and product groups apply: channels, locations and segments.
 
-A group's members of each kind combine freely, so one large group can make most of
-the rows.  The joins are inner joins with the unmatched rows added after
-(``with_lines``), which adaptive execution splits for such a group.
+A group's members of each kind combine freely, so a few large groups can make most of
+the rows.  Their products are dealt to all tasks before locations and segments
+multiply them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
 from depotflow.operators.filters import active
-from depotflow.operators.joins import decode, with_lines
+from depotflow.operators.joins import decode, gathered, shuffle_tasks, with_lines
 from depotflow.sources.tables import Sources
 
 DISCOUNT = "Record_Id bigint, Level_Id bigint, Discount_Code string, Instance string, Active boolean"
@@ -113,8 +113,11 @@ def segment_sku_tags(src: Sources) -> DataFrame:
         mapped.where(F.col("Channel_Type_Id").isin(*SEGMENT_TYPES)), codes, "Channel_Id", "RETAILER_SEGMENT_TYPE", {"Lov_Code": "segment"}
     )
     rows = with_lines(groups, products, key)
-    rows = with_lines(rows, locations.select(*key, "location"), key)
-    rows = with_lines(rows, segments.select(*key, "segment"), key)
+    rows = rows.join(gathered(locations.select(*key, "location"), key, "locations"), key, "left")
+    rows = rows.join(gathered(segments.select(*key, "segment"), key, "segments"), key, "left")
+    # Products are in order across tasks before they are multiplied, and each task sorts its own rows.
+    rows = rows.repartitionByRange(shuffle_tasks(src.spark), "group_code", "product_code")
+    rows = rows.select("*", F.inline_outer("locations")).select("*", F.inline_outer("segments"))
     return rows.select(
         "group_code",
         "group_name",
@@ -126,4 +129,4 @@ def segment_sku_tags(src: Sources) -> DataFrame:
         "segment",
         "tagging_type",
         F.col("Instance").alias("instance"),
-    ).orderBy("group_code", "product_code", "location")
+    ).sortWithinPartitions("group_code", "product_code", "location")

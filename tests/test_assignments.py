@@ -5,6 +5,7 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow import loads
 from depotflow.plans import assignments, field, scopes
@@ -147,6 +148,46 @@ def test_delivery_routes_beside_presale_routes(build):
     assert bag(assignments.retailer_route_comparison(src).collect()) == bag(want) and len(want) > 20
 
 
+def busiest_share(df):
+    """Share of the rows that one task makes."""
+    made = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(made) / sum(made)
+
+
+def test_one_shops_combinations_are_made_by_many_tasks(build):
+    """A made-up shop on 40 pre-sale and 20 delivery routes of either entity."""
+    live_row = {"Instance": "National", "Active": True}
+    numbers = range(80)
+    src = build(
+        {"route_retailer_mapping": as_tuples(assignments.SHOP_ROUTE, [live_row | {"Route_Id": n, "Retailer_Id": 1, "Sales_Center_Id": 1 + n % 2} for n in numbers])},
+        sales_center=[live_row | {"Sales_Center_Id": c, "Sales_Center_Code": f"c{c}", "Legal_Enitity_Id": c} for c in (1, 2)],
+        route=[live_row | {"Route_Id": n, "Route_Code": f"r{n}", "Route_Name": "n"} for n in numbers],
+        app_user=[live_row | {"User_Id": n, "User_Type_Id": 911 if n < 40 else 909} for n in numbers],
+        user_route_mapping=[live_row | {"Seller_Id": n, "Route_Id": n} for n in numbers],
+        retailer=[live_row | {"Retailer_Id": 1, "Retailer_Code": "s1"}],
+    )
+    rows = assignments.retailer_route_comparison(src)
+    assert rows.count() == 40 * 20 * 20
+    assert busiest_share(rows) < 0.5
+
+
+def test_one_groups_tags_are_made_in_order_by_many_tasks(build):
+    """A made-up group of 60 products, 12 locations and 2 segments."""
+    here = {"Instance": "National", "Active": True}
+    group = here | {"Group_Id": 1}
+    channels = [(6647, c) for c in range(12)] + [(6646, s) for s in range(2)]
+    src = build({
+        "group": as_tuples(scopes.GROUP, [group | {"Group_Header_Id": 3, "Group_Type_Id": 0, "Group_Code": "g"}]),
+        "product_group_mapping": as_tuples(scopes.GROUP_PRODUCT, [group | {"Product_Id": p, "Product_Level_Id": 5} for p in range(60)]),
+        "group_channel_mapping": as_tuples(scopes.GROUP_CHANNEL, [group | {"Channel_Type_Id": k, "Channel_Id": c} for k, c in channels]),
+        "location": as_tuples(scopes.LOCATION, [here | {"Location_Id": c, "Location_Code": f"l{c:02}"} for c in range(12)]),
+    }, product=[here | {"Product_Id": p, "Product_Level_Id": 5, "Product_Code": f"p{p:02}"} for p in range(60)])
+    tags = scopes.segment_sku_tags(src)
+    found = [(r.product_code, r.location) for r in tags.collect()]
+    assert found == sorted(found) and len(found) == 60 * 12 * 2
+    assert busiest_share(tags) < 0.5
+
+
 def test_supervisor_routes_walk_down_the_positions(build):
     t = Tables(6)
     centres, routes, users, sellers, positions, holders = organisation(t)
