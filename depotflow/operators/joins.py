@@ -32,6 +32,15 @@ def with_lines(headers: DataFrame, lines: DataFrame, on: Sequence[str]) -> DataF
     return matched.unionByName(alone, allowMissingColumns=True)
 
 
+def lines_of(lines: DataFrame, headers: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The lines of a few documents, such as those of one day.
+
+    The documents' ids are sent to every task, so the lines of all others are
+    left out where they are read and never move.
+    """
+    return lines.join(F.broadcast(headers.select(*on).distinct()), list(on), "left_semi")
+
+
 def gathered(lines: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """One row per key with its lines as an array of structs, for keys whose lines
     are combined with others later (``inline_outer``)."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotflow.context import CODES, Codes
 from depotflow.operators.aggregates import bucket_pick, bucket_sum, dedupe, latest_per_key
 from depotflow.operators.filters import active, on_day
-from depotflow.operators.joins import with_lines
+from depotflow.operators.joins import lines_of, with_lines
 from depotflow.sources.tables import Sources
 
 VAN_LOAD_COLUMNS = (
@@ -44,9 +44,8 @@ def van_load_lines(src: Sources, headers: DataFrame, codes: Codes = CODES, lines
     a left join: a missing match gives NULLs, several matches repeat the
     line.  The code lists and masters are broadcast by the planner (they are
     small at every scale); the header slice and the lines meet on
-    (header id, tenant) - a shuffle join at scale, where Spark's runtime
-    bloom filter from the day's headers prunes the lines before the
-    shuffle.
+    (header id, tenant) - a shuffle join at scale, so for a few headers give
+    their own ``lines`` (see ``lines_of``).
     """
     centres = (
         src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code")
@@ -150,7 +149,9 @@ def accepted_headers(src: Sources, day: dt.date | None, codes: Codes = CODES) ->
 
 def van_loads(src: Sources, day: dt.date, codes: Codes = CODES) -> DataFrame:
     """Trays, bags and pieces of each SKU on each van load accepted on ``day``."""
-    return van_load_totals(van_load_lines(src, accepted_headers(src, day, codes), codes), codes)
+    heads = accepted_headers(src, day, codes)
+    lines = lines_of(src.table("van_load_detail"), heads, ["Van_Load_Header_Id", "Instance"])
+    return van_load_totals(van_load_lines(src, heads, codes, lines), codes)
 
 
 def van_loads_all_days(src: Sources, codes: Codes = CODES) -> DataFrame:
@@ -266,6 +267,7 @@ def presale_orders(src: Sources, day: dt.date, today: dt.date, codes: Codes = CO
         .where((F.col("Lov_Type") == "PRODUCT_UOM") & active())
         .select(F.col("Lov_Id").alias("Uom_Id"), "Instance", F.col("Lov_Code").alias("uom"))
     )
+    lines = lines_of(lines, hdr, ["Sales_Order_Header_Id", "Instance"])
     rows = (
         with_lines(
             hdr.join(presellers, ["User_Id", "Instance"], "inner")
@@ -334,6 +336,7 @@ def cost_centre_orders(src: Sources, day: dt.date, codes: Codes = CODES) -> Data
         hdr.join(centres, ["Sales_Center_Id", "Instance"], "inner")
         .join(routes, ["Route_Id", "Sales_Center_Id", "Instance"], "inner")
     )
+    lines = lines_of(lines, hdr, ["Sales_Order_Header_Id", "Instance"])
     rows = (
         with_lines(orders, lines, ["Sales_Order_Header_Id", "Instance"])
         .join(products, ["Product_Id", "Instance", "line_active"], "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.scalars import pack_split
 from depotflow.operators.filters import active, on_day, trailing_days
+from depotflow.operators.joins import lines_of
 from depotflow.sources.tables import Sources
 
 VISIT = (
@@ -219,9 +220,11 @@ def van_unloads(src: Sources, day: dt.date) -> DataFrame:
         F.sum(F.when(F.col("reason_id") == reason, F.col("unload_qty")).otherwise(0)).alias(name)
         for name, reason in UNLOAD_REASONS.items()
     ]
+    trips = src.optional("trip", TRIP).where(on_day("Mobile_Date", day))
+    unloads = lines_of(src.optional("van_unload_header", UNLOAD), trips, ["Trip_Id", "Instance"])
+    lines = lines_of(lines, unloads, ["Van_Unload_Header_Id", "Instance"])
     return (
-        src.optional("trip", TRIP).where(on_day("Mobile_Date", day))
-        .join(src.optional("van_unload_header", UNLOAD), ["Trip_Id", "Instance"], "left")
+        trips.join(unloads, ["Trip_Id", "Instance"], "left")
         .join(lines, ["Van_Unload_Header_Id", "Instance"], "left")
         .join(_centres(src), ["Sales_Center_Id", "Instance"], "left")
         .join(_routes(src), ["Route_Id", "Instance"], "left")
@@ -250,9 +253,10 @@ def goods_receipts(src: Sources, day: dt.date) -> DataFrame:
     for name, column in (("expected", "Actual"), ("received", "Received"), ("damaged", "Damaged"), ("extra", "Excess"), ("missing", "Missed")):
         trays, pieces = pack_split(f"{column}_Qty", "pack1_size")
         quantities += [trays.alias(f"{name}_trays"), pieces.alias(f"{name}_pieces")]
+    receipts = src.optional("asn_header", RECEIPT).where(on_day("ASN_Date", day))
+    lines = lines_of(src.optional("asn_detail", RECEIPT_LINE), receipts, ["ASN_Header_Id", "Instance"])
     return (
-        src.optional("asn_header", RECEIPT).where(on_day("ASN_Date", day))
-        .join(src.optional("asn_detail", RECEIPT_LINE), ["ASN_Header_Id", "Instance"])
+        receipts.join(lines, ["ASN_Header_Id", "Instance"])
         .join(_centres(src), ["Sales_Center_Id", "Instance"], "left")
         .join(packs, ["Product_Id", "Instance"])
         .select(

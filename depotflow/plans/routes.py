@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
 from depotflow.functions.scalars import full_name
-from depotflow.operators.joins import supervisor_of, with_lines
+from depotflow.operators.joins import lines_of, supervisor_of, with_lines
 from depotflow.operators.filters import active, between_days
 from depotflow.operators.quality import Rule
 from depotflow.sources.tables import Sources
@@ -195,9 +195,9 @@ def seller_supervisors(src: Sources) -> DataFrame:
     )
 
 
-def van_load_status_lines(src: Sources, headers: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """Load lines of ``headers`` with status label, seller, the seller's
-    supervisor and the unit name.  A header without lines keeps one row, and no
+def van_load_status_lines(src: Sources, headers: DataFrame, codes: Codes = CODES, lines: DataFrame | None = None) -> DataFrame:
+    """Load lines of ``headers`` (from ``lines``, if given) with status label, seller,
+    the seller's supervisor and the unit name.  A header without lines keeps one row, and no
     line is repeated however many supervisors a depot has."""
     centres = src.table("sales_center").select("Sales_Center_Id", "Instance", "Sales_Center_Code")
     routes_ = src.table("route").select("Route_Id", "Sales_Center_Id", "Instance", "Route_Code")
@@ -206,7 +206,7 @@ def van_load_status_lines(src: Sources, headers: DataFrame, codes: Codes = CODES
         "User_Id", "Sales_Center_Id", "Instance",
         F.col("User_Code").alias("seller_code"), full_name("First_Name", "Last_Name").alias("seller"),
     ).distinct()
-    lines = src.table("van_load_detail").select(
+    lines = (lines if lines is not None else src.table("van_load_detail")).select(
         "Van_Load_Header_Id", "Instance", "Product_Id", "Load_Uom_Id", "Load_Qty", "Unit_Price", "Load_Value"
     )
     skus = src.table("product").where(active() & (F.col("Product_Level_Id") == codes.level_sku)).select(
@@ -258,7 +258,8 @@ def van_load_status(src: Sources, day: dt.date, codes: Codes = CODES) -> DataFra
 
     heads = src.table("van_load_header").where(on_day("Submitted_Date", day))
     heads = heads.join(_centre_prefix(src, ("02",)), ["Sales_Center_Id", "Instance"], "left_semi")
-    return van_load_status_lines(src, heads, codes)
+    lines = lines_of(src.table("van_load_detail"), heads, ["Van_Load_Header_Id", "Instance"])
+    return van_load_status_lines(src, heads, codes, lines)
 
 
 PENDING_SINCE = dt.date(2024, 1, 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow.context import CODES, Codes
 from depotflow.operators.filters import on_day
-from depotflow.operators.joins import with_lines
+from depotflow.operators.joins import lines_of, with_lines
 from depotflow.plans.prices import LEVEL, PRICE
 from depotflow.sources.tables import Sources
 
@@ -57,7 +57,7 @@ def proposals(src: Sources, day: dt.date, status: str, codes: Codes = CODES) ->
     prices = src.optional("price_master", PRICE).where(
         (F.col("Group_Id") == BASE_PRICE_GROUP) & (F.col("Product_Uom_Id") == codes.uom_piece)
     ).select("Product_Id", "Instance", "Price")
-    lines = with_lines(heads, src.optional("van_stock_proposal_detail", PROPOSAL_LINE), key)
+    lines = with_lines(heads, lines_of(src.optional("van_stock_proposal_detail", PROPOSAL_LINE), due, key), key)
     lines = (
         lines.join(products, ["Product_Id", "Instance"], "left")
         .join(levels, ["Product_Level_Id", "Instance"], "left")

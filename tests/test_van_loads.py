@@ -2,9 +2,11 @@ import datetime as dt
 from decimal import Decimal
 
 from depotflow import queries
-from depotflow.plans import facts
+from depotflow.operators.filters import on_day
+from depotflow.operators.joins import lines_of
+from depotflow.plans import facts, routes
 from depotflow.sources import Sources, TableStore
-from tests.helpers import assert_same_rows, sql_text, write_tables
+from tests.helpers import assert_same_rows, bag, sql_text, write_tables
 
 D = dt.date(2025, 3, 4)
 
@@ -87,3 +89,21 @@ def test_slice_replace_laws(spark, tmp_path, sf001):
     store.replace_slice(empty, "van_loads", "date", D)
     left = store.read("van_loads").collect()
     assert [r.date for r in left] == [d2]
+
+
+def test_lines_of_other_days_do_not_move(spark, sf001):
+    src = Sources(spark, sf001)
+    ctx = queries.snapshot_context(src)
+    day = src.table("van_load_header").where(on_day("Date", ctx.day))
+    lines = lines_of(src.table("van_load_detail"), day, ["Van_Load_Header_Id", "Instance"])
+    wanted = src.table("van_load_detail").join(day.select("Van_Load_Header_Id", "Instance").distinct(), ["Van_Load_Header_Id", "Instance"])
+    assert bag(lines.select("Van_Load_Header_Id", "Product_Id", "Load_Qty").collect()) == bag(
+        wanted.select("Van_Load_Header_Id", "Product_Id", "Load_Qty").collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send around
+    try:
+        plans = {f.__name__: f(src, ctx.day)._jdf.queryExecution().executedPlan().toString()
+                 for f in (facts.van_loads, facts.cost_centre_orders, routes.van_load_status)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {name for name, plan in plans.items() if "LeftSemi, BuildRight" in plan} == set(plans)
